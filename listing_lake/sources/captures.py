@@ -90,11 +90,8 @@ def unwrap_call(text: Column) -> Column:
     unless the text already starts with ``{`` or ``[``.
     """
     t = trimmed(text)
-    first = F.instr(t, "(")
-    last = F.length(t) - F.instr(F.reverse(t), ")") + 1
-    inner = F.substring(t, first + 1, last - first - 1)
-    wrapped = (~t.startswith("{")) & (~t.startswith("[")) & (first > 0) & (F.instr(t, ")") > 0) & (last > first)
-    return F.when(wrapped, inner).otherwise(t)
+    inner = F.regexp_extract(t, r"(?s)^[^(]*\((.*)\)[^)]*$", 1)
+    return F.when(t.rlike(r"^[\{\[]"), t).otherwise(F.coalesce(F.nullif(inner, F.lit("")), t))
 
 
 def page_format(source: Column | None = None, kind: Column | None = None) -> Column:
@@ -118,7 +115,7 @@ def page_format(source: Column | None = None, kind: Column | None = None) -> Col
 
 def xml_is_wellformed(text: Column) -> Column:
     """True when the text parses as XML (native parser, no Python)."""
-    parsed = F.from_xml(text, "_corrupt_record STRING, result STRING",
+    parsed = F.from_xml(text, "result STRING, _corrupt_record STRING",
                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
     return text.isNotNull() & parsed["_corrupt_record"].isNull()
 

@@ -36,9 +36,10 @@ def json_pages(captures: DataFrame, source: str, kind: str | None, schema: str,
     if status is not None:
         df = df.filter(F.col("status") == status)
     context = list(context or CONTEXT)
-    text = unwrap_call(decoded_text())
+    staged = df.select(*context, unwrap_call(decoded_text()).alias("_text"))
+    text = F.col("_text")
     ok = F.coalesce(json_is_wellformed(text), F.lit(False))
-    out = df.select(*context, ok.alias("ok"), F.when(ok, parse_json(text, schema)).alias("doc"))
+    out = staged.select(*context, ok.alias("ok"), F.when(ok, parse_json(text, schema)).alias("doc"))
     return one_per_seq(out)
 
 
