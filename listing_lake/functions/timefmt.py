@@ -46,7 +46,7 @@ def parse_wall(text: Column, *formats: str) -> Column:
 
 def parse_date(text: Column, *formats: str) -> Column:
     """First format that reads the text, as ``date``; null when none does."""
-    return F.coalesce(*[F.try_to_date(text, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(text, f) for f in formats])
 
 
 def as_of_literal(as_of: str) -> Column:
