@@ -41,18 +41,18 @@ DETAIL_SCHEMA = (
 LIST_CONTEXT = ["seq", "source", "kind", "run_id", "seed_id", "page", "entity_key", "url", "fetched_at", "meta"]
 
 
-def list_pages(captures: DataFrame) -> DataFrame:
+def list_pages(captures: DataFrame, dedupe: bool = True) -> DataFrame:
     """Site 4 list captures with HTTP 200, parsed; ``ok`` tells whether the JSON parsed."""
-    return json_pages(captures, SOURCE, "list", LIST_SCHEMA, context=LIST_CONTEXT)
+    return json_pages(captures, SOURCE, "list", LIST_SCHEMA, context=LIST_CONTEXT, dedupe=dedupe)
 
 
-def list_posts(captures: DataFrame) -> DataFrame:
+def list_posts(captures: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per post of every parsed list page, with its 0-based position.
 
     Adds ``post_time`` (epoch seconds) and ``promoted`` (icons ``hot`` or
     ``ding`` present and not '0').
     """
-    pages = list_pages(captures).filter("ok")
+    pages = list_pages(captures, dedupe).filter("ok")
     posts = explode_records(pages, "doc.posts", keep=["seq", "run_id", "seed_id", "page", "fetched_at", "meta"],
                             alias="p")
     p = F.col("p")

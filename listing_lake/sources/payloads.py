@@ -22,13 +22,14 @@ def parse_json(text: Column, schema: str) -> Column:
 
 
 def json_pages(captures: DataFrame, source: str, kind: str | None, schema: str,
-               context=None, status: int | None = 200) -> DataFrame:
+               context=None, status: int | None = 200, dedupe: bool = True) -> DataFrame:
     """Captures of one source and kind with their body parsed as JSON.
 
     Adds ``ok`` (decodable, well-formed JSON after removing a call wrapper) and
     ``doc`` (the document read with ``schema``; null when not ok).  Copies of a
     capture are collapsed after parsing, so the shuffle on ``seq`` carries the
-    parsed fields rather than raw bodies.
+    parsed fields rather than raw bodies.  Streams whose consumer is immune
+    to copies pass ``dedupe=False`` to keep the plan free of unbounded state.
     """
     df = captures.filter(F.col("source") == source)
     if kind is not None:
@@ -40,7 +41,7 @@ def json_pages(captures: DataFrame, source: str, kind: str | None, schema: str,
     text = F.col("_text")
     ok = F.coalesce(json_is_wellformed(text), F.lit(False))
     out = staged.select(*context, ok.alias("ok"), F.when(ok, parse_json(text, schema)).alias("doc"))
-    return one_per_seq(out)
+    return one_per_seq(out) if dedupe else out
 
 
 def explode_records(pages: DataFrame, array_col: Column | str, keep=None, alias: str = "rec") -> DataFrame:
