@@ -10,6 +10,7 @@ import datetime as dt
 import json
 import os
 import re
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 
@@ -126,3 +127,76 @@ def cut(posts, marks, order_key):
                 break
             kept.append(p)
     return kept
+
+
+def pages(base: str, source: str, kind: str | None = None, status_ok: bool = True):
+    for r in captures(base):
+        if r["source"] != source or (kind is not None and r["kind"] != kind):
+            continue
+        if status_ok and r["status"] != 200:
+            continue
+        yield r
+
+
+def json_pages(base: str, source: str, kind: str | None = None):
+    """(capture, document) for pages with HTTP 200 whose body parses as JSON."""
+    for r in pages(base, source, kind):
+        doc = load_json(r)
+        if doc is not None or (decode(r) or "").strip() == "null":
+            yield r, doc
+
+
+def latest(rows, key):
+    out = {}
+    for r in sorted(rows, key=lambda x: x["seq"]):
+        out[key(r)] = r
+    return out
+
+
+def first_by(rows, key, order):
+    out = {}
+    for r in sorted(rows, key=order):
+        out.setdefault(key(r), r)
+    return out
+
+
+def prior_state(base: str, site_id: int):
+    prior = {}
+    for r in load(base, "repost_state"):
+        if r["site_id"] == site_id:
+            prior[r["link_id"]] = max(prior.get(r["link_id"], r["post_unix_time"]), r["post_unix_time"])
+    return prior
+
+
+def city_codes(base: str):
+    return {r["city_name"]: r["area_code"] for r in load(base, "city_codes")}
+
+
+def categories(base: str, source: str):
+    out = {}
+    for r in load(base, "job_categories"):
+        if r["source"] == source:
+            out.setdefault(r["source_code"], r["job_code"])
+    return out
+
+
+def clean_name(s):
+    if s is None:
+        return None
+    for ch in (" ", "\u00a0", "?", "\u3b0c", "\u200d"):
+        s = s.replace(ch, "")
+    return s.replace("（", "(").replace("）", ")")
+
+
+def iso_wall(text):
+    if not text:
+        return None
+    m = re.match(r"^\s*(\d{4})-(\d{1,2})-(\d{1,2})(?:[T ](\d{1,2}):(\d{1,2})(?::(\d{1,2}))?)?", text)
+    if not m:
+        return None
+    y, mo, d, h, mi, s = m.groups()
+    return dt.datetime(int(y), int(mo), int(d), int(h or 0), int(mi or 0), int(s or 0))
+
+
+def epoch_of_wall(ts: dt.datetime) -> int:
+    return int((ts - dt.datetime(1970, 1, 1)).total_seconds()) - 8 * 3600
