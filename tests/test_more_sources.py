@@ -90,3 +90,31 @@ def test_mr138_harvest(spark):
                   r["business_code"], r["job_code"], r["company_link"], r["mobile"]) for r in jobs)
     assert got == [("1", "湖北", "武汉", "", "4201", "", "J5", "mr138_9", ""),
                    ("2", "", "北京", "朝阳", "1101", "110105", "J5", "mr138_9", "")]
+
+
+def test_duox_school_defaults_and_children(spark):
+    from listing_lake.plans import duox
+    # Made-up school, teacher, course and comment responses; contact phones are not real.
+    school = {"id": "5", "schoolFullName": "甲学校", "companyName": None, "mainCourse": "['钢琴', '美术']",
+              "provinceName": "湖北", "cityName": "武汉", "zoneName": "洪山", "schoolGps": "114.3,30.5",
+              "address": "路1号", "schoolBusiness": "b", "contactName": None, "contactPhone": "1",
+              "discription": "d"}
+    rows = [capture(1, "duox", "list", {"list": [school, dict(school, id="6")]}),
+            capture(2, "duox", "school", {"dts": {"schoolBrand": {"brandAward": "金奖"}, "schoolImage": "i.png"}},
+                    entity_key="5"),
+            capture(3, "duox", "school", "<html>error</html>", entity_key="6"),
+            capture(4, "duox", "teachers", {"school": {"teachers": [{"id": "t1", "name": "李", "image": "p"}]}},
+                    entity_key="5"),
+            capture(5, "duox", "courses", {"list": [{"id": "c1", "courseName": "钢琴课", "gps": "1,2"}]},
+                    entity_key="5"),
+            capture(6, "duox", "comments", {"comments": [{"id": "m1", "commentText": "好"}]}, entity_key="5",
+                    meta={"name": "甲学校"})]
+    out = duox.load(frame(spark, rows))
+    schools = {r["id"]: r for r in out["schools"].collect()}
+    assert schools["5"]["brandAward"] == "金奖" and schools["5"]["main_course"] == "钢琴,美术"
+    assert schools["6"]["brandAward"] == "" and schools["6"]["school_image"] == ""
+    assert (schools["5"]["lng"], schools["5"]["lat"], schools["5"]["company_name"]) == ("114.3", "30.5", "")
+    assert [r["teacher_name"] for r in out["teachers"].collect()] == ["李"]
+    assert [(r["course_name"], r["lng"], r["address"]) for r in out["courses"].collect()] == [("钢琴课", "1", "")]
+    assert [(r["s_name"], r["comment_text"]) for r in out["comments"].collect()] == [("甲学校", "好")]
+    assert duox.list_offsets(3) == [0, 21, 41]
