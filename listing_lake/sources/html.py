@@ -69,3 +69,24 @@ def unescape_basic(text: Column) -> Column:
 def text_of(fragment: Column, tag: str, cls: str | None = None, attr: str | None = None) -> Column:
     """Text of the first matching element: tags stripped, entities decoded (null when absent)."""
     return unescape_basic(strip_tags(inner_of(fragment, tag, cls, attr)))
+
+
+def _id_tag(tag: str, ident: str) -> str:
+    return r"<" + tag + r"""\b[^>]*\bid\s*=\s*["']""" + ident + r"""["'][^>]*>"""
+
+
+def text_by_id(html: Column, tag: str, ident: str) -> Column:
+    """Text of the first ``tag`` element with the given id (null when absent)."""
+    pattern = r"(?is)" + _id_tag(tag, ident) + r"(.*?)</" + tag + r"\s*>"
+    return F.when(html.rlike(pattern), unescape_basic(strip_tags(F.regexp_extract(html, pattern, 1))))
+
+
+def outer_by_id(html: Column, tag: str, ident: str) -> Column:
+    """Outer HTML of the first ``tag`` element with the given id, up to its first closing tag."""
+    pattern = r"(?is)(" + _id_tag(tag, ident) + r".*?</" + tag + r"\s*>)"
+    return F.when(html.rlike(pattern), F.regexp_extract(html, pattern, 1))
+
+
+def attr_by_id(html: Column, tag: str, ident: str, name: str) -> Column:
+    """An attribute of the first ``tag`` element with the given id (null when absent)."""
+    return attribute(F.regexp_extract(html, r"(?is)(" + _id_tag(tag, ident) + ")", 1), name)

@@ -118,3 +118,42 @@ def test_duox_school_defaults_and_children(spark):
     assert [(r["course_name"], r["lng"], r["address"]) for r in out["courses"].collect()] == [("钢琴课", "1", "")]
     assert [(r["s_name"], r["comment_text"]) for r in out["comments"].collect()] == [("甲学校", "好")]
     assert duox.list_offsets(3) == [0, 21, 41]
+
+
+def test_recruit_cards_and_details(spark):
+    from listing_lake.plans import singapore_html
+    # Made-up list and detail pages.
+    card = ('<div><div class="mobile-comp-logo"><div class="comp-logo-frame"><img src="{logo}"></div></div>'
+            '<div class="job organic" id="{id}"><h2 itemprop="title"><a title="{title}" href="http://r.example.com/'
+            '{id}\n"></a></h2><div class="main-content"><h3><span itemprop="jobLocation"><span class="location">'
+            '<span> West </span></span></span></h3><div class="time" content="{date}"></div></div></div></div>')
+    listing = '<div class="main-job">' + card.format(logo="a.png", id="J1", title="Clerk", date="2015-07-02") + \
+        card.format(logo="b.png", id="J2", title="Cook", date="") + "</div>"
+    detail = ('<div class="additional_info"><span class="company"><a> Acme </a></span></div>'
+              '<div class="p-description">\tWell paid</div>')
+    rows = [capture(1, "recruit", "list", listing, meta={"function": "Admin"}),
+            capture(2, "recruit", "detail", detail, entity_key="J1"),
+            capture(3, "recruit", "detail", "<div class=\"additional_info\"></div>", entity_key="J2")]
+    out = singapore_html.recruit(frame(spark, rows))
+    jobs = out["jobs"].collect()
+    assert [(r["link_id"], r["job_title"], r["company"], r["job_desc"], r["city_name"], r["job_name"],
+             r["publish_time"]) for r in jobs] == [("J1", "Clerk", "Acme", "Well paid", "West", "Admin",
+                                                    dt.datetime(2015, 7, 2))]
+    assert [r["logo_url"] for r in out["companies"].collect()] == ["a.png"]
+
+
+def test_jobstreet_detail(spark):
+    from listing_lake.plans import singapore_html
+    # A made-up detail page.
+    page = ('<img id="company_logo" data-original="logo.png"><h1 id="position_title"> Analyst </h1>'
+            '<h2 id="company_name"><a href="/c/1">Acme Pte Ltd</a></h2><div id="salary"><p><a>SGD 3,000</a></p></div>'
+            '<span id="single_work_location">Singapore - Central</span><p id="posting_date">23-June-2015</p>'
+            '<ul class="gallery-thumb"><li><img data-original="g1.png"></li><li><img data-original="g2.png"></li></ul>'
+            '<iframe src="http://maps.example.com/?q=1&center=1.29,103.85&zoom=3"></iframe>')
+    rows = [capture(1, "jobstreet", "detail", page, url="http://js.example.com/job/123.htm"),
+            capture(2, "jobstreet", "detail", "<h1 id=\"position_title\">X</h1>", url="http://js.example.com/job/9.htm")]
+    jobs = singapore_html.jobstreet(frame(spark, rows))["jobs"].collect()
+    assert [(r["link_id"], r["job_title"], r["company_name"], r["company_url"], r["salary"], r["city_name"],
+             r["work_area1"], r["publish_time"], r["gallery"], r["lat"], r["lng"]) for r in jobs] == [
+        ("123", "Analyst", "Acme Pte Ltd", "/c/1", "SGD 3,000", "Singapore", "Central", dt.datetime(2015, 6, 23),
+         "g1.png;g2.png;", "1.29", "103.85")]
