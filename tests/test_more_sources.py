@@ -157,3 +157,36 @@ def test_jobstreet_detail(spark):
              r["work_area1"], r["publish_time"], r["gallery"], r["lat"], r["lng"]) for r in jobs] == [
         ("123", "Analyst", "Acme Pte Ltd", "/c/1", "SGD 3,000", "Singapore", "Central", dt.datetime(2015, 6, 23),
          "g1.png;g2.png;", "1.29", "103.85")]
+
+
+def test_efinancial_itemprops_and_contacts(spark):
+    from listing_lake.plans import singapore_labelled
+    # A made-up detail page; the contact details are invented.
+    page = ('<h1 itemprop="title">Trader</h1><span itemprop="baseSalary">Negotiable</span>'
+            '<span itemprop="address">Singapore</span><span itemprop="employmentType">Permanent, Full time</span>'
+            '<span itemprop="name">Bank Co</span><span itemprop="datePosted">1st Jul 2015</span>'
+            '<ul><li><label>Contact:</label> Ms Tan</li><li><label>Phone:</label> 000</li></ul>')
+    rows = [capture(1, "efinancial", "detail", page, url="http://ef.example.com/trader.id00123?x=1"),
+            capture(2, "efinancial", "detail", page.replace("1st Jul 2015", ""), url="http://ef.example.com/a.id7?x")]
+    jobs = {r["link_id"]: r for r in singapore_labelled.efinancial(frame(spark, rows))["jobs"].collect()}
+    j = jobs["123"]
+    assert (j["job_title"], j["salary"], j["company_name"], j["job_type"], j["employment_type"], j["contact"],
+            j["phone"], j["publish_time"]) == ("Trader", "Negotiable", "Bank Co", 1, 3, "Ms Tan", "000",
+                                               dt.datetime(2015, 7, 1))
+    assert jobs["7"]["publish_time"] == dt.datetime(2015, 7, 15, 12)
+
+
+def test_monster_requires_script_id(spark):
+    from listing_lake.plans import singapore_labelled
+    # Made-up detail pages: the second has no id in its script and is dropped.
+    page = ("<script>\nvar foldr = 'M9';\n</script><div class=\"ns_jd_headingbig hl\"><h1><strong>Chef</strong></h1>"
+            "</div><span class=\"ns_comp_name\">Food Co</span><div><h2><strong>Locations </strong></h2></div>\n"
+            "<div class=\"ns_jobsum_txt\">Singapore </div><div><h2><strong>Summary </strong></h2></div>\n"
+            "<div class=\"ns_jobsum_txt\">Cook</div><div class=\"ns_jobdesc hl\">job text</div>"
+            "<div class=\"ns_jobdesc hl\">company text</div>")
+    rows = [capture(1, "monster", "detail", page), capture(2, "monster", "detail", page.replace("var foldr", "x"))]
+    out = singapore_labelled.monster(frame(spark, rows))
+    jobs = out["jobs"].collect()
+    assert [(r["link_id"], r["job_title"], r["company_name"], r["location"], r["job_desc"]) for r in jobs] == [
+        ("M9", "Chef", "Food Co", "Singapore", 'Cook<p><div class="ns_jobdesc hl">job text</div>')]
+    assert [r["company_desc"] for r in out["companies"].collect()] == ['<div class="ns_jobdesc hl">company text</div>']
