@@ -190,3 +190,29 @@ def test_monster_requires_script_id(spark):
     assert [(r["link_id"], r["job_title"], r["company_name"], r["location"], r["job_desc"]) for r in jobs] == [
         ("M9", "Chef", "Food Co", "Singapore", 'Cook<p><div class="ns_jobdesc hl">job text</div>')]
     assert [r["company_desc"] for r in out["companies"].collect()] == ['<div class="ns_jobdesc hl">company text</div>']
+
+
+def test_baic_harvest_requires_area_and_phone(spark):
+    from listing_lake.plans import baic
+    seeds = spark.createDataFrame([("b1", 9, 0, "", "", 1, None, 0, None)],
+                                  "seed_id string, site_id int, group_index int, city_id string, city_name string, "
+                                  "priority int, last_time timestamp_ntz, publish_time bigint, jz_publish_time bigint")
+    labels = spark.createDataFrame([("baic", "北京朝阳", "110105", "北京", "朝阳")],
+                                   "source string, label string, code string, city string, district string")
+    cats = spark.createDataFrame([], "source string, source_code string, job_code string, job_name string")
+    state = spark.createDataFrame([], "site_id int, link_id string, post_unix_time bigint")
+    jobs = [{"JobSn": "1", "EntSn": "E", "JobPublishDate": "2015-7-1", "JobWorkplace": "北京朝阳", "Sex": "不限"},
+            {"JobSn": "2", "EntSn": "E", "JobPublishDate": "2015-7-1", "JobWorkplace": "火星"},
+            {"JobSn": "3", "EntSn": "E", "JobPublishDate": "2015-7-1", "JobWorkplace": "北京朝阳"}]
+    # Made-up job pages; the phone number is invented.
+    page = ('<div class="entname">收银员（3人）</div><div class="contact">所属企业：甲公司 </div>'
+            '<div class="contact">联系电话：<a>010-000</a></div><div class="entcontent">　好</div>')
+    rows = [capture(1, "baic", "list", {"Count": 3, "NextPage": 0, "JobInfoList": jobs}, seed_id="b1", charset="GBK"),
+            capture(2, "baic", "detail", page, entity_key="1", charset="GBK"),
+            capture(3, "baic", "detail", page, entity_key="2", charset="GBK"),
+            capture(4, "baic", "detail", page.replace("联系电话：<a>010-000</a>", "联系电话："), entity_key="3",
+                    charset="GBK")]
+    out = baic.harvest(frame(spark, rows), seeds, labels, state, cats)["jobs"].collect()
+    assert [(r["link_id"], r["job_title"], r["number"], r["company"], r["mobile"], r["city_name"], r["work_area1"],
+             r["area_code"], r["job_desc"], r["require"]) for r in out] == [
+        ("1", "收银员", "3人", "甲公司", "010-000", "北京", "朝阳", "1101", "好", "招3人|学历|经验|性别不限")]
