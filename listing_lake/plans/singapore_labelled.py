@@ -111,6 +111,44 @@ def monster(captures: DataFrame, as_of: str = AS_OF) -> dict:
     return {"jobs": jobs, "companies": companies}
 
 
+def table_row_value(html: Column, label: str) -> Column:
+    """Text of the cell after a ``<td>label</td>`` cell ('' when absent)."""
+    pattern = r"(?is)<td\b[^>]*>\s*" + label + r"\s*</td>\s*<td\b[^>]*>(.*?)</td>"
+    return strip_ends(unescape_basic(strip_tags(F.regexp_extract(html, pattern, 1))))
+
+
+def mytechlogy(captures: DataFrame, as_of: str = AS_OF) -> dict:
+    """Jobs and companies from mytechlogy pages (site 15).
+
+    Fields the pages do not carry (salary, address, phone, website, logo)
+    take their '' defaults.
+    """
+    pages = _pages(captures, "mytechlogy")
+    h = F.col("_html")
+    location = table_row_value(h, "Location")
+    rows = pages.select(
+        "seq", F.coalesce(F.regexp_extract(h, r"""(?is)<input\b[^>]*\bid\s*=\s*["']uid["'][^>]*\bvalue\s*=\s*["']([^"']*)["']""",
+                                           1), F.lit("")).alias("link_id"),
+        F.col("url").alias("src_url"), F.try_element_at("meta", F.lit("sector")).alias("job_name"),
+        _text(F.coalesce(inner_of(h, "h1", "entry-title"), F.lit(""))).alias("job_title"),
+        _text(F.coalesce(inner_of(h, "span", "entry-author"), F.lit(""))).alias("company_name"),
+        F.when(F.instr(location, ", ") > 0, F.substring_index(location, ", ", 1)).otherwise(location).alias("city_name"),
+        _published(table_row_value(h, "Posted"), as_of).alias("publish_time"),
+        F.coalesce(F.regexp_extract(h, r"""(?is)(<div\b[^>]*class\s*=\s*["']mt_content1["'][^>]*>.*?</div\s*>)""", 1),
+                   F.lit("")).alias("job_desc"),
+        *[F.lit("").alias(c) for c in ("salary", "address", "phone", "website", "logo_url")])
+    rows = rows.filter(F.col("link_id") != "")
+    jobs = first_per_key(rows, ["link_id"], ["seq"]).drop("seq")
+    companies = first_per_key(rows.filter(F.col("company_name") != "").select(
+        "seq", F.lower("company_name").alias("name_key"), "company_name", "address", "website", "logo_url", "phone",
+        F.col("city_name").alias("area_name")), ["name_key"], ["seq"]).drop("seq")
+    return {"jobs": jobs, "companies": companies}
+
+
+def mytechlogy_job_load(spark: SparkSession, base: str) -> DataFrame:
+    return mytechlogy(Tables(spark, base).captures(["mytechlogy"], ["detail"]))["jobs"]
+
+
 def efinancial_job_load(spark: SparkSession, base: str) -> DataFrame:
     return efinancial(Tables(spark, base).captures(["efinancial"], ["detail"]))["jobs"]
 

@@ -216,3 +216,15 @@ def test_baic_harvest_requires_area_and_phone(spark):
     assert [(r["link_id"], r["job_title"], r["number"], r["company"], r["mobile"], r["city_name"], r["work_area1"],
              r["area_code"], r["job_desc"], r["require"]) for r in out] == [
         ("1", "收银员", "3人", "甲公司", "010-000", "北京", "朝阳", "1101", "好", "招3人|学历|经验|性别不限")]
+
+
+def test_mytechlogy_pages(spark):
+    from listing_lake.plans import singapore_labelled
+    # A made-up detail page.
+    page = ('<input type="hidden" id="uid" value="U5"><h1 class="entry-title mt_title1">Dev</h1>'
+            '<span class="entry-author">Tech Co</span><table><tr><td class="l">Location</td>\n'
+            '<td class="v">Singapore, Central</td></tr><tr><td class="l">Posted</td>\n<td class="v">13-Jul-2015</td>'
+            '</tr></table>')
+    jobs = singapore_labelled.mytechlogy(frame(spark, [capture(1, "mytechlogy", "detail", page)]))["jobs"].collect()
+    assert [(r["link_id"], r["job_title"], r["company_name"], r["city_name"], r["publish_time"], r["salary"])
+            for r in jobs] == [("U5", "Dev", "Tech Co", "Singapore", dt.datetime(2015, 7, 13), "")]
