@@ -228,3 +228,34 @@ def test_mytechlogy_pages(spark):
     jobs = singapore_labelled.mytechlogy(frame(spark, [capture(1, "mytechlogy", "detail", page)]))["jobs"].collect()
     assert [(r["link_id"], r["job_title"], r["company_name"], r["city_name"], r["publish_time"], r["salary"])
             for r in jobs] == [("U5", "Dev", "Tech Co", "Singapore", dt.datetime(2015, 7, 13), "")]
+
+
+def test_wuba_ads_shops_comments(spark):
+    import json
+    from listing_lake.plans import wuba
+    # Made-up detail, phone, shop and comment pages; names and numbers are invented.
+    info = {"status": 0, "result": {"info": [[{"title_area": {"title": "数学 辅导", "ext": ["15.02.06", "478人"]}}],
+                                             [{"company_area": {"name": "甲机构", "address": "路1号", "shopid": "S1"}},
+                                              {"tel_area": {"telnum": "", "contact": "王", "action": {
+                                                  "infoid": "I1", "url": "http://t.example.com/I1"}}}],
+                                             [{"typeItem_area": {"title": "辅导阶段", "content": "小学"}},
+                                              {"typeItem_area": {"title": "服务类型", "content": "初中"}},
+                                              {"image_area": {"image_list": ["a.jpg", "b.jpg"]}}], []]}}
+    text = json.dumps(info, ensure_ascii=False).replace("}]", "},]", 1) + "<root>x</root>"
+    rows = [capture(1, "wuba", "detail", text, meta={"city": "gz", "cityname": "广州"}),
+            capture(2, "wuba", "phone", '<ul class="contact_area"><li><span class="phone">\r\n 020 123 </span></li></ul>',
+                    entity_key="I1"),
+            capture(3, "wuba", "shop", "<li><span>公司名称 :</span>\t甲机构</li>\n<li><span>商家电话 :</span>\n1<br/>2<br/>\n"
+                    "</li>\n<li><span>注册时间 :</span>2014</li>", entity_key="S1"),
+            capture(4, "wuba", "comment", '<div class="pjbox"><ul class="pj_ul"><li><span class="dp_t">张</span>'
+                    '<label><i>2015-01-01</i></label></li><li> 很好 <p class="addto">追加</p></li></ul></div>',
+                    entity_key="S1")]
+    out = wuba.load(frame(spark, rows))
+    ad = out["ads"].collect()
+    assert [(r["title"], r["publish"], r["company_name"], r["shop_id"], r["telnum"], r["stage"], r["images"],
+             r["cityname"]) for r in ad] == [("数学辅导", "15.02.06", "甲机构", "S1", "020123", "初中", "a.jpg;b.jpg;", "广州")]
+    shop = out["shops"].collect()
+    assert [(r["shop_name"], r["telphone"], r["registe_time"], r["address"]) for r in shop] == [
+        ("甲机构", "1|2", "2014", "路1号")]
+    assert [(r["user_name"], r["c_time"], r["content"]) for r in out["comments"].collect()] == [
+        ("张", "2015-01-01", "很好追加")]
