@@ -259,3 +259,24 @@ def test_wuba_ads_shops_comments(spark):
         ("甲机构", "1|2", "2014", "路1号")]
     assert [(r["user_name"], r["c_time"], r["content"]) for r in out["comments"].collect()] == [
         ("张", "2015-01-01", "很好追加")]
+
+
+def test_amazon_books_and_queue(spark):
+    from listing_lake.plans import amazon
+    # A made-up product page and category list.
+    page = ('<span id="productTitle"> 小王子 </span><div id="byline"> 某 作者\n</div><span id="price">￥25.00</span>'
+            '<div id="productDetails"><table><tr><td class="bucket"><div class="content"><ul>'
+            '<li><b>Publisher:</b> 甲出版社; 第1版 (2015年7月1日)</li><li><b>Paperback:</b> 96 pages</li>'
+            '<li><b>ISBN-13:</b> 9787000000001</li></ul></div></td></tr></table></div>')
+    rows = [capture(1, "amazon", "book", page, entity_key="9787000000001", meta={"asin": "B01"}),
+            capture(2, "amazon", "list", '<ul><li data-asin="B01"></li><li data-asin="B02"></li></ul>',
+                    meta={"category_path": "n:1", "path_name": "图书 : 少儿"})]
+    queue = spark.createDataFrame([(1, "9787000000001", 0), (2, "x", 2)], "pkid bigint, isbn string, status int")
+    out = amazon.load(frame(spark, rows), queue)
+    b = out["books"].collect()
+    assert [(r["product_id"], r["product_name"], r["author_name"], r["publisher"], r["version_num"],
+             r["publish_date"], r["binding"], r["number_of_pages"], r["standard_id"], r["sale_price"], r["pkid"])
+            for r in b] == [("B01", "小王子", "某作者", "甲出版社", "1", "2015年7月1日", "Paperback", "96 pages",
+                             "9787000000001", "25.00", 1)]
+    assert sorted(r["product_id"] for r in out["categories"].collect()) == ["B01", "B02"]
+    assert sorted((r["pkid"], r["status"]) for r in out["queue"].collect()) == [(1, 1), (2, 2)]
