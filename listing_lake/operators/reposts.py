@@ -7,8 +7,12 @@ that (hours 0, 6, 10, 12, 21, 23 keep 0, 12 and 23), so each key's sightings
 are folded in order with the native ``aggregate`` higher-order function.
 
 Only the sightings of one key meet in one place, after a hash shuffle on the
-key; the fold carries the few columns the caller asks for.  Keys are job or
-company ids, whose sightings are bounded by the number of harvest runs.
+key; the fold carries the few columns the caller asks for.  Before that, a
+partially aggregated shuffle on (key, time) keeps only the first sighting of
+each distinct time: a later sighting with the same time can never be kept
+(the state never goes down), so a key seen in many pages and runs with the
+same post time collapses to one entry per distinct time before any task has
+to hold its list.
 """
 
 from __future__ import annotations
@@ -31,9 +35,14 @@ def fold_keep(rows: DataFrame, key_cols, order_cols, time_col: str, prior: DataF
     key_cols = list(key_cols)
     order_cols = list(order_cols)
     payload = [c for c in (payload or []) if c not in key_cols + order_cols + [time_col]]
+    first_of_time = (rows.filter(F.col(time_col).isNotNull())
+                     .groupBy(*key_cols, time_col)
+                     .agg(F.min_by(F.struct(*[F.col(c) for c in order_cols + payload]),
+                                   F.struct(*[F.col(c) for c in order_cols])).alias("_first"))
+                     .select(*key_cols, time_col, *[F.col("_first")[c].alias(c) for c in order_cols + payload]))
     item = F.struct(*[F.col(c) for c in order_cols], F.col(time_col).alias("_t"),
                     *[F.col(c) for c in payload])
-    grouped = rows.groupBy(*key_cols).agg(F.sort_array(F.collect_list(item)).alias("_items"))
+    grouped = first_of_time.groupBy(*key_cols).agg(F.sort_array(F.collect_list(item)).alias("_items"))
     if prior is not None:
         start = prior.groupBy(*key_cols).agg(F.max(prior_time_col).alias("_start"))
         grouped = grouped.join(start, on=key_cols, how="left")

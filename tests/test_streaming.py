@@ -33,11 +33,15 @@ def _run_in_two_legs(tmp_path, split_captures, start):
     landing.mkdir()
     files = sorted(os.listdir(split_captures))
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
-    for f in files[:2]:
-        shutil.copy(os.path.join(split_captures, f), landing / f)
+    def land(names):
+        # Files arrive in seq order; explicit modification times keep that order for the file source.
+        for f in names:
+            shutil.copy(os.path.join(split_captures, f), landing / f)
+            stamp = 1_600_000_000 + files.index(f) * 60
+            os.utime(landing / f, (stamp, stamp))
+    land(files[:2])
     start(str(landing), sink, ckpt)
-    for f in files[2:]:
-        shutil.copy(os.path.join(split_captures, f), landing / f)
+    land(files[2:])
     start(str(landing), sink, ckpt)
     start(str(landing), sink, ckpt)
     return sink
