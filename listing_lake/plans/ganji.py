@@ -25,6 +25,53 @@ from listing_lake.sources.payloads import explode_records, json_pages
 SITE_ID = 4
 SOURCE = "ganji"
 
+# Reference SQL (DuckDB dialect) over the tables registered as views: every list post, position by position.
+LIST_POSTS_SQL = """
+WITH pages AS (
+  SELECT seq, seed_id, run_id, page, body FROM (
+    SELECT seq, seed_id, run_id, page, body, row_number() OVER (PARTITION BY seq) AS copy
+    FROM captures WHERE source = 'ganji' AND kind = 'list' AND status = 200)
+  WHERE copy = 1),
+docs AS (
+  SELECT seq, seed_id, run_id, page, try(decode(body)) AS doc FROM pages),
+valid AS (
+  SELECT * FROM docs WHERE doc IS NOT NULL AND json_valid(doc) AND json_type(doc, '$.posts') = 'ARRAY'),
+posts AS (
+  SELECT seq, seed_id, run_id, page, i AS position, json_extract(doc, '$.posts[' || i || ']') AS p
+  FROM valid, range(0, CAST(json_array_length(doc, '$.posts') AS BIGINT)) AS r(i))
+"""
+
+CUT_AT_MARK_SQL = LIST_POSTS_SQL + """,
+marked AS (
+  SELECT posts.*, TRY_CAST(json_extract_string(p, '$.postunixtime') AS BIGINT) AS post_time,
+         coalesce(json_extract_string(p, '$.icons.hot') <> '0', false)
+           OR coalesce(json_extract_string(p, '$.icons.ding') <> '0', false) AS promoted,
+         coalesce(s.publish_time, 0) AS mark
+  FROM posts LEFT JOIN city_seeds s USING (seed_id)),
+flagged AS (
+  SELECT *, sum(CASE WHEN NOT promoted AND post_time <= mark THEN 1 ELSE 0 END)
+              OVER (PARTITION BY seed_id, run_id ORDER BY page NULLS FIRST, seq, position
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stops
+  FROM marked)
+SELECT seq, CAST(position AS INTEGER) AS position, seed_id, run_id, json_extract_string(p, '$.puid') AS link_id,
+       post_time, promoted
+FROM flagged WHERE stops = 0
+"""
+
+JOB_TYPE_ROUTING_SQL = LIST_POSTS_SQL + """
+SELECT seq, CAST(position AS INTEGER) AS position, json_extract_string(p, '$.puid') AS link_id,
+       CASE WHEN trim(json_extract_string(p, '$.CategoryId')) = '3' THEN 2 ELSE 1 END AS job_type,
+       CASE WHEN trim(json_extract_string(p, '$.CategoryId')) = '3' THEN 'parttime' ELSE 'fulltime' END AS route
+FROM posts
+"""
+
+COMPANY_VERIFICATION_FLAGS_SQL = LIST_POSTS_SQL + """
+SELECT seq, CAST(position AS INTEGER) AS position, json_extract_string(p, '$.company_id') AS company_id,
+       coalesce(json_extract_string(p, '$.icons.yan') = '1', false) AS yan,
+       coalesce(json_extract_string(p, '$.icons.tianlv') = '1', false) AS fangxin
+FROM posts
+"""
+
 LIST_SCHEMA = (
     "total STRING, posts ARRAY<STRUCT<puid: STRING, CategoryId: STRING, postunixtime: STRING, title: STRING, "
     "CompanyNameText: STRING, company_id: STRING, icons: MAP<STRING, STRING>, "
