@@ -23,7 +23,7 @@ def company_key(c: Column) -> Column:
 
 def strip_ends(c: Column) -> Column:
     """Trim white space (ASCII and Unicode spaces) at both ends."""
-    return F.regexp_replace(c, r"^[\s\x{00A0}\x{3000}]+|[\s\x{00A0}\x{3000}]+$", "")
+    return F.regexp_replace(c, r"^[\p{IsWhite_Space}\x1c-\x1f]+|[\p{IsWhite_Space}\x1c-\x1f]+$", "")
 
 
 def delete_tabs_and_breaks(c: Column) -> Column:

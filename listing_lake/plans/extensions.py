@@ -50,9 +50,15 @@ def entity_targets(root: str) -> dict:
 def entity_table_write(spark: SparkSession, base: str) -> DataFrame:
     """Write every entity of a site 4 harvest to its table and report rows per entity and target."""
     t = Tables(spark, base)
-    frames = ganji.harvest(t.captures([ganji.SOURCE]), t.city_seeds, t.repost_state, t.job_categories, t.city_codes)
+    frames = ganji.harvest(t.captures([ganji.SOURCE]), t.city_seeds, t.repost_state, t.job_categories, t.city_codes,
+                           reuse=True)
+    cached = frames.pop("cached")
     root = os.path.join(checkpoint_dir(spark), f"entity-write-{uuid.uuid4().hex}")
-    report = write_entities(frames, entity_targets(root))
+    try:
+        report = write_entities(frames, entity_targets(root))
+    finally:
+        for df in cached:
+            df.unpersist()
     parts = []
     for name, target in sorted(report.items()):
         if target is None:

@@ -9,6 +9,7 @@ area and coordinate cleaning, missing detail pages) over all list posts.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -291,16 +292,23 @@ def category_pages(captures: DataFrame, job_categories: DataFrame) -> DataFrame:
 
 
 def harvest(captures: DataFrame, city_seeds: DataFrame, repost_state: DataFrame,
-            job_categories: DataFrame, city_codes: DataFrame) -> dict:
+            job_categories: DataFrame, city_codes: DataFrame, reuse: bool = False) -> dict:
     """The site 4 incremental harvest.
 
     Returns ``jobs`` (one row per kept post), ``companies`` (company rows of the
     kept posts' details), ``routed`` (jobs with their target table),
     ``repost_state`` and ``seed_marks`` (the new state) and ``rejects``
-    (list pages whose body did not parse).
+    (list pages whose body did not parse).  With ``reuse`` the parsed posts
+    and the kept sightings are persisted (memory, spilling to disk) so that
+    writing every entity parses the pages once; ``cached`` lists the frames
+    to unpersist afterwards.
     """
     pages = list_pages(captures)
     posts = list_posts(captures)
+    cached = []
+    if reuse:
+        posts = posts.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(posts)
     cut = cut_posts(posts, city_seeds, ["seq", "position"])
     required = cut.filter(F.col("company_name").isNotNull() & (F.col("company_name") != "")
                           & F.trim(F.col("category_id")).isin("2", "3"))
@@ -309,6 +317,9 @@ def harvest(captures: DataFrame, city_seeds: DataFrame, repost_state: DataFrame,
                             ["puid"], ["seq", "position"], "post_time",
                             prior_post_state(repost_state, SITE_ID).withColumnRenamed("link_id", "puid"),
                             "post_unix_time", REPOST_GAP_SECONDS, payload=payload)
+    if reuse:
+        kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(kept)
     details = detail_pages(captures)
     cats = category_pages(captures, job_categories)
     joined = kept.join(details.select("puid", "job"), on="puid", how="inner").join(cats, on="puid", how="inner")
@@ -325,7 +336,9 @@ def harvest(captures: DataFrame, city_seeds: DataFrame, repost_state: DataFrame,
         F.col("job.CompanyAddress").alias("address"), F.col("job.CompanyScale").alias("scale"),
         F.col("job.Industry").alias("industry"), "area_code")
     routed = jobs.withColumn("route", F.when(F.col("job_type") == 1, F.lit("fulltime")).otherwise(F.lit("parttime")))
-    marks = new_seed_marks(captures, city_seeds)
+    cands = run_candidates(posts, ["seed_id", "run_id"], ["page", "seq", "position"], "post_time", "promoted")
+    marks = advance_marks(city_seeds.select("seed_id", "publish_time"), "seed_id", "publish_time", cands).select(
+        "seed_id", F.col("publish_time").cast("bigint"), "changed")
     return {
         "jobs": jobs,
         "companies": companies,
@@ -334,6 +347,7 @@ def harvest(captures: DataFrame, city_seeds: DataFrame, repost_state: DataFrame,
                                      "post_unix_time"),
         "seed_marks": marks,
         "rejects": rejects_of(pages.filter(~F.col("ok")), "malformed"),
+        "cached": cached,
     }
 
 

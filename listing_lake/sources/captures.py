@@ -22,8 +22,9 @@ HTML_PAGES = [("chinahr", "list"), ("ganji", "category"), ("kanzhun", None), ("y
 GBK_NAMES = ("gbk", "gb2312", "cp936")
 UTF8_NAMES = ("utf-8", "utf8")
 
-# ANSI and Unicode white space trimmed before an emptiness test.
-_TRIM = r"^[\s\x{00A0}\x{3000}]+|[\s\x{00A0}\x{3000}]+$"
+# White space trimmed before an emptiness test: Unicode white space plus the
+# ASCII separator controls \x1c-\x1f.
+_TRIM = r"^[\p{IsWhite_Space}\x1c-\x1f]+|[\p{IsWhite_Space}\x1c-\x1f]+$"
 
 
 def read_captures(spark: SparkSession, base: str, sources=None, kinds=None, columns=None) -> DataFrame:
