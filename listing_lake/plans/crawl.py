@@ -20,7 +20,7 @@ SEED_GRID_TEMPLATE = "http://ganji.example.com/<?city?>/zp<?code?>/"
 # Site ids of the sources whose seeds are expanded by job category.
 SITE_SOURCES = [(4, "ganji")]
 
-# Reference SQL (DuckDB dialect) for the seed picks, over tables registered as views.
+# Expected-result SQL (DuckDB dialect) for the seed picks, over tables registered as views.
 OLDEST_SEEDS_SQL = """
 SELECT site_id, seed_id, last_time, rank FROM (
   SELECT site_id, seed_id, last_time,

@@ -26,7 +26,7 @@ from listing_lake.sources.payloads import explode_records, json_pages
 SITE_ID = 4
 SOURCE = "ganji"
 
-# Reference SQL (DuckDB dialect) over the tables registered as views: every list post, position by position.
+# Expected-result SQL (DuckDB dialect) over the tables registered as views: every list post, position by position.
 LIST_POSTS_SQL = """
 WITH pages AS (
   SELECT seq, seed_id, run_id, page, body FROM (
