@@ -42,6 +42,56 @@ posts AS (
   FROM valid, range(0, CAST(json_array_length(doc, '$.posts') AS BIGINT)) AS r(i))
 """
 
+MISSING_DETAILS_SQL = LIST_POSTS_SQL + """,
+named AS (
+  SELECT seq, position, json_extract_string(p, '$.puid') AS link_id, json_extract_string(p, '$.detail_url') AS url
+  FROM posts WHERE coalesce(json_extract_string(p, '$.puid'), '') <> ''),
+firsts AS (
+  SELECT link_id, url, row_number() OVER (PARTITION BY link_id ORDER BY seq, position) AS rn FROM named)
+SELECT link_id, url AS detail_url FROM firsts
+WHERE rn = 1 AND link_id NOT IN (
+  SELECT entity_key FROM captures WHERE source = 'ganji' AND kind = 'detail' AND entity_key IS NOT NULL)
+"""
+
+RESOLVE_POST_AREAS_SQL = LIST_POSTS_SQL + """,
+labels AS (SELECT city, district, min(code) AS code FROM area_labels WHERE source = 'ganji' GROUP BY city, district),
+coded AS (
+  SELECT seq, position,
+         coalesce(e.code, c.code) AS code
+  FROM posts
+  LEFT JOIN labels e ON e.city = json_extract_string(p, '$.city')
+                    AND e.district = json_extract_string(p, '$.district_name')
+  LEFT JOIN labels c ON c.city = json_extract_string(p, '$.city') AND c.district = '')
+SELECT seq, CAST(position AS INTEGER) AS position,
+       CASE WHEN regexp_full_match(code, '[0-9]{4}') THEN code ELSE substr(code, 1, 4) END AS city_code,
+       CASE WHEN regexp_full_match(code, '[0-9]{6}') THEN code ELSE '' END AS district_code
+FROM coded WHERE regexp_full_match(code, '[0-9]{4}') OR regexp_full_match(code, '[0-9]{6}')
+"""
+
+COMPANY_COORDINATES_SQL = LIST_POSTS_SQL + """,
+texts AS (
+  SELECT seq, position, trim(json_extract_string(p, '$.latlng')) AS j,
+         regexp_replace(trim(json_extract_string(p, '$.CompanyLatLng')), '^b', '') AS c
+  FROM posts),
+parts AS (
+  SELECT seq, position,
+         CASE WHEN strpos(j, ',') > 0 THEN TRY_CAST(trim(split_part(j, ',', 1)) AS DOUBLE) END AS ja,
+         CASE WHEN strpos(j, ',') > 0 THEN TRY_CAST(trim(substr(j, strpos(j, ',') + 1)) AS DOUBLE) END AS jb,
+         CASE WHEN strpos(c, ',') > 0 THEN TRY_CAST(trim(split_part(c, ',', 1)) AS DOUBLE) END AS ca,
+         CASE WHEN strpos(c, ',') > 0 THEN TRY_CAST(trim(substr(c, strpos(c, ',') + 1)) AS DOUBLE) END AS cb
+  FROM texts),
+pairs AS (
+  SELECT seq, position,
+         CASE WHEN ja IS NOT NULL AND jb IS NOT NULL THEN ja END AS job_lat,
+         CASE WHEN ja IS NOT NULL AND jb IS NOT NULL THEN jb END AS job_lng,
+         CASE WHEN ca IS NOT NULL AND cb IS NOT NULL THEN ca END AS a,
+         CASE WHEN ca IS NOT NULL AND cb IS NOT NULL THEN cb END AS b
+  FROM parts)
+SELECT seq, CAST(position AS INTEGER) AS position, job_lat, job_lng,
+       CASE WHEN a > b THEN b ELSE a END AS company_lat, CASE WHEN a > b THEN a ELSE b END AS company_lng
+FROM pairs
+"""
+
 CUT_AT_MARK_SQL = LIST_POSTS_SQL + """,
 marked AS (
   SELECT posts.*, TRY_CAST(json_extract_string(p, '$.postunixtime') AS BIGINT) AS post_time,
