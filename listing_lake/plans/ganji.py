@@ -92,6 +92,55 @@ SELECT seq, CAST(position AS INTEGER) AS position, job_lat, job_lng,
 FROM pairs
 """
 
+SUPPRESS_REPOSTS_SQL = "WITH RECURSIVE" + LIST_POSTS_SQL.replace("WITH", "", 1) + """,
+sightings AS (
+  SELECT seq, position, json_extract_string(p, '$.puid') AS link_id,
+         TRY_CAST(json_extract_string(p, '$.postunixtime') AS BIGINT) AS post_time
+  FROM posts),
+timed AS (
+  SELECT sightings.*, row_number() OVER (PARTITION BY link_id ORDER BY seq, position) AS rn,
+         (SELECT max(post_unix_time) FROM repost_state r WHERE r.site_id = 4 AND r.link_id = sightings.link_id) AS prior
+  FROM sightings WHERE post_time IS NOT NULL),
+walk AS (
+  SELECT link_id, rn, seq, position, post_time,
+         (prior IS NULL OR post_time - prior > 36000) AS kept,
+         CASE WHEN prior IS NULL OR post_time - prior > 36000 THEN post_time ELSE prior END AS state
+  FROM timed WHERE rn = 1
+  UNION ALL
+  SELECT t.link_id, t.rn, t.seq, t.position, t.post_time,
+         (w.state IS NULL OR t.post_time - w.state > 36000),
+         CASE WHEN w.state IS NULL OR t.post_time - w.state > 36000 THEN t.post_time ELSE w.state END
+  FROM walk w JOIN timed t ON t.link_id = w.link_id AND t.rn = w.rn + 1)
+SELECT seq, CAST(position AS INTEGER) AS position, link_id, post_time FROM walk WHERE kept
+"""
+
+REFRESH_COMPANIES_SQL = "WITH RECURSIVE" + LIST_POSTS_SQL.replace("WITH", "", 1) + """,
+fetched AS (
+  SELECT seq, min(fetched_at) AS fetched_at FROM captures WHERE source = 'ganji' AND kind = 'list' GROUP BY seq),
+sightings AS (
+  SELECT posts.seq, position, json_extract_string(p, '$.company_id') AS company_id, f.fetched_at
+  FROM posts JOIN fetched f USING (seq)
+  WHERE coalesce(json_extract_string(p, '$.company_id'), '') <> ''),
+timed AS (
+  SELECT sightings.*, row_number() OVER (PARTITION BY company_id ORDER BY seq, position) AS rn,
+         (SELECT max(last_modify_time) FROM company_state c
+          WHERE c.site_id = 4 AND c.company_link = sightings.company_id) AS prior
+  FROM sightings),
+walk AS (
+  SELECT company_id, rn, seq, position, fetched_at,
+         (prior IS NULL OR date_diff('second', prior, fetched_at) >= 720000) AS kept,
+         CASE WHEN prior IS NULL OR date_diff('second', prior, fetched_at) >= 720000 THEN fetched_at ELSE prior END
+           AS state
+  FROM timed WHERE rn = 1
+  UNION ALL
+  SELECT t.company_id, t.rn, t.seq, t.position, t.fetched_at,
+         (w.state IS NULL OR date_diff('second', w.state, t.fetched_at) >= 720000),
+         CASE WHEN w.state IS NULL OR date_diff('second', w.state, t.fetched_at) >= 720000 THEN t.fetched_at
+              ELSE w.state END
+  FROM walk w JOIN timed t ON t.company_id = w.company_id AND t.rn = w.rn + 1)
+SELECT seq, CAST(position AS INTEGER) AS position, company_id, fetched_at FROM walk WHERE kept
+"""
+
 CUT_AT_MARK_SQL = LIST_POSTS_SQL + """,
 marked AS (
   SELECT posts.*, TRY_CAST(json_extract_string(p, '$.postunixtime') AS BIGINT) AS post_time,
