@@ -25,6 +25,66 @@ JZDD_SCHEMA = ("code STRING, data ARRAY<ARRAY<STRUCT<jid: STRING, jtitle: STRING
 STUIN_SCHEMA = ("jsonStatus STRING, list ARRAY<STRUCT<JobId: STRING, Title: STRING, CityName: STRING, Wage: STRING, "
                 "WageUnit: STRING, DateCreated: STRING, Description: STRING>>")
 
+# Expected-result SQL (DuckDB dialect) over the tables registered as views.
+_PAGES_SQL = """
+WITH pages AS (
+  SELECT seq, seed_id, doc FROM (
+    SELECT seq, seed_id, try(decode(body)) AS doc, row_number() OVER (PARTITION BY seq) AS copy
+    FROM captures WHERE source = '{source}' AND kind = 'list' AND status = 200)
+  WHERE copy = 1 AND doc IS NOT NULL AND json_valid(doc) AND trim(json_extract_string(doc, '$.{field}')) = '1'),
+elements AS (
+  SELECT seq, seed_id, i AS position, json_extract(doc, '{array}[' || i || ']') AS r
+  FROM pages, range(0, CAST(coalesce(json_array_length(doc, '{array}'), 0) AS BIGINT)) AS n(i)
+  WHERE json_type(doc, '{array}') = 'ARRAY')
+"""
+
+JOBDIY_PARTTIME_LOAD_SQL = _PAGES_SQL.format(source="jobdiy", field="status", array="$.data") + """,
+fields AS (
+  SELECT json_extract_string(r, '$.activity_id') AS activity_id, json_extract_string(r, '$.title') AS title,
+         json_extract_string(r, '$.city') AS city, json_extract_string(r, '$.pay') AS pay,
+         TRY_CAST(json_extract_string(r, '$.head_count') AS INTEGER) AS head_count,
+         json_extract_string(r, '$.company_id') AS company_id,
+         coalesce(TRY_CAST(json_extract_string(r, '$.group_id') AS BIGINT), -1) AS group_id,
+         TRY_CAST(json_extract_string(r, '$.status') AS INTEGER) AS job_status,
+         row_number() OVER (PARTITION BY json_extract_string(r, '$.activity_id') ORDER BY seq, position) AS rn
+  FROM elements WHERE json_extract_string(r, '$.activity_id') IS NOT NULL)
+SELECT activity_id, title, city, pay, head_count, company_id, group_id, job_status FROM fields WHERE rn = 1
+"""
+
+JZDD_PARTTIME_LOAD_SQL = _PAGES_SQL.format(source="jzdd", field="code", array="$.data[0]") + """,
+fields AS (
+  SELECT json_extract_string(r, '$.jid') AS jid, json_extract_string(r, '$.jtitle') AS title,
+         json_extract_string(r, '$.jsalary') AS salary, json_extract_string(r, '$.jaddress') AS address,
+         coalesce(TRY_CAST(json_extract_string(r, '$.jaddtime') AS BIGINT),
+                  TRY_CAST(trunc(TRY_CAST(json_extract_string(r, '$.jaddtime') AS DECIMAL(38,6))) AS BIGINT))
+           AS epoch_seconds,
+         json_extract_string(r, '$.jtel') AS phone,
+         row_number() OVER (PARTITION BY json_extract_string(r, '$.jid') ORDER BY seq, position) AS rn
+  FROM elements)
+SELECT jid, title, salary, address, make_timestamp((epoch_seconds + 28800) * 1000000) AS add_time, phone
+FROM fields WHERE rn = 1
+"""
+
+# White space trimmed from description ends: Unicode white space plus the ASCII separator controls.
+_ENDS = "[\\t\\n\\x0b\\f\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x1c-\\x1f]"
+
+STUIN_PARTTIME_LOAD_SQL = _PAGES_SQL.format(source="stuin", field="jsonStatus", array="$.list") + """,
+fields AS (
+  SELECT json_extract_string(r, '$.JobId') AS job_id, json_extract_string(r, '$.Title') AS title,
+         json_extract_string(r, '$.CityName') AS city_name,
+         CAST(coalesce(TRY_CAST(json_extract_string(r, '$.Wage') AS BIGINT),
+                       TRY_CAST(trunc(TRY_CAST(json_extract_string(r, '$.Wage') AS DECIMAL(38,6))) AS BIGINT))
+              AS INTEGER) AS wage,
+         json_extract_string(r, '$.WageUnit') AS wage_unit,
+         try_strptime(json_extract_string(r, '$.DateCreated'), '%Y-%m-%d %H:%M:%S') AS date_created,
+         regexp_replace(regexp_replace(json_extract_string(r, '$.Description'), '[\\t\\r\\n]', '', 'g'),
+                        '^' || '{ends}' || '+|' || '{ends}' || '+$', '', 'g') AS description,
+         seed_id,
+         row_number() OVER (PARTITION BY json_extract_string(r, '$.JobId') ORDER BY seq, position) AS rn
+  FROM elements)
+SELECT job_id, title, city_name, wage, wage_unit, date_created, description, seed_id FROM fields WHERE rn = 1
+""".replace("{ends}", _ENDS)
+
 
 def _envelope(pages: DataFrame, field: str, value: str):
     success = F.col("ok") & F.coalesce(F.trim(F.col(f"doc.{field}")) == value, F.lit(False))
