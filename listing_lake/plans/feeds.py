@@ -26,6 +26,45 @@ BUDEJIE_SCHEMA = ("info STRUCT<count: STRING, maxtime: STRING>, list ARRAY<STRUC
 
 WALL = "yyyy-MM-dd HH:mm:ss"
 
+# Expected-result SQL (DuckDB dialect) over the tables registered as views.
+GSX_TUTOR_REVIEW_LOAD_SQL = """
+WITH pages AS (
+  SELECT seq, entity_key, meta, doc FROM (
+    SELECT seq, entity_key, meta, try(decode(body)) AS doc, row_number() OVER (PARTITION BY seq) AS copy
+    FROM captures WHERE source = 'gsx' AND kind = 'review_list' AND status = 200)
+  WHERE copy = 1 AND doc IS NOT NULL AND json_valid(doc) AND trim(json_extract_string(doc, '$.code')) = '1'
+    AND json_type(doc, '$.data.comment_list') = 'ARRAY'),
+elements AS (
+  SELECT seq, entity_key, meta, i AS position, json_extract(doc, '$.data.comment_list[' || i || ']') AS r
+  FROM pages, range(0, CAST(json_array_length(doc, '$.data.comment_list') AS BIGINT)) AS n(i)),
+fields AS (
+  SELECT json_extract_string(r, '$.c_id') AS c_id, json_extract_string(r, '$.info') AS info,
+         try_strptime(json_extract_string(r, '$.c_time'), '%Y-%m-%d %H:%M:%S') AS c_time,
+         json_extract_string(r, '$.user_name') AS user_name, map_extract_value(meta, 'city_name') AS city_name,
+         json_extract_string(r, '$.course_name') AS course_name,
+         map_extract_value(meta, 'teacher_name') AS teacher_name, entity_key AS teacher_id,
+         row_number() OVER (PARTITION BY json_extract_string(r, '$.c_id') ORDER BY seq, position) AS rn
+  FROM elements)
+SELECT c_id, info, c_time, user_name, city_name, course_name, teacher_name, teacher_id FROM fields WHERE rn = 1
+"""
+
+FEED_USER_UPSERT_SQL = """
+WITH pages AS (
+  SELECT seq, doc FROM (
+    SELECT seq, try(decode(body)) AS doc, row_number() OVER (PARTITION BY seq) AS copy
+    FROM captures WHERE source = 'budejie' AND kind = 'feed' AND status = 200)
+  WHERE copy = 1 AND doc IS NOT NULL AND json_valid(doc) AND json_type(doc, '$.list') = 'ARRAY'),
+elements AS (
+  SELECT seq, i AS position, json_extract(doc, '$.list[' || i || ']') AS t
+  FROM pages, range(0, CAST(json_array_length(doc, '$.list') AS BIGINT)) AS n(i)),
+latest AS (
+  SELECT json_extract_string(t, '$.user_id') AS user_id, json_extract_string(t, '$.name') AS name,
+         json_extract_string(t, '$.screen_name') AS screen_name, seq AS last_seq,
+         row_number() OVER (PARTITION BY json_extract_string(t, '$.user_id') ORDER BY seq DESC, position DESC) AS rn
+  FROM elements)
+SELECT user_id, name, screen_name, last_seq FROM latest WHERE rn = 1
+"""
+
 
 def gsx(captures: DataFrame, stored: DataFrame | None = None) -> dict:
     """Tutor reviews of successful pages, and per teacher whether more pages remain."""
