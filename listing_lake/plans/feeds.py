@@ -48,7 +48,7 @@ fields AS (
 SELECT c_id, info, c_time, user_name, city_name, course_name, teacher_name, teacher_id FROM fields WHERE rn = 1
 """
 
-FEED_USER_UPSERT_SQL = """
+_FEED_ELEMENTS_SQL = """
 WITH pages AS (
   SELECT seq, doc FROM (
     SELECT seq, try(decode(body)) AS doc, row_number() OVER (PARTITION BY seq) AS copy
@@ -56,7 +56,28 @@ WITH pages AS (
   WHERE copy = 1 AND doc IS NOT NULL AND json_valid(doc) AND json_type(doc, '$.list') = 'ARRAY'),
 elements AS (
   SELECT seq, i AS position, json_extract(doc, '$.list[' || i || ']') AS t
-  FROM pages, range(0, CAST(json_array_length(doc, '$.list') AS BIGINT)) AS n(i)),
+  FROM pages, range(0, CAST(json_array_length(doc, '$.list') AS BIGINT)) AS n(i))
+"""
+
+_COUNT_SQL = ("coalesce(TRY_CAST(json_extract_string(t, '$.{f}') AS BIGINT), "
+              "TRY_CAST(trunc(TRY_CAST(json_extract_string(t, '$.{f}') AS DECIMAL(38,6))) AS BIGINT), 0) AS {f}")
+
+BUDEJIE_FEED_LOAD_SQL = _FEED_ELEMENTS_SQL + """,
+latest AS (
+  SELECT json_extract_string(t, '$.id') AS id, json_extract_string(t, '$.type') AS type,
+         json_extract_string(t, '$.text') AS text, json_extract_string(t, '$.user_id') AS user_id,
+         try_strptime(json_extract_string(t, '$.create_time'), '%Y-%m-%d %H:%M:%S') AS create_time,
+         try_strptime(json_extract_string(t, '$.passtime'), '%Y-%m-%d %H:%M:%S') AS passtime,
+         """ + ", ".join(_COUNT_SQL.format(f=f) for f in ("love", "hate", "comment", "repost")) + """,
+         coalesce(json_extract_string(t, '$.themes[0].theme_id'), '') AS theme_id,
+         coalesce(json_extract_string(t, '$.themes[0].theme_name'), '') AS theme_name,
+         row_number() OVER (PARTITION BY json_extract_string(t, '$.id') ORDER BY seq DESC, position DESC) AS rn
+  FROM elements)
+SELECT id, type, text, user_id, create_time, passtime, love, hate, comment, repost, theme_id, theme_name
+FROM latest WHERE rn = 1
+"""
+
+FEED_USER_UPSERT_SQL = _FEED_ELEMENTS_SQL + """,
 latest AS (
   SELECT json_extract_string(t, '$.user_id') AS user_id, json_extract_string(t, '$.name') AS name,
          json_extract_string(t, '$.screen_name') AS screen_name, seq AS last_seq,
