@@ -158,6 +158,25 @@ SELECT seq, CAST(position AS INTEGER) AS position, seed_id, run_id, json_extract
 FROM flagged WHERE stops = 0
 """
 
+SEED_MARK_UPDATE_SQL = LIST_POSTS_SQL + """,
+timed AS (
+  SELECT seed_id, run_id, page, seq, position,
+         coalesce(TRY_CAST(json_extract_string(p, '$.postunixtime') AS BIGINT),
+                  TRY_CAST(trunc(TRY_CAST(json_extract_string(p, '$.postunixtime') AS DECIMAL(38,6))) AS BIGINT))
+           AS post_time,
+         coalesce(json_extract_string(p, '$.icons.hot') <> '0', false)
+           OR coalesce(json_extract_string(p, '$.icons.ding') <> '0', false) AS promoted
+  FROM posts),
+firsts AS (
+  SELECT seed_id, post_time,
+         row_number() OVER (PARTITION BY seed_id, run_id ORDER BY page NULLS FIRST, seq, position) AS rn
+  FROM timed WHERE NOT promoted),
+best AS (SELECT seed_id, max(post_time) AS best FROM firsts WHERE rn = 1 GROUP BY seed_id)
+SELECT s.seed_id, CAST(greatest(s.publish_time, b.best) AS BIGINT) AS publish_time,
+       greatest(s.publish_time, b.best) IS DISTINCT FROM s.publish_time AS changed
+FROM city_seeds s LEFT JOIN best b USING (seed_id)
+"""
+
 JOB_TYPE_ROUTING_SQL = LIST_POSTS_SQL + """
 SELECT seq, CAST(position AS INTEGER) AS position, json_extract_string(p, '$.puid') AS link_id,
        CASE WHEN trim(json_extract_string(p, '$.CategoryId')) = '3' THEN 2 ELSE 1 END AS job_type,
