@@ -205,9 +205,9 @@ def tokenize(rows: DataFrame, vocabulary_file: str, key: str = "doc_id", text: s
     A null or empty text has no tokens and decodes to an empty text.  A special token's string in a text becomes that
     token.  Repeated rows are encoded each.  An empty table gives an empty result.
     """
-    return _tokenized(rows, vocabulary_file, key, text, f"`{key}` long, ids array<long>, decoded string",
+    return _tokenized(rows, vocabulary_file, key, text, f"`{key}` long, ids array<int>, decoded string",
                       lambda ids, starts, decoded: (
-                          pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int64())),
+                          pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids.astype(np.int32))),
                           pa.array(decoded, pa.string())))
 
 

@@ -20,7 +20,7 @@ K1, B = 1.2, 0.75
 INDEX_ITEMS = 20_000
 
 #: Items per block of a posting list, each with its own largest weight.
-BLOCK = 8
+BLOCK = 2
 
 #: Share of an item's own BM25 score that a passage must reach to be compared with it word by word.
 LEAST_SCORE = 0.7
@@ -93,7 +93,7 @@ class ItemIndex:
         shared = np.zeros(len(self.items))
         for word in np.flatnonzero(self.common).tolist():
             np.add.at(shared, self.lists[word][0], self.lists[word][1])
-        self.common_most = float(shared.max(initial=0.0))
+        self.common_most = np.maximum.reduceat(shared, np.arange(0, len(shared), BLOCK)) if len(shared) else shared
 
     def search(self, words: list[int]) -> list[tuple[int, float]]:
         """All items whose score for these words reaches LEAST_SCORE, by block-max WAND.
@@ -166,7 +166,7 @@ class ItemIndex:
         half = first_half[row] + number
         bound = reach[half] + np.where((halves[row] > 1)[:, None], reach[half + 1], 0.0)
         best: dict[tuple[int, int], tuple[float, float, float, int]] = {}
-        for i in np.flatnonzero(bound.max(axis=1) + self.common_most >= LEAST_SCORE - 1e-6).tolist():
+        for i in np.flatnonzero((bound + self.common_most).max(axis=1, initial=0.0) >= LEAST_SCORE - 1e-6).tolist():
             own = np.unique(place[begin[i]:end[i]])
             own = own[own < len(self.vocabulary)]
             for number, score in self.search(own.tolist()):
