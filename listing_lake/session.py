@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -24,12 +25,16 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "listing_lake",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "listing_lake",
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs are tuned for."""
+    """Create (or reuse) a session with the settings the jobs are tuned for.
+
+    The number of shuffle partitions stays the cluster's unless one is given.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -41,18 +46,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
-    On a cluster ``spark.checkpoint.dir`` points at shared storage and is used
-    as is.  Only when it is unset (local runs and tests) a private folder is
-    created and registered.
+    On a cluster ``spark.checkpoint.dir`` must point at shared storage: other
+    executors could not read a folder of the driver's machine.  A private
+    folder is made and registered only when the master is local.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
+    if not configured:
+        if re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master) is None:
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        configured = tempfile.mkdtemp(prefix="listing-lake-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    local = tempfile.mkdtemp(prefix="listing-lake-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    return configured
 
 
 def table_path(base: str, name: str) -> str:
