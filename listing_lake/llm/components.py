@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listing_lake.llm.tables import saved
+
 
 def connected(links: DataFrame) -> DataFrame:
     """Smallest id that each linked id reaches: ``id``, ``component``.  ``links`` has ``a`` and ``b``.
@@ -12,17 +14,17 @@ def connected(links: DataFrame) -> DataFrame:
     Every id points to the smallest id that it or a neighbour points to, then to where that one points, so the
     distance covered doubles with each pass.  Links and labels stay distributed.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).toDF("id", "other").distinct().checkpoint()
-    labels = both.groupBy("id").agg(F.min("other").alias("m")).select(
-        "id", F.least("id", "m").alias("component")).checkpoint()
+    both = saved(links.select("a", "b").union(links.select("b", "a")).toDF("id", "other").distinct())
+    labels = saved(both.groupBy("id").agg(F.min("other").alias("m")).select(
+        "id", F.least("id", "m").alias("component")))
     while True:
         pointed = labels.select(F.col("id").alias("other"), F.col("component").alias("theirs"))
         nearer = both.join(pointed, "other").groupBy("id").agg(F.min("theirs").alias("theirs"))
         stepped = labels.join(nearer, "id").select("id", F.least("component", "theirs").alias("to"), "component")
         jump = stepped.select(F.col("id").alias("to"), F.col("to").alias("further"))
-        moved = stepped.join(jump, "to").select(
+        moved = saved(stepped.join(jump, "to").select(
             "id", F.least("to", "further").alias("component"),
-            (F.least("to", "further") < F.col("component")).alias("moved")).checkpoint()
+            (F.least("to", "further") < F.col("component")).alias("moved")))
         labels = moved.drop("moved")
         if moved.where("moved").isEmpty():
             return labels

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.llm.components import connected
+from listing_lake.llm.tables import saved
 from listing_lake.llm.text_arrays import shingles, text_slices, word_hashes
-from listing_lake.session import checkpoint_dir, table_path
+from listing_lake.session import table_path
 
 WORDS = 5
 
@@ -139,8 +140,10 @@ def signatures(sets: DataFrame) -> DataFrame:
     held = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     ordered = (each.join(held, "shingle").groupBy("id", "n")
                .agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("rare"))
-               .withColumn("spare", F.size("rare") - _least_overlap(F.col("n"))).where("spare >= 0").checkpoint())
-    scan = F.aggregate(F.slice("rare", 1, F.col("spare") + 1), F.lit(0).cast("long"), lambda s, r: s + r["sets"])
+               .withColumn("spare", F.size("rare") - _least_overlap(F.col("n"))).where("spare >= 0"))
+    ordered = saved(ordered.select("id", "n", "spare", F.size("rare").alias("held"),
+                                   F.slice("rare", 1, F.col("spare") + 2).alias("start")))
+    scan = F.aggregate(F.slice("start", 1, F.col("spare") + 1), F.lit(0).cast("long"), lambda s, r: s + r["sets"])
     costs = (ordered.where(F.col("n") <= MOST_LIGHT).groupBy("n")
              .agg(F.sum(scan).alias("lists"), F.sum((F.col("spare") + 2) * (F.col("spare") + 1) / 2).alias("pairs"))
              .orderBy("n").collect())
@@ -151,15 +154,14 @@ def signatures(sets: DataFrame) -> DataFrame:
             light, best = row["n"], saved
 
     # A set whose first shared shingle stands at ``place`` shares at most the rest, which bounds its partner's size.
-    most = F.floor(F.lit(7) * (F.size("rare") - F.col("place")) / 3) - F.col("n")
-    worth = F.size("rare") / F.col("n")
+    most = F.floor(F.lit(7) * (F.col("held") - F.col("place")) / 3) - F.col("n")
+    worth = F.col("held") / F.col("n")
     lists = (ordered.where(F.col("n") > F.floor(F.lit(light) * 3 / 4))
-             .select("id", "n", "rare", F.posexplode(F.slice("rare", 1, F.col("spare") + 1)).alias("place", "r"))
+             .select("id", "n", "held", F.posexplode(F.slice("start", 1, F.col("spare") + 1)).alias("place", "r"))
              .select(F.col("r.shingle").alias("key"), "id", "n", most.alias("most"), worth.alias("worth")))
-    start = F.slice("rare", 1, F.col("spare") + 2)
     pairs = (ordered.where(F.col("n").between(2, light))
-             .select("id", "n", "rare", start.alias("start"), F.posexplode(start).alias("place", "r"))
-             .select("id", "n", "rare", "place", "r", F.explode(F.slice("start", F.col("place") + 2, MOST_LIGHT)).alias("q"))
+             .select("id", "n", "held", "start", F.posexplode("start").alias("place", "r"))
+             .select("id", "n", "held", "place", "r", F.explode(F.slice("start", F.col("place") + 2, MOST_LIGHT)).alias("q"))
              .select(F.xxhash64("r.shingle", "q.shingle").alias("key"), "id", "n", most.alias("most"),
                      worth.alias("worth")))
     return lists.unionByName(pairs)
@@ -182,14 +184,14 @@ def set_components(sets: DataFrame) -> DataFrame:
     that end up in one component need no further comparison, and hubs leave their keys.  Once the pairs that are left
     are no more than a few for each key entry, all of them are compared.
     """
-    entries = signatures(sets).withColumn("component", F.col("id")).checkpoint()
+    entries = saved(signatures(sets).withColumn("component", F.col("id")))
     budget = 4 * entries.count()
     links = None
     while True:
         groups = entries.groupBy("key").agg(
             F.count(F.lit(1)).alias("m"), F.min("component").alias("low"), F.max("component").alias("high"),
             F.max(F.struct("worth", "n", "id", "component", "most")).alias("hub")).where("low < high")
-        groups = groups.select("key", "m", "hub").checkpoint()
+        groups = saved(groups.select("key", "m", "hub"))
         left = groups.agg(F.sum(F.col("m") * (F.col("m") - 1) / 2)).first()[0] or 0
         if not left:
             break
@@ -202,13 +204,13 @@ def set_components(sets: DataFrame) -> DataFrame:
             pairs = entries.where(fits)
         pairs = pairs.where(F.col("component") != F.col("hub.component")).select(
             F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-        found = linked(pairs, sets).checkpoint()
+        found = saved(linked(pairs, sets))
         links = found if links is None else links.union(found)
         if left <= budget:
             break
         reached = connected(links)
-        entries = (entries.where(F.col("id") != F.col("hub.id")).drop("component", "hub", "m")
-                   .join(reached, "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint())
+        entries = saved(entries.where(F.col("id") != F.col("hub.id")).drop("component", "hub", "m")
+                        .join(reached, "id", "left").withColumn("component", F.coalesce("component", "id")))
     if links is None:
         return sets.select("id", F.col("id").alias("component")).limit(0)
     return connected(links)
@@ -224,15 +226,16 @@ def link_near_copies(rows: DataFrame, key: str = "doc_id", text: str = "text") -
     A null or empty text has an empty set and no link.  Rows with fewer than five words have one shingle.  Rows with a
     null key are left out; an empty table gives an empty result.
     """
-    checkpoint_dir(rows.sparkSession)
     rows = rows.select(F.col(f"`{key}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text")
                        ).where("doc_id is not null")
-    sizes = shared_counts(rows).checkpoint()
+    sizes = saved(shared_counts(rows))
     able = sizes.where("n_shingles > 0 and 4 * shared >= 3 * n_shingles").select("doc_id")
-    sets = shingle_sets(rows.join(able, "doc_id", "left_semi")).checkpoint()
-    classes = sets.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("shingles").alias("shingles")).checkpoint()
-    components = set_components(classes.select("id", "shingles"))
-    reached = (sets.select("doc_id", "digest").join(classes.select("digest", "id"), "digest")
+    sets = saved(shingle_sets(rows.join(able, "doc_id", "left_semi")))
+    classes = saved(sets.groupBy("digest").agg(F.min("doc_id").alias("id")))
+    firsts = classes.select(F.col("id").alias("doc_id"))
+    components = set_components(sets.join(firsts, "doc_id", "left_semi").select(
+        F.col("doc_id").alias("id"), "shingles"))
+    reached = (sets.select("doc_id", "digest").join(classes, "digest")
                .join(components, "id", "left")
                .groupBy("doc_id").agg(F.min(F.coalesce("component", "id")).alias("reached")))
     return sizes.join(reached, "doc_id", "left").select(

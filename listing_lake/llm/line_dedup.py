@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from listing_lake.llm.tables import saved
 from listing_lake.llm.text_arrays import LOWER, SPACE, hash_spans, mix, text_slices
-from listing_lake.session import checkpoint_dir, table_path
+from listing_lake.session import table_path
 
 #: A line counts from this many code points on, without white space at its ends.
 LEAST_CHARS = 10
@@ -136,12 +137,13 @@ def probe_line_index(lines: DataFrame, index: DataFrame, shards: int) -> DataFra
     """
     load = lines.groupBy(F.pmod(F.shiftrightunsigned("line", 8), F.lit(shards)).alias("shard")).count()
     usual = F.lit(load.agg(F.sum("count")).first()[0] or 1) / shards
+    # One row per shard, so small enough for every task.
     copies = load.select("shard", F.ceil(F.col("count") / usual).alias("copies"))
-    entries = index.join(copies, "shard").select(
+    entries = index.join(F.broadcast(copies), "shard").select(
         "shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("copy"), F.lit(None).cast("long")
         .alias("line"), F.lit(None).cast("long").alias("doc_id"), F.struct(*index.columns[1:]).alias("entry"))
     probes = (lines.withColumn("shard", F.pmod(F.shiftrightunsigned("line", 8), F.lit(shards)))
-              .join(copies, "shard")
+              .join(F.broadcast(copies), "shard")
               .select("shard", F.pmod(F.xxhash64("doc_id"), "copies").alias("copy"), "line", "doc_id",
                       F.lit(None).cast(entries.schema["entry"].dataType).alias("entry")))
     sorted_rows = (entries.unionByName(probes).repartition(shards, "shard", "copy")
@@ -177,9 +179,8 @@ def drop_shared_lines(rows: DataFrame, key: str = "doc_id", text: str = "text")
     document stay.  A null text has one empty line and stays null; so do all texts that lose no line.  Rows with a null
     key stay as they are; rows with the same key count as one document.  An empty table gives an empty result.
     """
-    checkpoint_dir(rows.sparkSession)
-    lines, shards = distinct_lines(rows, key, text).checkpoint(), _shard_count(rows)
-    index = build_line_index(lines, shards).checkpoint()
+    lines, shards = saved(distinct_lines(rows, key, text)), _shard_count(rows)
+    index = saved(build_line_index(lines, shards))
     lost = probe_line_index(lines, index, shards).groupBy("doc_id").agg(F.collect_list("line").alias("lost"))
     whole = rows.select(F.struct("*").alias("row"), F.col(f"`{key}`").cast("long").alias("doc_id"),
                         F.col(f"`{text}`").alias("text"))

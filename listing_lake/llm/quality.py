@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from listing_lake.llm.tables import saved
 from listing_lake.llm.text_arrays import NOT_ALPHANUMERIC, hash_spans, mix, spans, text_slices
-from listing_lake.session import checkpoint_dir, table_path
+from listing_lake.session import table_path
 
 BUCKETS = 1 << 16
 
@@ -117,7 +118,6 @@ class Resampler:
 
     def __init__(self, rows: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                  sample_rows: int = 20_000, seed: int = 11):
-        checkpoint_dir(rows.sparkSession)
         self.text = text
         uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(f"`{key}`")), 11) + 0.5) / float(2**53)
         self.noise = -F.log(-F.log(uniform))
@@ -125,15 +125,15 @@ class Resampler:
         labelled = (labels.where(F.col("quality").isin(0, 1) & F.col(key).isNotNull())
                     .groupBy(key).agg(F.min("quality").alias("quality"))
                     .orderBy(F.xxhash64(F.lit(seed), key), key).limit(sample_rows))
-        sample = narrow.join(F.broadcast(labelled), key).checkpoint()  # its size is bounded by sample_rows
+        sample = saved(narrow.join(F.broadcast(labelled), key))  # its size is bounded by sample_rows
         self.target, self.raw = ngram_counts(sample.where("quality = 1"), text), ngram_counts(narrow, text)
         judged = np.array([tuple(r) for r in log_ratios(sample, self.target, self.raw, text=text)
                           .select("ratio", "quality").collect()]).reshape(-1, 2)
         limit = self._limit(judged[judged[:, 1] == 0, 0], judged[judged[:, 1] == 1, 0])
         self.least = -np.inf
         if limit > -np.inf:
-            scores = log_ratios(narrow, self.target, self.raw, text=text).select(
-                "ratio", (F.col("ratio") + F.col("noise")).alias("draw")).checkpoint()
+            scores = saved(log_ratios(narrow, self.target, self.raw, text=text).select(
+                "ratio", (F.col("ratio") + F.col("noise")).alias("draw")))
             self.least = largest(scores, "draw", scores.where(F.col("ratio") >= float(limit)).count())
 
     @staticmethod

@@ -7,7 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from listing_lake.session import checkpoint_dir, table_path
+from listing_lake.llm.tables import saved
+from listing_lake.session import table_path
 
 #: Known forms of secrets: kind, pattern, and which group must have how many characters.
 FORMS = (
@@ -135,9 +136,8 @@ def scan_secrets(rows: DataFrame, key: str = "doc_id", text: str = "text", false
     """
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     base = F.concat(*[_known(body, *form) for form in FORMS])
-    checkpoint_dir(rows.sparkSession)
     spans = rows.select(F.col(f"`{key}`").alias(key), base.alias("base"), random_strings(body).alias("tried"))
-    spans = spans.checkpoint()
+    spans = saved(spans)
 
     tried = spans.select(F.explode("tried").alias("t")).groupBy(
         F.floor(F.greatest(F.least("t.surprise", F.lit(1000.0)), F.lit(-1.0))).alias("level")).count()

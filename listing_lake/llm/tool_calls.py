@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listing_lake.session import checkpoint_dir
+from listing_lake.llm.tables import saved
 
 SCHEMA_TYPE = "properties map<string, struct<type: string>>, required array<string>"
 
@@ -34,18 +34,17 @@ def _steps(calls: DataFrame) -> DataFrame:
     Each pass doubles the stretch that a pointer spans, so a chain of n calls takes log2(n) joins and no conversation
     is gathered in a task.  Calls on a cycle never reach a first call; their step is null.
     """
-    checkpoint_dir(calls.sparkSession)
     known = calls.select("conv_id", F.col("call_id").alias("after"), F.lit(True).alias("known"))
-    links = calls.join(known, ["conv_id", "after"], "left").select(
+    links = saved(calls.join(known, ["conv_id", "after"], "left").select(
         "conv_id", "call_id", F.when(F.col("known"), F.col("after")).alias("up"),
-        F.when(F.col("known"), 1).otherwise(0).cast("long").alias("step")).checkpoint()
+        F.when(F.col("known"), 1).otherwise(0).cast("long").alias("step")))
     waiting = links.where("up is not null").count()
     while waiting:
         above = links.select("conv_id", F.col("call_id").alias("up"), F.col("up").alias("next"),
                              F.col("step").alias("more"))
-        links = links.join(above, ["conv_id", "up"], "left").select(
+        links = saved(links.join(above, ["conv_id", "up"], "left").select(
             "conv_id", "call_id", F.col("next").alias("up"),
-            (F.col("step") + F.coalesce("more", F.lit(0))).alias("step")).checkpoint()
+            (F.col("step") + F.coalesce("more", F.lit(0))).alias("step")))
         left = links.where("up is not null").count()
         if left == waiting:
             break
