@@ -147,11 +147,11 @@ def signatures(sets: DataFrame) -> DataFrame:
     costs = (ordered.where(F.col("n") <= MOST_LIGHT).groupBy("n")
              .agg(F.sum(scan).alias("lists"), F.sum((F.col("spare") + 2) * (F.col("spare") + 1) / 2).alias("pairs"))
              .orderBy("n").collect())
-    light, saved, best = 0, 0.0, 0.0
+    light, gain, best = 0, 0.0, 0.0
     for row in costs:
-        saved += row["lists"] - row["pairs"]
-        if saved > best:
-            light, best = row["n"], saved
+        gain += float(row["lists"] - row["pairs"])
+        if gain > best:
+            light, best = row["n"], gain
 
     # A set whose first shared shingle stands at ``place`` shares at most the rest, which bounds its partner's size.
     most = F.floor(F.lit(7) * (F.col("held") - F.col("place")) / 3) - F.col("n")

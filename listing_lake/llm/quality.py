@@ -117,7 +117,7 @@ class Resampler:
     """
 
     def __init__(self, rows: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                 sample_rows: int = 20_000, seed: int = 11):
+                 sample_rows: int = 8_000, seed: int = 11):
         self.text = text
         uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(f"`{key}`")), 11) + 0.5) / float(2**53)
         self.noise = -F.log(-F.log(uniform))
