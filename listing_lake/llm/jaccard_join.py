@@ -182,7 +182,8 @@ def set_components(sets: DataFrame) -> DataFrame:
     Sets that share a key are not all compared with each other.  In each round, every key compares its sets with one
     of them, the hub, of whose shingles the most are common: among edited copies that is mostly the original.  Sets
     that end up in one component need no further comparison, and hubs leave their keys.  Once the pairs that are left
-    are no more than a few for each key entry, all of them are compared.
+    are no more than a few for each key entry, all of them are compared; that number grows with each round, so a few
+    rounds suffice.
     """
     entries = saved(signatures(sets).withColumn("component", F.col("id")))
     budget = 4 * entries.count()
@@ -211,6 +212,7 @@ def set_components(sets: DataFrame) -> DataFrame:
         reached = connected(links)
         entries = saved(entries.where(F.col("id") != F.col("hub.id")).drop("component", "hub", "m")
                         .join(reached, "id", "left").withColumn("component", F.coalesce("component", "id")))
+        budget *= 4
     if links is None:
         return sets.select("id", F.col("id").alias("component")).limit(0)
     return connected(links)

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
-LONG_SPAN = 1 << 20
+SLICE_BYTES = 1 << 19
+LONG_SPAN = 1 << 18
 
 _SEED = np.random.Generator(np.random.PCG64(20240517))
 _BYTE_CODE = _SEED.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -34,16 +35,14 @@ for _first, _last in ((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F)):
     NOT_ALPHANUMERIC[_first:_last + 1] = True
 
 
-def _powers(base: int, count: int) -> np.ndarray:
-    out = np.full(count, base, np.uint64)
+@lru_cache
+def _powers(base: int) -> np.ndarray:
+    """Powers of the base, as many as the bytes hashed together; made once in each process, not sent to it."""
+    out = np.full(SLICE_BYTES + LONG_SPAN + 1, base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
-_UP = _powers(_BASE, SLICE_BYTES + LONG_SPAN + 1)
-_DOWN = _powers(_BASE_INVERSE, SLICE_BYTES + LONG_SPAN + 1)
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread each 64-bit value over all its bits."""
     x = x ^ (x >> np.uint64(33))
@@ -101,9 +100,9 @@ def hash_spans(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         last = max(first + 1, int(np.searchsorted(ends, low + SLICE_BYTES, "right")))
         part = text[low:ends[last - 1]]
         sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(_BYTE_CODE[part] * _UP[:len(part)], out=sums[1:])
+        np.cumsum(_BYTE_CODE[part] * _powers(_BASE)[:len(part)], out=sums[1:])
         begin, end = starts[first:last] - low, ends[first:last] - low
-        out[first:last] = (sums[end] - sums[begin]) * _DOWN[begin] + (end - begin).astype(np.uint64)
+        out[first:last] = (sums[end] - sums[begin]) * _powers(_BASE_INVERSE)[begin] + (end - begin).astype(np.uint64)
         first = last
     return mix(out)
 
