@@ -13,8 +13,6 @@ from listing_lake.functions.timefmt import parse_wall, wall_to_epoch
 
 # Province ids of the four municipalities; their province name stands in for the city.
 MUNICIPALITY_PROVINCES = ["34", "35", "36", "37"]
-# Area code prefixes whose province names take three characters (黑龙江, 内蒙古).
-THREE_CHAR_PROVINCE_CODES = ["15", "23"]
 
 
 def unwrap_description(c: Column) -> Column:
@@ -141,23 +139,6 @@ def compose_address(address: Column, province_id: Column, province: Column, city
     return F.when(F.coalesce(address, F.lit("")) != "", address).otherwise(built)
 
 
-def split_area_label(label: Column, code: Column):
-    """Province and city names from a site's area label and code.
-
-    A 4-digit code names a city and its label is province + city, cut after
-    two characters (three for codes starting 15 or 23).  A 6-digit code names
-    a district; its city code is the first four digits.  Returns
-    (province, city, city_code, district_code); parts that do not apply are null.
-    """
-    cut = F.when(F.substring(code, 1, 2).isin(*THREE_CHAR_PROVINCE_CODES), F.lit(3)).otherwise(F.lit(2))
-    is_city = code.rlike(r"^\d{4}$")
-    is_district = code.rlike(r"^\d{6}$")
-    province = F.when(is_city, F.substr(label, F.lit(1), cut))
-    city = F.when(is_city, F.substr(label, cut + 1))
-    return (province, city, F.when(is_city, code).when(is_district, F.substring(code, 1, 4)),
-            F.when(is_district, code))
-
-
 def pattern_fields(c: Column, patterns: dict) -> dict:
     """One column per pattern: group 1, case-insensitive, '' on a miss; a tuple adds a fallback pattern."""
     out = {}

@@ -81,11 +81,13 @@ def categories(captures: DataFrame) -> DataFrame:
 def load(captures: DataFrame, isbn_queue: DataFrame, k: int = 5) -> dict:
     """Books of the ISBNs taken from the queue, category rows, and the updated queue."""
     taken, updated = take_pending(isbn_queue, k)
-    found = books(captures).join(taken.select("isbn", "pkid"), on="isbn", how="inner")
+    found = books(captures).join(taken.groupBy("isbn").agg(F.min("pkid").alias("pkid")), on="isbn")
     return {"books": found, "categories": categories(captures), "queue": updated,
-            "all_books": books(captures).join(isbn_queue.select("isbn", "pkid"), on="isbn", how="left")}
+            "pending_books": books(captures).join(
+                isbn_queue.filter("status = 0").groupBy("isbn").agg(F.min("pkid").alias("pkid")), on="isbn")}
 
 
 def amazon_book_load(spark: SparkSession, base: str) -> DataFrame:
+    """Books of all ISBNs that wait in the queue, one row each."""
     t = Tables(spark, base)
-    return load(t.captures([SOURCE]), t.isbn_queue)["all_books"]
+    return load(t.captures([SOURCE]), t.isbn_queue)["pending_books"]

@@ -12,6 +12,10 @@ AS_OF = "2015-07-15 12:00:00"
 REPOST_GAP_SECONDS = 36000
 COMPANY_REFRESH_SECONDS = 200 * 3600
 
+# Sources whose responses are kept in more_captures.
+LATER_SOURCES = {"baic", "mr138", "stjobs", "jobstreet", "efinancial", "monster", "recruit", "mytechlogy", "bgz",
+                 "xiaolianbang", "jobkey", "amazon", "duox", "wuba"}
+
 
 class Tables:
     """Lazy access to the tables of one folder."""
@@ -21,7 +25,9 @@ class Tables:
         self.base = base
 
     def captures(self, sources=None, kinds=None) -> DataFrame:
-        return read_captures(self.spark, self.base, sources, kinds)
+        """Captured responses; those of later sources lie in a table of their own."""
+        later = bool(sources) and set(sources) <= LATER_SOURCES
+        return read_captures(self.spark, self.base, sources, kinds, "more_captures" if later else "captures")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

@@ -27,14 +27,15 @@ UTF8_NAMES = ("utf-8", "utf8")
 _TRIM = r"^[\p{IsWhite_Space}\x1c-\x1f]+|[\p{IsWhite_Space}\x1c-\x1f]+$"
 
 
-def read_captures(spark: SparkSession, base: str, sources=None, kinds=None, columns=None) -> DataFrame:
-    """Read the captures table with its explicit schema, pruned by source and kind.
+def read_captures(spark: SparkSession, base: str, sources=None, kinds=None, table: str = "captures",
+                  columns=None) -> DataFrame:
+    """Read a captures table with its explicit schema, pruned by source and kind.
 
     The ``source``/``kind`` predicates reach the parquet scan as pushed filters,
     and selecting ``columns`` keeps the (large) body out of jobs that do not
     need it.
     """
-    df = spark.read.schema(CAPTURES_SCHEMA).parquet(table_path(base, "captures"))
+    df = spark.read.schema(CAPTURES_SCHEMA).parquet(table_path(base, table))
     if sources is not None:
         df = df.filter(F.col("source").isin(list(sources)))
     if kinds is not None:
@@ -114,16 +115,26 @@ def page_format(source: Column | None = None, kind: Column | None = None) -> Col
             .otherwise(F.lit("json")))
 
 
+# One root element, with nothing but declarations and comments around it.
+ONE_ROOT = (r"(?s)^\s*(?:<\?.*?\?>\s*|<!--.*?-->\s*|<![A-Za-z][^>]*>\s*)*"
+            r"<([A-Za-z_][\w:.-]*)(?:\s[^>]*)?(?:/>|(?<!/)>.*</\1\s*>)\s*(?:<!--.*?-->\s*)*$")
+
+
 def xml_is_wellformed(text: Column) -> Column:
     """True when the text parses as XML (native parser, no Python)."""
     parsed = F.from_xml(text, "result STRING, _corrupt_record STRING",
                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    return text.isNotNull() & parsed["_corrupt_record"].isNull()
+    return text.isNotNull() & parsed["_corrupt_record"].isNull() & text.rlike(ONE_ROOT)
 
 
 def json_is_wellformed(text: Column) -> Column:
-    """True when the text is one strict JSON document."""
-    return F.try_parse_json(text).isNotNull()
+    """True when the text is one strict JSON document.
+
+    The parser stops after the first document, so the text is also tried as a list's only element and as a field's
+    value: text after the document makes one of the two malformed.
+    """
+    return (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+            & F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNotNull())
 
 
 def validate_captures(captures: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """HTML field extraction with native regular expressions.
 
-Listing pages are machine-generated and regular, so their fields are read
-with ``regexp_extract``/``regexp_extract_all`` inside the JVM: one pass per
-page, no Python, whole-stage code generation intact.  The patterns tolerate
-attribute order, extra attributes and either quote style.  Entities in text
-are decoded with :func:`unescape_basic`.
+Fields are read inside the JVM, without Python.  A page is cut at the opening
+and closing tags of the wanted name, and a fold over the pieces tracks their
+depth, so an element reaches to its own closing tag whatever it holds.  The
+patterns tolerate attribute order, extra attributes and either quote style.
+Character references in text are decoded with :func:`unescape_basic`.
 """
 
 from __future__ import annotations
@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# HTML character references decoded in extracted text: name or number, and its character.
-BASIC_ENTITIES = [("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
-                  ("&apos;", "'"), ("&amp;", "&")]
+# Named character references decoded in extracted text, and their characters; the ampersand comes last.
+NAMED_REFERENCES = {"nbsp": " ", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "yen": "¥", "middot": "·",
+                    "mdash": "—", "ndash": "–", "ldquo": "“", "rdquo": "”", "lsquo": "‘", "rsquo": "’",
+                    "hellip": "…", "bull": "•", "times": "×", "copy": "©", "reg": "®", "trade": "™", "deg": "°",
+                    "euro": "€", "pound": "£", "laquo": "«", "raquo": "»", "amp": "&"}
 
 
 def _class_attr(cls: str) -> str:
@@ -31,16 +33,44 @@ def open_tag(tag: str, cls: str | None = None, attr: str | None = None) -> str:
     return r"<" + tag + r"\b" + inner + r">"
 
 
+def _outer(html: Column, tag: str, opening: str) -> Column:
+    """Outer HTML of the outermost elements whose opening tag matches the pattern, in order."""
+    pieces = F.split(html, r"(?i)(?=<" + tag + r"\b|</" + tag + r"\s*>)", -1)
+    closing = r"(?is)^(</" + tag + r"\s*>).*"
+
+    def step(done: Column, piece: Column) -> Column:
+        open_, starts = done["depth"] > 0, piece.rlike("(?is)^" + opening)
+        closes = open_ & piece.rlike(closing)
+        ended = closes & (done["depth"] == 1)
+        depth = (F.when(closes, done["depth"] - 1)
+                 .when(open_, done["depth"] + piece.rlike(r"(?i)^<" + tag + r"\b").cast("int"))
+                 .when(starts, F.lit(1)).otherwise(F.lit(0)))
+        last = F.concat(done["text"], F.regexp_replace(piece, closing, "$1"))
+        return F.struct(
+            depth.alias("depth"),
+            F.when(ended, F.lit("")).when(open_, F.concat(done["text"], piece)).when(starts, piece)
+            .otherwise(F.lit("")).alias("text"),
+            F.when(ended, F.concat(done["found"], F.array(last))).otherwise(done["found"]).alias("found"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"),
+                     F.array().cast("array<string>").alias("found"))
+    folded = F.aggregate(pieces, start, step, lambda done: done["found"])
+    return F.when(html.rlike("(?is)" + opening), folded).when(html.isNotNull(), F.array().cast("array<string>"))
+
+
+def _inner(outer: Column, tag: str) -> Column:
+    """An element's HTML without its own tags."""
+    return F.regexp_replace(outer, r"(?is)^<[^>]*>|</" + tag + r"\s*>$", "")
+
+
 def elements(html: Column, tag: str, cls: str | None = None, attr: str | None = None) -> Column:
-    """Array of the outer HTML of every non-nested ``tag`` element (with class ``cls``), in order."""
-    pattern = r"(?is)" + open_tag(tag, cls, attr) + r".*?</" + tag + r"\s*>"
-    return F.regexp_extract_all(html, F.lit(pattern), 0)
+    """Array of the outer HTML of the outermost ``tag`` elements (with class ``cls``), in order."""
+    return _outer(html, tag, open_tag(tag, cls, attr))
 
 
 def section(html: Column, tag: str, cls: str | None = None) -> Column:
     """Inner HTML of the first ``tag`` element with class ``cls`` ('' when absent)."""
-    pattern = r"(?is)" + open_tag(tag, cls) + r"(.*?)</" + tag + r"\s*>"
-    return F.regexp_extract(html, pattern, 1)
+    return F.coalesce(inner_of(html, tag, cls), F.when(html.isNotNull(), F.lit("")))
 
 
 def attribute(fragment: Column, name: str) -> Column:
@@ -51,18 +81,31 @@ def attribute(fragment: Column, name: str) -> Column:
 
 def inner_of(fragment: Column, tag: str, cls: str | None = None, attr: str | None = None) -> Column:
     """Inner HTML of the first ``tag`` element inside a fragment (null when absent)."""
-    pattern = r"(?is)" + open_tag(tag, cls, attr) + r"(.*?)</" + tag + r"\s*>"
-    return F.when(fragment.rlike(pattern), F.regexp_extract(fragment, pattern, 1))
+    return _inner(F.try_element_at(elements(fragment, tag, cls, attr), F.lit(1)), tag)
 
 
 def strip_tags(fragment: Column) -> Column:
     return F.regexp_replace(fragment, r"(?s)<[^>]*>", "")
 
 
+def _character(reference: Column) -> Column:
+    """The character of a numeric reference such as ``&#20803;`` or ``&#x5143;``; others stay as they are."""
+    digits = F.regexp_extract(reference, r"(?i)^&#x?([0-9a-f]+);$", 1)
+    code = F.when(reference.rlike("(?i)^&#x"), F.lpad(digits, 8, "0")).otherwise(
+        F.lpad(F.hex(digits.try_cast("bigint")), 8, "0"))
+    known = (code <= "0010FFFF") & (code > "00000000") & ~F.upper(code).between("0000D800", "0000DFFF")
+    return F.when(known, F.decode(F.unhex(code), "UTF-32")).otherwise(reference)
+
+
 def unescape_basic(text: Column) -> Column:
-    out = text
-    for entity, char in BASIC_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
+    """Decode numeric and common named character references."""
+    numeric = r"(?i)&#(?:[0-9]{1,7}|x[0-9a-f]{1,6});"
+    found = F.transform(F.regexp_extract_all(text, F.lit(numeric), 0), _character)
+    joined = F.array_join(F.zip_with(F.split(text, numeric, -1), found, lambda gap, char: F.concat(
+        gap, F.coalesce(char, F.lit("")))), "")
+    out = F.when(text.contains("&#"), joined).otherwise(text)
+    for name, char in NAMED_REFERENCES.items():
+        out = F.replace(out, F.lit(f"&{name};"), F.lit(char))
     return out
 
 
@@ -77,14 +120,12 @@ def _id_tag(tag: str, ident: str) -> str:
 
 def text_by_id(html: Column, tag: str, ident: str) -> Column:
     """Text of the first ``tag`` element with the given id (null when absent)."""
-    pattern = r"(?is)" + _id_tag(tag, ident) + r"(.*?)</" + tag + r"\s*>"
-    return F.when(html.rlike(pattern), unescape_basic(strip_tags(F.regexp_extract(html, pattern, 1))))
+    return unescape_basic(strip_tags(_inner(outer_by_id(html, tag, ident), tag)))
 
 
 def outer_by_id(html: Column, tag: str, ident: str) -> Column:
-    """Outer HTML of the first ``tag`` element with the given id, up to its first closing tag."""
-    pattern = r"(?is)(" + _id_tag(tag, ident) + r".*?</" + tag + r"\s*>)"
-    return F.when(html.rlike(pattern), F.regexp_extract(html, pattern, 1))
+    """Outer HTML of the first ``tag`` element with the given id (null when absent)."""
+    return F.try_element_at(_outer(html, tag, _id_tag(tag, ident)), F.lit(1))
 
 
 def attr_by_id(html: Column, tag: str, ident: str, name: str) -> Column:

@@ -18,6 +18,8 @@ SCHEMAS = {
         "seed_id STRING, site_id INT, group_index INT, city_id STRING, city_name STRING, "
         "priority INT, last_time TIMESTAMP_NTZ, publish_time BIGINT, jz_publish_time BIGINT"
     ),
+    "position_seeds": ("seed_id STRING, site_id INT, position STRING, position_name STRING, publish_time BIGINT, "
+                       "last_time TIMESTAMP_NTZ"),
     "area_labels": "source STRING, label STRING, code STRING, city STRING, district STRING",
     "job_categories": "source STRING, source_code STRING, job_code STRING, job_name STRING",
     "city_codes": "city_name STRING, area_code STRING",

@@ -11,8 +11,11 @@ from listing_lake.operators.keyed import first_per_key, insert_if_absent, upsert
 from listing_lake.operators.marks import advance_marks, cut_before_stop, run_candidates
 from listing_lake.operators.reposts import fold_keep
 from listing_lake.operators.seeds import stale
+from listing_lake.plans import mr138, wuba
 from listing_lake.plans.kanzhun import days_ago, link_to_master
 from listing_lake.plans.chinahr import pick_workplace
+from listing_lake.session import table_path
+from listing_lake.sources import captures, html
 from listing_lake.sources.captures import validate_captures
 from listing_lake.sources.payloads import is_json_object, repair_near_json
 from listing_lake.tables import CAPTURES_SCHEMA
@@ -173,12 +176,48 @@ def test_workplace_choice(spark):
     assert df.select(pick_workplace(F.col("p"), F.col("k"))["cityName"]).collect()[0][0] == "B"
 
 
-def test_area_labels(spark):
-    df = spark.createDataFrame([("湖北武汉", "4201"), ("黑龙江哈尔滨", "2301"), ("北京朝阳", "110105")],
-                               "label string, code string")
-    p, c, city_code, district = clean.split_area_label(F.col("label"), F.col("code"))
-    got = [tuple(r) for r in df.select(p, c, city_code, district).collect()]
-    assert got == [("湖北", "武汉", "4201", None), ("黑龙江", "哈尔滨", "2301", None), (None, None, "1101", "110105")]
+def test_area_labels(spark, data_dir):
+    labels = spark.read.parquet(table_path(f"{data_dir}/sf0.001", "area_labels"))
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(["内蒙古包头", "内蒙古包头西湖", "北京朝阳", "nowhere"])],
+                               "i int, area string")
+    got = [tuple(r) for r in mr138.area_codes(df, "area", labels).orderBy("i").select(
+        "province_name", "city_name", "work_area1", "area_code", "business_code").collect()]
+    assert got == [("内蒙古", "包头", "", "1504", ""), ("内蒙古", "包头", "西湖", "1504", "150405"),
+                   ("", "北京", "朝阳", "1101", "110105"), ("", None, "", None, "")]
+
+
+def test_elements_reach_their_own_closing_tag(spark):
+    # Made up for the test.
+    page = ("<body><div id='x' class='ad'>a<div>b<DIV>c</DIV></div>d</div ><div class='ad'>e &#20803;&#x5143; &amp;lt;"
+            "</div><div class='other'><div class='ad'>f</div></div><div class='ad'>open</body>")
+    h = F.col("h")
+    r = spark.createDataFrame([(page,), (None,)], "h string").select(
+        html.inner_of(h, "div", "ad"), F.transform(html.elements(h, "div", "ad"), html.strip_tags),
+        html.text_by_id(h, "div", "x"), html.unescape_basic(html.elements(h, "div", "ad")[1])).collect()
+    assert r[0][0] == "a<div>b<DIV>c</DIV></div>d"
+    assert r[0][1] == ["abcd", "e &#20803;&#x5143; &amp;lt;", "f"]
+    assert r[0][2] == "abcd"
+    assert r[0][3] == "<div class='ad'>e 元元 &lt;</div>"
+    assert tuple(r[1]) == (None,) * 4
+
+
+def test_only_one_whole_document_is_well_formed(spark):
+    # Made up for the test.
+    texts = ['{"a":1}', '[1]', '{"a":1} x', '{"a":1}{"b":2}', '{"a":1}}', '{"a":1},{"b":2}', "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    ok = F.coalesce(captures.json_is_wellformed(F.col("t")), F.lit(False))
+    assert [r[0] for r in rows.orderBy("i").select(ok).collect()] == [True, True] + [False] * 6
+    pages = ["<r><a/>x</r>", "<?xml version='1.0'?><r a='1'>x</r> ", "<r>x</r> y", "<r>x</r><s/>"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(pages)], "i int, t string")
+    ok = captures.xml_is_wellformed(F.col("t"))
+    assert [r[0] for r in rows.orderBy("i").select(ok).collect()] == [True, True, False, False]
+
+
+def test_quoted_words_do_not_break_a_payload(spark):
+    # Made up for the test.
+    text = '{"a":"say &quot;hi&quot; &#20803;","b":[{"c":1},]}<root>x</root>'
+    df = spark.createDataFrame([(text,)], "t string").select(F.get_json_object(wuba.repair_payload(F.col("t")), "$.a").alias("a"))
+    assert wuba._decoded(df).first()[0] == 'say "hi" 元'
 
 
 def test_contacts_links_and_ids(spark):

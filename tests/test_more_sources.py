@@ -253,7 +253,7 @@ def test_wuba_ads_shops_comments(spark):
     out = wuba.load(frame(spark, rows))
     ad = out["ads"].collect()
     assert [(r["title"], r["publish"], r["company_name"], r["shop_id"], r["telnum"], r["stage"], r["images"],
-             r["cityname"]) for r in ad] == [("数学辅导", "15.02.06", "甲机构", "S1", "020123", "初中", "a.jpg;b.jpg;", "广州")]
+             r["cityname"]) for r in ad] == [("数学 辅导", "15.02.06", "甲机构", "S1", "020123", "初中", "a.jpg;b.jpg;", "广州")]
     shop = out["shops"].collect()
     assert [(r["shop_name"], r["telphone"], r["registe_time"], r["address"]) for r in shop] == [
         ("甲机构", "1|2", "2014", "路1号")]
