@@ -9,12 +9,13 @@ from listing_lake.llm.tables import saved
 
 
 def connected(links: DataFrame) -> DataFrame:
-    """Smallest id that each linked id reaches: ``id``, ``component``.  ``links`` has ``a`` and ``b``.
+    """Smallest id that each linked id reaches: ``id``, ``component``.  ``links`` has ``a`` and ``b``
+    and is read in each pass, so it should be a written table.
 
     Every id points to the smallest id that it or a neighbour points to, then to where that one points, so the
     distance covered doubles with each pass.  Links and labels stay distributed.
     """
-    both = saved(links.select("a", "b").union(links.select("b", "a")).toDF("id", "other").distinct())
+    both = links.select("a", "b").union(links.select("b", "a")).toDF("id", "other")
     labels = saved(both.groupBy("id").agg(F.min("other").alias("m")).select(
         "id", F.least("id", "m").alias("component")))
     while True:

@@ -180,38 +180,47 @@ def set_components(sets: DataFrame) -> DataFrame:
     """Smallest id that each linked set reaches: ``id``, ``component``; sets without a link are left out.
 
     Sets that share a key are not all compared with each other.  In each round, every key compares its sets with one
-    of them, the hub, of whose shingles the most are common: among edited copies that is mostly the original.  Sets
-    that end up in one component need no further comparison, and hubs leave their keys.  Once the pairs that are left
-    are no more than a few for each key entry, all of them are compared; that number grows with each round, so a few
-    rounds suffice.
+    of them, the hub, and the hub leaves the key.  The first hub is the set of whose shingles the most are common:
+    among edited copies that is mostly the original.  Sets in one component need no further comparison, so later hubs
+    come from the key's smallest component, which leaves the key soon.  Once the pairs of different components are no
+    more than a few for each key entry, all of them are compared; that number grows with each round, so a few rounds
+    suffice.
     """
     entries = saved(signatures(sets).withColumn("component", F.col("id")))
     budget = 4 * entries.count()
-    links = None
+    links, known = None, 0
     while True:
-        groups = entries.groupBy("key").agg(
-            F.count(F.lit(1)).alias("m"), F.min("component").alias("low"), F.max("component").alias("high"),
-            F.max(F.struct("worth", "n", "id", "component", "most")).alias("hub")).where("low < high")
-        groups = saved(groups.select("key", "m", "hub"))
-        left = groups.agg(F.sum(F.col("m") * (F.col("m") - 1) / 2)).first()[0] or 0
+        set_of_key = F.struct("worth", "n", "id", "component", "most")
+        groups = saved(
+            entries.groupBy("key", "component").agg(F.count(F.lit(1)).alias("m"), F.max(set_of_key).alias("hub"))
+            .groupBy("key").agg(F.sum("m").alias("m"), F.sum(F.col("m") * F.col("m")).alias("inside"),
+                                F.max(F.struct(-F.col("m"), "hub")).alias("smallest"),
+                                F.max(F.struct("m", "component")).alias("largest"))
+            .where("m * m > inside")
+            .select("key", "smallest.hub", F.col("largest.component").alias("largest"),
+                    ((F.col("m") * F.col("m") - F.col("inside")) / 2).alias("pairs")))
+        left = groups.agg(F.sum("pairs")).first()[0]
         if not left:
             break
-        entries = entries.join(groups, "key")
-        fits = (F.col("n") <= F.col("hub.most")) & (F.col("hub.n") <= F.col("most"))
+        entries = entries.join(groups.drop("pairs"), "key")
         if left <= budget:
-            other = entries.select("key", F.struct("worth", "n", "id", "component", "most").alias("hub"))
-            pairs = entries.drop("hub").join(other, "key").where(fits & (F.col("id") < F.col("hub.id")))
-        else:
-            pairs = entries.where(fits)
-        pairs = pairs.where(F.col("component") != F.col("hub.component")).select(
-            F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-        found = saved(linked(pairs, sets))
+            # All sets of a key meet those outside its largest component, so its copies never meet each other.
+            others = entries.where("component <> largest").select("key", set_of_key.alias("hub"))
+            entries = entries.drop("hub").join(others, "key")
+        pairs = entries.where((F.col("component") != F.col("hub.component")) & (F.col("n") <= F.col("hub.most"))
+                              & (F.col("hub.n") <= F.col("most")))
+        found = saved(linked(pairs.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"))
+                             .distinct(), sets))
         links = found if links is None else links.union(found)
         if left <= budget:
             break
-        reached = connected(links)
-        entries = saved(entries.where(F.col("id") != F.col("hub.id")).drop("component", "hub", "m")
-                        .join(reached, "id", "left").withColumn("component", F.coalesce("component", "id")))
+        entries = entries.where(F.col("id") != F.col("hub.id")).drop("hub", "largest")
+        new = found.count()
+        if 10 * new > known:  # a few links more would spare hardly any comparison
+            entries = (entries.drop("component").join(connected(links), "id", "left")
+                       .withColumn("component", F.coalesce("component", "id")))
+        entries = saved(entries)
+        known += new
         budget *= 4
     if links is None:
         return sets.select("id", F.col("id").alias("component")).limit(0)
