@@ -168,9 +168,15 @@ def signatures(sets: DataFrame) -> DataFrame:
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs (``a``, ``b``) whose sets have a Jaccard similarity of 0.75 or more."""
+    """Those of the pairs (``a``, ``b``) whose sets have a Jaccard similarity of 0.75 or more.
+
+    The pairs are written first: where they are few, their known size lets Spark send them to the sets, and only sets
+    that stand in a pair are shuffled.
+    """
+    pairs = saved(pairs)
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
+    right = (sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
+             .join(pairs.select("b"), "b", "left_semi"))
     both = F.size(F.array_intersect("left", "right"))
     return (pairs.join(left, "a").join(right, "b")
             .where(100 * both >= 75 * (F.size("left") + F.size("right") - both)).select("a", "b"))
@@ -182,13 +188,13 @@ def set_components(sets: DataFrame) -> DataFrame:
     Sets that share a key are not all compared with each other.  In each round, every key compares its sets with one
     of them, the hub, and the hub leaves the key.  The first hub is the set of whose shingles the most are common:
     among edited copies that is mostly the original.  Sets in one component need no further comparison, so later hubs
-    come from the key's smallest component, which leaves the key soon.  Once the pairs of different components are no
-    more than a few for each key entry, all of them are compared; that number grows with each round, so a few rounds
-    suffice.
+    come from the key's smallest component, which leaves the key soon.  Once the pairs of different components that
+    the first round leaves are no more than a few for each key entry, all of them are compared; that number grows with
+    each round, so a few rounds suffice.
     """
     entries = saved(signatures(sets).withColumn("component", F.col("id")))
-    budget = 4 * entries.count()
-    links, known = None, 0
+    few = 8 * entries.count()
+    budget, links, known = 0, None, 0
     while True:
         set_of_key = F.struct("worth", "n", "id", "component", "most")
         groups = saved(
@@ -221,7 +227,7 @@ def set_components(sets: DataFrame) -> DataFrame:
                        .withColumn("component", F.coalesce("component", "id")))
         entries = saved(entries)
         known += new
-        budget *= 4
+        budget = max(few, 4 * budget)
     if links is None:
         return sets.select("id", F.col("id").alias("component")).limit(0)
     return connected(links)
