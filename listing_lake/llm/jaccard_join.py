@@ -21,6 +21,9 @@ WORDS = 5
 #: Shingles that are gathered before a task sends them off.
 PACK = 2_000_000
 
+#: Bits of the filter that goes to every executor, 16 MB at most.
+MOST_BITS = 1 << 27
+
 #: Sets of up to this size may be joined by their subsets; larger ones would have too many.
 MOST_LIGHT = 64
 
@@ -233,6 +236,22 @@ def set_components(sets: DataFrame) -> DataFrame:
     return connected(links)
 
 
+def rows_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows whose ``doc_id`` stands in ``ids``, without a shuffle of all texts.
+
+    A bitmap of the hashed ids, of bounded size, first drops most of the other rows where they are read; an exact join
+    drops the rest.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(min(16 * ids.count() + 1, MOST_BITS))) + 1
+    marks = ids.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("marks"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("marks", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(marks), "bucket")
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns)
+            .join(ids, "doc_id", "left_semi"))
+
+
 def link_near_copies(rows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Size of each row's shingle set and the smallest key that it reaches by links: Jaccard similarity >= 0.75.
 
@@ -247,7 +266,7 @@ def link_near_copies(rows: DataFrame, key: str = "doc_id", text: str = "text") -
                        ).where("doc_id is not null")
     sizes = saved(shared_counts(rows))
     able = sizes.where("n_shingles > 0 and 4 * shared >= 3 * n_shingles").select("doc_id")
-    sets = saved(shingle_sets(rows.join(able, "doc_id", "left_semi")))
+    sets = saved(shingle_sets(rows_among(rows, able)))
     classes = saved(sets.groupBy("digest").agg(F.min("doc_id").alias("id")))
     firsts = classes.select(F.col("id").alias("doc_id"))
     components = set_components(sets.join(firsts, "doc_id", "left_semi").select(
