@@ -40,21 +40,27 @@ def _pages(captures: DataFrame, kind: str) -> DataFrame:
     return one_per_seq(pages).filter(F.col("_html").isNotNull())
 
 
+def search_results(captures: DataFrame) -> DataFrame:
+    """Products that the latest search for each ISBN lists."""
+    pages = latest_by_seq(_pages(captures, "search").withColumnRenamed("entity_key", "isbn"), "isbn")
+    return pages.select("isbn", F.explode(F.array_distinct(F.regexp_extract_all(
+        F.col("_html"), F.lit(r"""(?i)<li\b[^>]*\bdata-asin\s*=\s*["']([^"']+)["']"""), 1))).alias("product_id"))
+
+
 def books(captures: DataFrame) -> DataFrame:
-    pages = _pages(captures, "book")
+    """Latest product page of each product that a search for an ISBN lists."""
+    pages = _pages(captures, "detail")
     h = F.col("_html")
-    details = F.regexp_extract(h, r"""(?is)<div\b[^>]*\bid\s*=\s*["']productDetails["'][^>]*>(.*)""", 1)
-    bullets = F.transform(elements(details, "li"), lambda li: F.struct(
+    bullets = F.transform(elements(h, "li"), lambda li: F.struct(
         strip_ends(unescape_basic(strip_tags(F.regexp_extract(li, r"(?is)<b>(.*?)</b>", 1)))).alias("label"),
         strip_ends(unescape_basic(strip_tags(F.regexp_replace(li, r"(?is)^<li\b[^>]*>\s*<b>.*?</b>", ""))))
         .alias("value")))
-    staged = pages.select("seq", "entity_key", "meta", "_html", bullets.alias("b"))
+    staged = pages.select("seq", "entity_key", "_html", bullets.alias("b"))
     publisher = F.coalesce(_bullet_value(F.col("b"), "Publisher"), F.lit(""))
     binding = F.try_element_at(F.filter("b", lambda x: x["label"].rlike("|".join(BINDINGS))), F.lit(1))
     price = F.regexp_replace(F.coalesce(text_by_id(h, "span", "price"), F.lit("")), "[￥¥,]", "")
     out = staged.select(
-        "seq", F.col("entity_key").alias("isbn"),
-        F.coalesce(F.try_element_at("meta", F.lit("asin")), F.col("entity_key")).alias("product_id"),
+        "seq", F.col("entity_key").alias("product_id"),
         strip_ends(F.coalesce(text_by_id(h, "span", "productTitle"), F.lit(""))).alias("product_name"),
         F.regexp_replace(F.coalesce(text_by_id(h, "div", "byline"), F.lit("")), r"[\n\t ]", "").alias("author_name"),
         F.regexp_extract(publisher, PUBLISHER_LINE, 1).alias("publisher"),
@@ -64,7 +70,7 @@ def books(captures: DataFrame) -> DataFrame:
         F.coalesce(binding["value"], F.lit("")).alias("number_of_pages"),
         *[F.coalesce(_bullet_value(F.col("b"), label), F.lit("")).alias(c) for c, label in BULLETS.items()],
         price.alias("sale_price"))
-    return latest_by_seq(out, "isbn").drop("seq")
+    return search_results(captures).join(latest_by_seq(out, "product_id").drop("seq"), "product_id")
 
 
 def categories(captures: DataFrame) -> DataFrame:
@@ -88,6 +94,6 @@ def load(captures: DataFrame, isbn_queue: DataFrame, k: int = 5) -> dict:
 
 
 def amazon_book_load(spark: SparkSession, base: str) -> DataFrame:
-    """Books of all ISBNs that wait in the queue, one row each."""
+    """Books found by the ISBNs that wait in the queue, one row for each ISBN and product."""
     t = Tables(spark, base)
     return load(t.captures([SOURCE]), t.isbn_queue)["pending_books"]

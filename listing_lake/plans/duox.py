@@ -53,13 +53,14 @@ def _gps(c: F.Column, i: int) -> F.Column:
 
 def load(captures: DataFrame) -> dict:
     ctx = ["seq", "entity_key", "meta"]
-    lists = json_pages(captures, SOURCE, "list", SCHOOL_LIST_SCHEMA, context=ctx).filter("ok")
+    lists = json_pages(captures, SOURCE, "school_list", SCHOOL_LIST_SCHEMA, context=ctx).filter("ok")
     rows = explode_records(lists, "doc.list", keep=["seq"], alias="s")
     s = F.col("s")
     schools = rows.select(
         "seq", "position", s["id"].alias("id"), s["schoolFullName"].alias("full_name"),
         F.coalesce(s["companyName"], F.lit("")).alias("company_name"),
-        F.array_join(F.coalesce(embedded_list(s["mainCourse"]), F.array()), ",").alias("main_course"),
+        F.array_join(F.transform(F.coalesce(embedded_list(s["mainCourse"]), F.array()),
+                               lambda c: F.coalesce(F.get_json_object(c, "$.name"), c)), ",").alias("main_course"),
         s["provinceName"].alias("province"), s["cityName"].alias("city"), s["zoneName"].alias("zone"),
         _gps(s["schoolGps"], 1).alias("lng"), _gps(s["schoolGps"], 2).alias("lat"), s["address"].alias("address"),
         s["schoolBusiness"].alias("business"), F.coalesce(s["contactName"], F.lit("")).alias("contact"),

@@ -17,7 +17,7 @@ from listing_lake.plans.common import Tables, latest_by_seq, rejects_of
 from listing_lake.sources.payloads import explode_records, json_pages
 
 SOURCE = "xiaolianbang"
-JOB_FIELDS = ["id", "title", "content", "time", "status", "recommend", "poster_name", "sex", "workplace", "salary",
+JOB_FIELDS = ["id", "title", "pay", "address", "content", "time", "status", "recommend", "poster_name", "sex", "workplace", "salary",
               "payment", "population", "worktime", "dis", "area_name", "salary_num", "salary_text"]
 LIST_SCHEMA = ("error_code STRING, error_message STRING, data STRUCT<list: ARRAY<STRUCT<"
                + ", ".join(f"{f}: STRING" for f in JOB_FIELDS)
@@ -36,7 +36,7 @@ def load(captures: DataFrame) -> dict:
     jobs = rows.select("seq", "position", *[F.col("j")[f].alias(f) for f in JOB_FIELDS],
                        F.try_element_at("meta", F.lit("city")).alias("city_name"), F.col("j.zjz_type").alias("zjz"))
     jobs = flatten(jobs, "zjz", "zjz_")
-    contacts = json_pages(captures, SOURCE, "detail", CONTACT_SCHEMA, context=["seq", "entity_key"])
+    contacts = json_pages(captures, SOURCE, "contact", CONTACT_SCHEMA, context=["seq", "entity_key"])
     contacts = contacts.filter(F.col("ok") & F.coalesce(F.trim("doc.error_code") == "0", F.lit(False)))
     latest = latest_by_seq(contacts.select(F.col("entity_key").alias("id"), "seq",
                                            F.col("doc.data.tel.tell").alias("tel"),

@@ -13,9 +13,9 @@ def test_xiaolianbang_joins_contacts(spark):
                                                                      "detail_icon": "b.png"}}
     rows = [capture(1, "xiaolianbang", "list", {"error_code": 0, "data": {"list": [job, dict(job, id="8")]}},
                     meta={"city": "武汉"}),
-            capture(2, "xiaolianbang", "detail", {"error_code": 0, "data": {"tel": {"tell": "100", "contact": "王"}}},
+            capture(2, "xiaolianbang", "contact", {"error_code": 0, "data": {"tel": {"tell": "100", "contact": "王"}}},
                     entity_key="7"),
-            capture(3, "xiaolianbang", "detail", {"error_code": 1}, entity_key="8"),
+            capture(3, "xiaolianbang", "contact", {"error_code": 1}, entity_key="8"),
             capture(4, "xiaolianbang", "list", {"error_code": 5, "error_message": "busy"})]
     out = xiaolianbang.load(frame(spark, rows))
     jobs = out["jobs"].collect()
@@ -99,7 +99,7 @@ def test_duox_school_defaults_and_children(spark):
               "provinceName": "湖北", "cityName": "武汉", "zoneName": "洪山", "schoolGps": "114.3,30.5",
               "address": "路1号", "schoolBusiness": "b", "contactName": None, "contactPhone": "1",
               "discription": "d"}
-    rows = [capture(1, "duox", "list", {"list": [school, dict(school, id="6")]}),
+    rows = [capture(1, "duox", "school_list", {"list": [school, dict(school, id="6")]}),
             capture(2, "duox", "school", {"dts": {"schoolBrand": {"brandAward": "金奖"}, "schoolImage": "i.png"}},
                     entity_key="5"),
             capture(3, "duox", "school", "<html>error</html>", entity_key="6"),
@@ -268,7 +268,8 @@ def test_amazon_books_and_queue(spark):
             '<div id="productDetails"><table><tr><td class="bucket"><div class="content"><ul>'
             '<li><b>Publisher:</b> 甲出版社; 第1版 (2015年7月1日)</li><li><b>Paperback:</b> 96 pages</li>'
             '<li><b>ISBN-13:</b> 9787000000001</li></ul></div></td></tr></table></div>')
-    rows = [capture(1, "amazon", "book", page, entity_key="9787000000001", meta={"asin": "B01"}),
+    rows = [capture(1, "amazon", "detail", page, entity_key="B01"),
+            capture(3, "amazon", "search", '<ul><li data-asin="B01"></li></ul>', entity_key="9787000000001"),
             capture(2, "amazon", "list", '<ul><li data-asin="B01"></li><li data-asin="B02"></li></ul>',
                     meta={"category_path": "n:1", "path_name": "图书 : 少儿"})]
     queue = spark.createDataFrame([(1, "9787000000001", 0), (2, "x", 2)], "pkid bigint, isbn string, status int")
