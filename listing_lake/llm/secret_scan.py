@@ -139,8 +139,10 @@ def scan_secrets(rows: DataFrame, key: str = "doc_id", text: str = "text", false
     spans = rows.select(F.col(f"`{key}`").alias(key), base.alias("base"), random_strings(body).alias("tried"))
     spans = saved(spans)
 
+    # Strings that fail the tests have no surprise; they count as tried, at the lowest level.
+    surprise = F.coalesce("t.surprise", F.lit(-1.0))
     tried = spans.select(F.explode("tried").alias("t")).groupBy(
-        F.floor(F.greatest(F.least("t.surprise", F.lit(1000.0)), F.lit(-1.0))).alias("level")).count()
+        F.floor(F.greatest(F.least(surprise, F.lit(1000.0)), F.lit(-1.0))).alias("level")).count()
     down = Window.orderBy(F.desc_nulls_last("level"))
     cut = (tried.select("level", F.sum("count").over(down).alias("reported"),
                         F.sum("count").over(Window.partitionBy()).alias("all"))

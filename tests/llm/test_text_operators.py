@@ -119,6 +119,14 @@ def test_secrets(spark):
     assert got == {1: [("assign", 2, 19)], 2: [], 3: [("access", 2, 22)], 4: [("hex", 0, 24)], 5: []}
 
 
+def test_ordinary_strings_raise_the_cut_for_keys(spark):
+    # Made-up page paths, one weakly and one strongly random string; neither is a real key.
+    paths = [(i, f"see archive/pages/the-little-house-{i}-by-the-river now") for i in range(3000)]
+    rows = [*paths, (5000, "see Tzyr6hjcZrjvvpfzkdai7 now"), (5001, "see Zk3vQ9xT1mLw8RbY5cJp2HdN7sGf4KuE now")]
+    got = {r.doc_id for r in scan_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.random}
+    assert got == {5001}
+
+
 def test_shards_hold_the_mixture(spark):
     rows = spark.range(1200).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "a").alias("source"))
     out = interleave_shards(rows, "doc_id", "source", 7).collect()
