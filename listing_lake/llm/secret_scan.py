@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,18 +19,28 @@ FORMS = (
 )
 KINDS = [form[0] for form in FORMS] + ["random"]
 
-#: Unbroken strings with a digit, which may be keys of any other form.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+"
-
-#: Percentage of each letter, a to z, in English text.
-LETTER_PERCENT = (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4,
-                  6.7, 7.5, 1.9, 0.095, 6.0, 6.3, 9.1, 2.8, 0.98, 2.4, 0.15, 2.0, 0.074)
-#: Likelihood of a character other than a lower-case letter inside a word or name.
-RARE_CHARACTER = 0.005
-
-HEX_DIGITS = "0123456789abcdef"
-BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+#: Unbroken strings, which may be keys of any other form.  An even draw of four characters is worth less than the
+#: evidence that the lowest possible cut asks for.
+STRING = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{5,}+"
+
+#: Letters of about the same frequency in English text, with the percentage of each.
+LETTER_PERCENT = (("eta", 10.0), ("oinshr", 6.6), ("dlcumwfgy", 2.77), ("pbvk", 1.28), ("jxqz", 0.1))
+#: Likelihood of each character of a number, and of each mark between words.
+DIGIT, MARK = 0.1, 0.25
+#: Likelihood that an ordinary name goes on with a word, a number or a mark where another of them could go on.
+NEW_PART = 0.03
+#: Where such parts begin.  Small letters follow a capital or a mark as a matter of course.
+PART = r"(?<![A-Z])[A-Z]|(?<![A-Za-z+/_-])[a-z]|(?<![0-9])[0-9]|(?<![+/_-])[+/_-]"
+
+LOWER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+UPPER = LOWER.upper()
+#: Encodings from the smallest alphabet to the largest.
+ALPHABETS = (
+    ("[0-9a-f]+", DIGITS + "abcdef"), ("[0-9A-F]+", DIGITS + "ABCDEF"), ("[a-z]+", LOWER), ("[A-Z]+", UPPER),
+    ("[A-Z2-7]+", UPPER + "234567"), ("[a-z2-7]+", LOWER + "234567"), ("[a-z0-9]+", LOWER + DIGITS),
+    ("[A-Z0-9]+", UPPER + DIGITS), ("[A-Za-z]+", UPPER + LOWER), ("[A-Za-z0-9]+", UPPER + LOWER + DIGITS))
+BASE64 = UPPER + LOWER + DIGITS + "+/"
+UUID = "^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
 
 #: 99.9th percentile of the sum of three squared standard normal deviates.
 BATTERY_LIMIT = 16.27
@@ -41,13 +52,13 @@ def _may_hold(text: Column, kind: str) -> Column:
         return (text.contains("=") | text.contains(":")) & text.rlike("(?i)passw|secret|token|api_?key")
     if kind == "access":
         return text.contains("AKIA")
-    return text.rlike("[0-9a-f]{24}" if kind == "hex" else "[0-9]")
+    return text.rlike("[0-9a-f]{24}")
 
 
-def spans_of(text: Column, pattern: str, group: int, when: Column) -> Column:
-    """All matches from left to right as (start, end, value), in code points; ``value`` is the wanted group.
+def spans_of(text: Column, pattern: str, group: int, when: Column, wanted_if: Callable[[Column], Column]) -> Column:
+    """The wanted matches from left to right as (start, end, value), in code points; ``value`` is the wanted group.
 
-    Rows for which ``when`` is false have none.
+    Rows for which ``when`` is false have none.  ``wanted_if`` judges each value.
 
     The pieces between the matches and the matches themselves alternate, so their lengths give the places.
     """
@@ -60,10 +71,10 @@ def spans_of(text: Column, pattern: str, group: int, when: Column) -> Column:
         F.struct(F.lit(0).alias("at"), empty.alias("found")),
         lambda done, p: F.struct(
             (done["at"] + F.length(p["gap"]) + F.length(p["hit"])).alias("at"),
-            F.concat(done["found"], F.array(F.struct(
+            F.when(wanted_if(p["value"]), F.concat(done["found"], F.array(F.struct(
                 (done["at"] + F.length(p["gap"])).alias("start"),
                 (done["at"] + F.length(p["gap"]) + F.length(p["hit"])).alias("end"),
-                p["value"].alias("value")))).alias("found")),
+                p["value"].alias("value"))))).otherwise(done["found"]).alias("found")),
         lambda done: done["found"])
     return F.when(when, folded).otherwise(empty)
 
@@ -94,32 +105,71 @@ def _squared_deviates(token: Column, alphabet: Column) -> Column:
     return even * even + runs * runs + serial * serial
 
 
+def _plain(token: Column) -> Column:
+    """The token's drawn characters: without a UUID's hyphens, and in the usual form of base64."""
+    return F.when(token.rlike(UUID), F.replace(token, F.lit("-"), F.lit(""))).otherwise(F.translate(token, "-_", "+/"))
+
+
+def _bound(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of a value that is worked out once, however often the result names it."""
+    return F.get(F.transform(F.array(value), result), F.lit(0))
+
+
+def _unusual(least: float) -> str:
+    """Pattern of the strings but for words whose letters are too common to reach a surprise of ``least``.
+
+    One of the letters of middling frequency adds at most 1.1 to a word's surprise, and the common ones lower it.
+    """
+    common, middling = (f"[{letters}]" for letters in ("etaoinshr", "dlcumwfgypbvk"))
+    word = f"[A-IK-PR-WY]?(?:{common}*+{middling}){{0,{int(least / 1.11)}}}+{common}*+(?![A-Za-z0-9+/_-])"
+    return STRING.replace(")[", f")(?!{word})[", 1)
+
+
+def _alphabet(token: Column) -> Column:
+    """The smallest alphabet that holds all characters of the token."""
+    (pattern, first), *others = ALPHABETS
+    found = F.when(token.rlike(f"^{pattern}$"), first)
+    for pattern, alphabet in others:
+        found = found.when(token.rlike(f"^{pattern}$"), alphabet)
+    return found.otherwise(BASE64)
+
+
 def _surprise(token: Column, alphabet: Column) -> Column:
-    """Log likelihood ratio of an even draw from the alphabet against ordinary letters; it grows with the length."""
-    likelihood = F.array(*[F.lit(x) for x in (math.log(RARE_CHARACTER), *(math.log(p / 100) for p in LETTER_PERCENT))])
-    letters = F.lit("abcdefghijklmnopqrstuvwxyz")
-    ordinary = _total(F.transform(_counts(token), lambda c: c["count"] * F.element_at(
-        likelihood, F.instr(letters, c["char"]) + 1)))
+    """Log likelihood ratio of an even draw from the alphabet against an ordinary name; it grows with the length.
+
+    A name consists of words in either case, numbers and marks.  A number alone is no evidence: its digits are as even
+    as a key's.
+    """
+    classes = [*LETTER_PERCENT, (DIGITS, 100 * DIGIT), ("+/_-", 100 * MARK)]
+    signs = {c: str(i) for i, (characters, _) in enumerate(classes) for c in characters}
+    signed = F.translate(F.lower(token), "".join(signs), "".join(signs.values()))
+    ordinary = (F.regexp_count(token, F.lit(PART)) - 1) * math.log(NEW_PART)
+    for i, (_, percent) in enumerate(classes):
+        count = F.length(token) - F.length(F.replace(signed, F.lit(str(i)), F.lit("")))
+        ordinary = ordinary + count * math.log(percent / 100)
     return -F.length(token) * F.log(F.length(alphabet).cast("double")) - ordinary
 
 
-def random_strings(text: Column) -> Column:
-    """Long strings that pass the tests for the encoding they look like, as (start, end, surprise)."""
+def random_strings(text: Column, least: float) -> Column:
+    """How many strings were ``tried``, and as ``found`` those with a surprise of ``least`` or more: (start, end, surprise).
+
+    The surprise is null if the string fails the tests for the encoding it looks like.
+    """
+    def surprise(token: Column) -> Column:
+        return _bound(_plain(token), lambda plain: _bound(_alphabet(plain), lambda alphabet: _surprise(plain, alphabet)))
+
     def judged(span: Column) -> Column:
-        token = span["value"]
-        plain = F.translate(token, "-_", "+/")
-        alphabet = (F.when(token.rlike("^[0-9a-f]+$"), HEX_DIGITS).when(token.rlike("^[A-Z2-7]+$"), BASE32)
-                    .otherwise(BASE64))
+        even = _bound(_plain(span["value"]), lambda plain: _bound(
+            _alphabet(plain), lambda alphabet: _squared_deviates(plain, alphabet) <= BATTERY_LIMIT))
         return F.struct(span["start"].alias("start"), span["end"].alias("end"),
-                        F.when(_squared_deviates(plain, alphabet) <= BATTERY_LIMIT, _surprise(plain, alphabet))
-                        .alias("surprise"))
+                        F.when(even, surprise(span["value"])).alias("surprise"))
 
-    mixed = F.filter(spans_of(text, CANDIDATE, 0, _may_hold(text, "random")), lambda s: s["value"].rlike("[A-Za-z]"))
-    return F.transform(mixed, judged)
+    return F.struct(F.regexp_count(text, F.lit(STRING)).alias("tried"), F.transform(
+        spans_of(text, _unusual(least), 0, F.lit(True), lambda token: surprise(token) >= least), judged).alias("found"))
 
 
 def _known(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
-    hits = F.filter(spans_of(text, pattern, group, _may_hold(text, kind)), lambda s: F.length(s["value"]) >= least)
+    hits = spans_of(text, pattern, group, _may_hold(text, kind), lambda value: F.length(value) >= least)
     return F.transform(hits, lambda s: F.struct(
         F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
 
@@ -129,24 +179,25 @@ def scan_secrets(rows: DataFrame, key: str = "doc_id", text: str = "text", false
 
     ``base`` holds the known forms.  ``random`` holds further strings that look like keys: among all such strings of
     the table, at most ``false_share`` of those reported are expected to be ordinary names.  A string's evidence is the
-    likelihood ratio against ordinary letters, so short strings need a purer draw than long ones.  The cut is the
-    lowest at which the ratio exceeds candidates / (false_share * reported), which holds for dependent strings too.
+    likelihood ratio against ordinary names, so short strings need a purer draw than long ones.  The cut is the
+    lowest at which the ratio exceeds tried / (false_share * reported), which holds for dependent strings too.
 
     A null or empty text has no spans.  Repeated rows are reported each.  An empty table gives an empty result.
     """
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     base = F.concat(*[_known(body, *form) for form in FORMS])
-    spans = rows.select(F.col(f"`{key}`").alias(key), base.alias("base"), random_strings(body).alias("tried"))
-    spans = saved(spans)
+    # No cut is lower than the one at which all strings are reported.
+    drawn = random_strings(body, -math.log(false_share))
+    spans = saved(rows.select(F.col(f"`{key}`").alias(key), base.alias("base"), drawn.alias("drawn")))
 
     # Strings that fail the tests have no surprise; they count as tried, at the lowest level.
     surprise = F.coalesce("t.surprise", F.lit(-1.0))
-    tried = spans.select(F.explode("tried").alias("t")).groupBy(
+    levels = spans.select(F.explode("drawn.found").alias("t")).groupBy(
         F.floor(F.greatest(F.least(surprise, F.lit(1000.0)), F.lit(-1.0))).alias("level")).count()
+    tried = spans.agg(F.sum("drawn.tried")).first()[0] or 0
     down = Window.orderBy(F.desc_nulls_last("level"))
-    cut = (tried.select("level", F.sum("count").over(down).alias("reported"),
-                        F.sum("count").over(Window.partitionBy()).alias("all"))
-           .where(F.col("level") >= F.log(F.col("all") / (F.lit(false_share) * F.col("reported"))))
+    cut = (levels.select("level", F.sum("count").over(down).alias("reported"))
+           .where(F.col("level") >= F.log(F.lit(tried) / (F.lit(false_share) * F.col("reported"))))
            .agg(F.min("level")).first()[0])
     least = F.lit(math.inf if cut is None else float(cut))
 
@@ -154,7 +205,7 @@ def scan_secrets(rows: DataFrame, key: str = "doc_id", text: str = "text", false
         known = F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
         return (span["surprise"] >= least) & ~known
 
-    return spans.select(key, "base", F.transform(F.filter("tried", reported), lambda s: F.struct(
+    return spans.select(key, "base", F.transform(F.filter("drawn.found", reported), lambda s: F.struct(
         F.lit("random").alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("random"))
 
 

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,13 +121,30 @@ def test_secrets(spark):
 
 
 def test_ordinary_strings_raise_the_cut_for_keys(spark):
-    # Made-up page paths, one weakly and one strongly random string; neither is a real key.
+    # Made-up page paths, a name with many capitals and digits, and a random string that is no real key.
     paths = [(i, f"see archive/pages/the-little-house-{i}-by-the-river now") for i in range(3000)]
-    rows = [*paths, (5000, "see Tzyr6hjcZrjvvpfzkdai7 now"), (5001, "see Zk3vQ9xT1mLw8RbY5cJp2HdN7sGf4KuE now")]
+    rows = [*paths, (5000, "see ISO-9001-2015-Audit-Plan now"), (5001, "see Zk3vQ9xT1mLw8RbY5cJp2HdN7sGf4KuE now")]
     got = {r.doc_id for r in scan_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.random}
     assert got == {5001}
 
 
+def test_random_strings_of_every_alphabet(spark):
+    # Keys drawn for the test, none of them real, among made-up ordinary names.
+    draw = random.Random(9)
+    lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    forms = [(digits + "ABCDEF", 32), (digits + "ABCDEF", 64), (lower + digits, 32), (lower + digits, 64),
+             (lower.upper() + digits, 64), (lower + lower.upper() + digits, 18), (lower + lower.upper(), 32)]
+    keys = ["".join(draw.choices(alphabet, k=n)) for alphabet, n in forms for _ in range(40)]
+    keys += [str(uuid.UUID(int=draw.getrandbits(128), version=4)) for _ in range(40)]
+    names = ["INTERNATIONAL", "getElementsByTagName", "20150715123000", "the-quick-brown-fox-2015", "MAX_BUFFER_SIZE",
+             "responsibilities", "docs/guide/install-linux", "2015-07-15"]
+    rows = [(i, f"see {key} now") for i, key in enumerate(keys)] + [(1000 + i, " ".join(names)) for i in range(200)]
+    got = {r.doc_id for r in scan_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.random}
+    assert max(got) < 1000
+    for low in range(0, len(keys), 40):
+        assert len(got & set(range(low, low + 40))) >= 36, keys[low]
+
+
 def test_shards_hold_the_mixture(spark):
     rows = spark.range(1200).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "a").alias("source"))
     out = interleave_shards(rows, "doc_id", "source", 7).collect()
