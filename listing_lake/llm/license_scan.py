@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,7 +37,8 @@ NOTICES = (
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
      "mozilla public license v 2 0"),
 )
-#: Rarest notice words of a file that are looked up, and the share of a notice that must stand in its place.
+#: How many of a notice's words, the rarest that a file holds, are looked up there, and the share of a notice
+#: that must stand in its place.
 RARE_WORDS = 8
 LEAST_SHARE = 0.6
 
@@ -52,36 +52,34 @@ def _split(text: str) -> list[int]:
 
 
 class NoticeIndex:
-    """Postings (notice, place) of each notice word, and how rare the words are among the scanned files."""
+    """Places of each notice's words, from the word that is rarest among the scanned files to the commonest."""
 
     def __init__(self, rarity: dict[int, float]):
-        self.rarity = rarity
         self.words = [_split(text) for _, text, _ in NOTICES]
         self.keys = [_split(phrase) for _, _, phrase in NOTICES]
-        self.postings = defaultdict(list)
-        for notice, words in enumerate(self.words):
-            for place, word in enumerate(words):
-                self.postings[word].append((notice, place))
+        self.rarest = [sorted(set(words), key=lambda w: (-rarity.get(w, 0.0), w)) for words in self.words]
         # A notice's key phrase must be present, so its rarest word leads to all files that can hold the notice.
         self.leads = np.unique(np.array([max(key, key=lambda w: rarity.get(w, 0.0)) for key in self.keys], np.uint64))
 
     def find(self, words: np.ndarray) -> dict[str, float]:
         """Labels of the notices in a file, each with the largest share of its words that stand in their places."""
-        places = defaultdict(list)
-        held = np.flatnonzero(np.isin(words, np.fromiter(self.postings, np.uint64)))
-        for at, word in zip(held.tolist(), words[held].tolist(), strict=True):
-            places[word].append(at)
-        rarest = sorted(places, key=lambda w: (-self.rarity.get(w, 0.0), w))[:RARE_WORDS]
-        votes = Counter((notice, at - place) for w in rarest for at in places[w] for notice, place in self.postings[w])
         found: dict[str, float] = {}
-        for notice, start in votes:
-            key, label = self.keys[notice], NOTICES[notice][0]
-            near = words[max(0, start):start + len(self.words[notice]) + len(key)]
-            if not _places(near, key).size:
+        for (label, _, _), wanted, key, rarest in zip(NOTICES, self.words, self.keys, self.rarest, strict=True):
+            keys = _places(words, key)
+            if not keys.size:
                 continue
-            wanted = np.array(self.words[notice], np.uint64)
-            low, high = max(0, start), min(len(words), start + len(wanted))
-            share = float((words[low:high] == wanted[low - start:high - start]).sum()) / len(wanted)
+            held = [(w, at) for w in rarest if (at := np.flatnonzero(words == np.uint64(w))).size]
+            # The key phrase's words are looked up too, so each of its places is tried.
+            looked_up = held[:RARE_WORDS] + [(w, at) for w, at in held[RARE_WORDS:] if w in key]
+            starts = np.unique(np.concatenate([at - place for w, at in looked_up
+                                               for place, word in enumerate(wanted) if word == w]))
+            after = keys[np.minimum(np.searchsorted(keys, starts), len(keys) - 1)]
+            starts = starts[(after >= starts) & (after <= starts + len(wanted))]
+            in_place = np.zeros(len(starts), np.int64)
+            for place, word in enumerate(wanted):
+                at = starts + place
+                in_place += (at >= 0) & (at < len(words)) & (words[np.clip(at, 0, len(words) - 1)] == np.uint64(word))
+            share = float(in_place.max(initial=0)) / len(wanted)
             if share >= LEAST_SHARE and share > found.get(label, 0.0):
                 found[label] = share
         return found

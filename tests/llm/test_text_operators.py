@@ -113,6 +113,14 @@ def test_licences(rows):
     assert len(named) == 1 and (named[0].labels, named[0].n_base, named[0].first_word, named[0].score) == ("mit", 1, 3, 1.0)
 
 
+def test_all_notices_of_a_file_are_found(spark):
+    both = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+            "the following conditions are met. Licensed under CC BY-NC 4.0.")
+    rows = [(0, both)] + [(i, "Licensed under CC BY-NC 4.0.") for i in range(1, 50)]
+    labels = {r.doc_id: r.labels for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert labels == {0: "bsd,cc-by-nc-4.0"} | dict.fromkeys(range(1, 50), "cc-by-nc-4.0")
+
+
 def test_secrets(spark):
     rows = [(1, "x token = 'abcdef12' y"), (2, "secret: token: abcdefgh"), (3, "é AKIA" + "A1" * 8), (4, "0f" * 12), (5, None)]
     got = {r.doc_id: [tuple(s) for s in r.base] for r in scan_secrets(spark.createDataFrame(rows, "doc_id long, text string"))
