@@ -7,6 +7,9 @@ counts or orders anything.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,13 @@ from listing_lake.session import table_path
 
 # Page formats that are not JSON, by source and page kind; ``None`` matches any kind.
 XML_PAGES = [("wuyao", None)]
-HTML_PAGES = [("chinahr", "list"), ("ganji", "category"), ("kanzhun", None), ("yyg", "round")]
+HTML_PAGES = [("chinahr", "list"), ("ganji", "category"), ("ganji", "review_list"), ("kanzhun", None), ("yyg", "round"),
+              ("amazon", None), ("baic", "company"), ("baic", "detail"), ("baic", "map"), ("bgz", "salary"),
+              ("efinancial", None), ("jingdong", "book"), ("jobstreet", None), ("monster", None), ("mytechlogy", None),
+              ("recruit", None), ("wuba", "comment_list"), ("wuba", "phone"), ("wuba", "shop")]
+
+# Tables that hold captured responses.
+CAPTURE_TABLES = ("captures", "more_captures")
 
 GBK_NAMES = ("gbk", "gb2312", "cp936")
 UTF8_NAMES = ("utf-8", "utf8")
@@ -96,6 +105,11 @@ def unwrap_call(text: Column) -> Column:
     return F.when(t.rlike(r"^[\{\[]"), t).otherwise(F.coalesce(F.nullif(inner, F.lit("")), t))
 
 
+def repair_payload(text: Column) -> Column:
+    """Make a payload valid JSON: no trailing root block and no comma before a closing bracket."""
+    return F.regexp_replace(F.regexp_replace(text, r"(?s)<root>.*?</root>", ""), r",\s*\]", "]")
+
+
 def page_format(source: Column | None = None, kind: Column | None = None) -> Column:
     """'xml', 'html' or 'json' for a capture, by source and page kind (exact match)."""
     source = F.col("source") if source is None else source
@@ -152,7 +166,8 @@ def validate_captures(captures: DataFrame) -> DataFrame:
     empty = (F.col("body").isNull() | (F.length("body") == 0)
              | (F.col("text").isNotNull() & t.isin("", "[]")))
     malformed = (F.when(fmt == "xml", ~xml_is_wellformed(F.col("text")))
-                 .when(fmt == "json", ~json_is_wellformed(unwrap_call(F.col("text"))))
+                 .when(fmt == "json", ~json_is_wellformed(unwrap_call(
+                     F.when(F.col("source") == "wuba", repair_payload(F.col("text"))).otherwise(F.col("text")))))
                  .otherwise(F.lit(False)))
     reason = (F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("status"))
               .when(empty, F.lit("empty"))
@@ -184,11 +199,11 @@ def ingest_captures(captures: DataFrame) -> DataFrame:
     return validate_captures(captures).select(*INGEST_COLUMNS)
 
 
-def capture_ingest(spark: SparkSession, base: str) -> DataFrame:
+def capture_ingest(spark: SparkSession, base: str, tables: Sequence[str] = CAPTURE_TABLES) -> DataFrame:
     """Accepted and rejected captures of a tables folder with their reason."""
-    raw = (spark.read.schema(CAPTURES_SCHEMA).parquet(table_path(base, "captures"))
-           .select("*", "_metadata"))
-    return ingest_captures(first_in_file_order(raw))
+    firsts = [first_in_file_order(spark.read.schema(CAPTURES_SCHEMA).parquet(table_path(base, table))
+                                  .select("*", "_metadata")) for table in tables]
+    return ingest_captures(reduce(DataFrame.unionByName, firsts))
 
 
 def write_ingested(ingested: DataFrame, accepted_path: str, quarantine_path: str, mode: str = "append") -> None:

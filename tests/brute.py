@@ -21,10 +21,10 @@ def load(base: str, name: str) -> list[dict]:
     return pq.read_table(os.path.join(base, f"{name}.parquet")).to_pylist()
 
 
-def captures(base: str) -> list[dict]:
+def captures(base: str, table: str = "captures") -> list[dict]:
     """One row per seq (copies collapsed), in seq order."""
     seen = {}
-    for r in load(base, "captures"):
+    for r in load(base, table):
         seen.setdefault(r["seq"], r)
     return [seen[k] for k in sorted(seen)]
 

@@ -1,10 +1,11 @@
 """Ingest, coverage and crawl-state jobs against row-by-row versions."""
 
 import json
+import re
 
 import brute
 
-from listing_lake.plans import chinahr, coverage, ganji, ingest
+from listing_lake.plans import chinahr, coverage, ganji, ingest, reports
 
 
 def _rows(df, cols=None):
@@ -30,6 +31,12 @@ def _reason(r):
         return None
     if (src, kind) in (("chinahr", "list"), ("ganji", "category"), ("yyg", "round")) or src == "kanzhun":
         return None
+    if src != "wuba" and (r["body"].lstrip()[:1] == b"<"):  # pages of the later sources
+        return None
+    if src == "wuba":
+        if kind not in ("list", "detail"):
+            return None
+        text = re.sub(r",\s*\]", "]", re.sub(r"(?s)<root>.*?</root>", "", text))
     try:
         json.loads(brute.unwrap(text))
     except ValueError:
@@ -40,12 +47,18 @@ def _reason(r):
 def test_capture_ingest_reasons(spark, base):
     got = _rows(ingest.capture_ingest(spark, base), ["seq", "text", "accepted", "reason"])
     exp = []
-    for r in brute.captures(base):
+    for r in brute.captures(base) + brute.captures(base, "more_captures"):
         reason = _reason(r)
         exp.append((r["seq"], brute.decode(r), reason is None, reason))
     assert got == sorted(exp, key=repr)
 
 
+def test_reports_hold_the_later_sources(spark, data_dir):
+    jobs = reports.union_jobs(spark, f"{data_dir}/sf0.01")
+    named = {r[0] for r in jobs.where("company_name > ''").select("source").distinct().collect()}
+    assert named >= {"baic", "mr138", "stjobs", "jobstreet", "efinancial", "monster", "recruit", "mytechlogy"}
+
+
 def test_reject_rates_add_up(spark, base):
     for r in ingest.reject_rates(spark, base).collect():
         assert r["accepted"] + r["bad_status"] + r["empty"] + r["bad_charset"] + r["malformed"] == r["captures"]

@@ -56,7 +56,7 @@ def test_stream_ingest_equals_batch(spark, data_dir, tmp_path, split_captures):
                             lambda p, s, c: stream_ingest.start(spark, p, s, c, max_files_per_trigger=1))
     got = read_sink(spark, sink, stream_ingest.INGEST_SCHEMA)
     assert got.count() == got.select("seq").distinct().count()
-    exp = capture_ingest(spark, os.path.join(data_dir, "sf0.01"))
+    exp = capture_ingest(spark, os.path.join(data_dir, "sf0.01"), ["captures"])  # those that were streamed
     assert _rows(got) == _rows(exp.select(*got.columns))
 
 
