@@ -45,7 +45,8 @@ def merkle_trees(texts: list[str]) -> list[tuple[str, np.ndarray, np.ndarray]]:
 
     Leaves are runs of about four words, which paragraphs (lines) and sections (runs of about four paragraphs) hold.
     The fingerprint lists root, sections, paragraphs and leaves, separated by dots, in hexadecimal; sections and
-    paragraphs carry their number of children, so the tree can be walked from the root down.
+    paragraphs carry their number of children, so the tree can be walked from the root down.  Texts that differ in any
+    byte, white space and empty lines included, have different roots.
     """
     out = []
     for _, _, data, offsets in text_slices(pa.array(texts, pa.large_string())):
@@ -58,10 +59,12 @@ def merkle_trees(texts: list[str]) -> list[tuple[str, np.ndarray, np.ndarray]]:
         leaf = _closed(words, line, 4)
         leaf_at = np.flatnonzero(np.diff(leaf, prepend=-1))
         leaves, weights = _parents(words, leaf, len(leaf_at))
-        paragraph = np.unique(line[leaf_at], return_inverse=True)[1]
-        paragraph_at = np.flatnonzero(np.diff(paragraph, prepend=-1))
-        paragraphs, paragraph_sizes = _parents(leaves, paragraph, len(paragraph_at))
-        paragraph_row = row[leaf_at][paragraph_at]
+        # Every line is a paragraph, and its exact bytes, white space included, are part of its hash.
+        exact = hash_spans(data, np.sort(np.concatenate((offsets[:-1], line_ends + 1))),
+                           np.sort(np.concatenate((line_ends, offsets[1:]))))
+        paragraphs, paragraph_sizes = _parents(leaves, line[leaf_at], len(exact))
+        paragraphs = mix(paragraphs + mix(exact))
+        paragraph_row = np.repeat(np.arange(count), np.diff(np.searchsorted(line_ends, offsets)) + 1)
         section = _closed(paragraphs, paragraph_row, 4)
         section_at = np.flatnonzero(np.diff(section, prepend=-1))
         sections, section_sizes = _parents(paragraphs, section, len(section_at))
@@ -96,7 +99,7 @@ def likeness(a: tuple[str, np.ndarray, np.ndarray], b: tuple[str, np.ndarray, np
 
 
 def changed_paragraphs(a: str, b: str) -> list[int]:
-    """Numbers of the paragraphs of ``b`` (from 0, empty lines left out) that ``a`` does not hold.
+    """Numbers of the paragraphs of ``b`` (lines, from 0) that ``a`` does not hold.
 
     Only sections whose hashes differ are opened.
     """

@@ -96,6 +96,12 @@ def test_fingerprints(rows, texts):
     assert changed_paragraphs(a, b) == [1] and changed_paragraphs(a, a) == []
 
 
+def test_fingerprints_tell_white_space_apart():
+    texts = ["a b\nc", "a  b\nc", "a\tb\nc", " a b\nc", "a b\n\nc", "a b\nc\n", "a b\nc ", "", " ", "\n"]
+    assert len({tree[0] for tree in merkle_trees(texts)}) == len(texts)
+    assert [merkle_trees([t])[0][0] for t in texts] == [tree[0] for tree in merkle_trees(texts)]
+
+
 def test_leaks(spark, rows, texts):
     # Test items: whole passages of two texts and one that nothing holds.
     items = [(1, " ".join(texts[60].split()[:30]) + ". And so it is."), (2, "nothing holds these words. Not one of them."),
