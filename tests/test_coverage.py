@@ -31,11 +31,11 @@ def _reason(r):
         return None
     if (src, kind) in (("chinahr", "list"), ("ganji", "category"), ("yyg", "round")) or src == "kanzhun":
         return None
-    if src != "wuba" and (r["body"].lstrip()[:1] == b"<"):  # pages of the later sources
+    if src in ("amazon", "efinancial", "jobstreet", "monster", "mytechlogy", "recruit") or (src, kind) in (
+            ("baic", "company"), ("baic", "detail"), ("baic", "map"), ("bgz", "salary"), ("ganji", "review_list"),
+            ("jingdong", "book"), ("wuba", "comment_list"), ("wuba", "phone"), ("wuba", "shop")):
         return None
     if src == "wuba":
-        if kind not in ("list", "detail"):
-            return None
         text = re.sub(r",\s*\]", "]", re.sub(r"(?s)<root>.*?</root>", "", text))
     try:
         json.loads(brute.unwrap(text))
