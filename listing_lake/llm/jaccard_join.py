@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,9 +10,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.llm.components import connected
-from listing_lake.llm.tables import saved
-from listing_lake.llm.text_arrays import shingles, text_slices, word_hashes
+from listing_lake.llm.components import components_within_groups, reached
+from listing_lake.llm.shingle_sets import alike, distinct_shingles, shingle_sets
+from listing_lake.llm.tables import having_ids, id_masks, saved
 from listing_lake.session import table_path
 
 WORDS = 5
@@ -25,18 +24,6 @@ PACK = 2_000_000
 MOST_LIGHT = 64
 
 
-def _sets(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Rows from, to, their sorted distinct shingles, and where each row's begin."""
-    for first, last, data, offsets in text_slices(column):
-        hashes, starts = shingles(*word_hashes(data, offsets), WORDS)
-        for low, high in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
-            hashes[low:high].sort()
-        new = np.ones(len(hashes), bool)
-        new[1:] = hashes[1:] != hashes[:-1]
-        new[starts[:-1][np.diff(starts) > 0]] = True
-        yield first, last, hashes[new], np.concatenate(([0], np.cumsum(new)))[starts]
-
-
 def shared_counts(rows: DataFrame) -> DataFrame:
     """Size of each row's shingle set and how many of its shingles stand in other rows too.
 
@@ -71,7 +58,7 @@ def shared_counts(rows: DataFrame) -> DataFrame:
 
         for batch in batches:
             own = batch.column(0).to_numpy()
-            for first, last, found, starts in _sets(batch.column(1)):
+            for first, last, found, starts in distinct_shingles(batch.column(1), WORDS):
                 ids.append(own[first:last])
                 sizes.append(np.diff(starts))
                 hashes.append(found)
@@ -103,29 +90,13 @@ def shared_counts(rows: DataFrame) -> DataFrame:
             .groupBy("pack").applyInArrow(total, "doc_id long, n_shingles long, shared long"))
 
 
-def shingle_sets(rows: DataFrame) -> DataFrame:
-    """Sorted distinct shingles of each row (``shingles``) and a digest of them (``digest``)."""
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, last, found, starts in _sets(batch.column(1)):
-                cuts = starts.tolist()
-                digests = [hashlib.blake2b(found[a:b].tobytes(), digest_size=16).digest()
-                           for a, b in zip(cuts, cuts[1:], strict=False)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, last - first), pa.array(digests, pa.binary()),
-                     pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(found.view(np.int64)))],
-                    ["doc_id", "digest", "shingles"])
-
-    return rows.mapInArrow(sets, "doc_id long, digest binary, shingles array<long>")
-
-
 def _least_overlap(size: Column) -> Column:
     """Shingles that a set of this size must share with any set it links to."""
     return F.ceil(size * 3 / 4).cast("int")
 
 
 def signatures(sets: DataFrame) -> DataFrame:
-    """Keys of which any two linked sets share one: ``key``, ``id``, ``n``, ``most`` and ``worth``.
+    """Keys of which any two linked sets share one: ``key``, ``worth``, ``n``, ``id`` and ``most``.
 
     ``sets`` has ``id`` and ``shingles``.  Shingles are taken from the rarest on.  Two linked sets share so many that
     the first one they share stands near the start of both: large (heavy) sets enter the inverted lists of these first
@@ -158,81 +129,15 @@ def signatures(sets: DataFrame) -> DataFrame:
     worth = F.col("held") / F.col("n")
     lists = (ordered.where(F.col("n") > F.floor(F.lit(light) * 3 / 4))
              .select("id", "n", "held", F.posexplode(F.slice("start", 1, F.col("spare") + 1)).alias("place", "r"))
-             .select(F.col("r.shingle").alias("key"), "id", "n", most.alias("most"), worth.alias("worth")))
+             .select(F.col("r.shingle").alias("key"), worth.alias("worth"), "n", "id", most.alias("most")))
     pairs = (ordered.where(F.col("n").between(2, light))
              .select("id", "n", "held", "start", F.posexplode("start").alias("place", "r"))
              .select("id", "n", "held", "place", "r", F.explode(F.slice("start", F.col("place") + 2, MOST_LIGHT)).alias("q"))
-             .select(F.xxhash64("r.shingle", "q.shingle").alias("key"), "id", "n", most.alias("most"),
-                     worth.alias("worth")))
+             .select(F.xxhash64("r.shingle", "q.shingle").alias("key"), worth.alias("worth"), "n", "id",
+                     most.alias("most")))
     return lists.unionByName(pairs)
 
 
-def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs (``a``, ``b``) whose sets have a Jaccard similarity of 0.75 or more.
-
-    The pairs are written first: where they are few, their known size lets Spark send them to the sets, and only sets
-    that stand in a pair are shuffled.
-    """
-    pairs = saved(pairs)
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
-    right = (sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
-             .join(pairs.select("b"), "b", "left_semi"))
-    both = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where(100 * both >= 75 * (F.size("left") + F.size("right") - both)).select("a", "b"))
-
-
-def set_components(sets: DataFrame) -> DataFrame:
-    """Smallest id that each linked set reaches: ``id``, ``component``; sets without a link are left out.
-
-    Sets that share a key are not all compared with each other.  In each round, every key compares its sets with one
-    of them, the hub, and the hub leaves the key.  The first hub is the set of whose shingles the most are common:
-    among edited copies that is mostly the original.  Sets in one component need no further comparison, so later hubs
-    come from the key's smallest component, which leaves the key soon.  Once the pairs of different components that
-    the first round leaves are no more than a few for each key entry, all of them are compared; that number grows with
-    each round, so a few rounds suffice.
-    """
-    entries = saved(signatures(sets).withColumn("component", F.col("id")))
-    few = 8 * entries.count()
-    budget, links, known = 0, None, 0
-    while True:
-        set_of_key = F.struct("worth", "n", "id", "component", "most")
-        groups = saved(
-            entries.groupBy("key", "component").agg(F.count(F.lit(1)).alias("m"), F.max(set_of_key).alias("hub"))
-            .groupBy("key").agg(F.sum("m").alias("m"), F.sum(F.col("m") * F.col("m")).alias("inside"),
-                                F.max(F.struct(-F.col("m"), "hub")).alias("smallest"),
-                                F.max(F.struct("m", "component")).alias("largest"))
-            .where("m * m > inside")
-            .select("key", "smallest.hub", F.col("largest.component").alias("largest"),
-                    ((F.col("m") * F.col("m") - F.col("inside")) / 2).alias("pairs")))
-        left = groups.agg(F.sum("pairs")).first()[0]
-        if not left:
-            break
-        entries = entries.join(groups.drop("pairs"), "key")
-        if left <= budget:
-            # All sets of a key meet those outside its largest component, so its copies never meet each other.
-            others = entries.where("component <> largest").select("key", set_of_key.alias("hub"))
-            entries = entries.drop("hub").join(others, "key")
-        pairs = entries.where((F.col("component") != F.col("hub.component")) & (F.col("n") <= F.col("hub.most"))
-                              & (F.col("hub.n") <= F.col("most")))
-        found = saved(linked(pairs.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"))
-                             .distinct(), sets))
-        links = found if links is None else links.union(found)
-        if left <= budget:
-            break
-        entries = entries.where(F.col("id") != F.col("hub.id")).drop("hub", "largest")
-        new = found.count()
-        if 10 * new > known:  # a few links more would spare hardly any comparison
-            entries = (entries.drop("component").join(connected(links), "id", "left")
-                       .withColumn("component", F.coalesce("component", "id")))
-        entries = saved(entries)
-        known += new
-        budget = max(few, 4 * budget)
-    if links is None:
-        return sets.select("id", F.col("id").alias("component")).limit(0)
-    return connected(links)
-
-
 def link_near_copies(rows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Size of each row's shingle set and the smallest key that it reaches by links: Jaccard similarity >= 0.75.
 
@@ -246,17 +151,17 @@ def link_near_copies(rows: DataFrame, key: str = "doc_id", text: str = "text") -
     rows = rows.select(F.col(f"`{key}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text")
                        ).where("doc_id is not null")
     sizes = saved(shared_counts(rows))
-    able = sizes.where("n_shingles > 0 and 4 * shared >= 3 * n_shingles").select("doc_id")
-    sets = saved(shingle_sets(rows.join(able, "doc_id", "left_semi")))
+    able = saved(id_masks(sizes.where("n_shingles > 0 and 4 * shared >= 3 * n_shingles")))
+    sets = saved(shingle_sets(having_ids(rows, able), WORDS), able)
     classes = saved(sets.groupBy("digest").agg(F.min("doc_id").alias("id")))
-    firsts = classes.select(F.col("id").alias("doc_id"))
-    components = set_components(sets.join(firsts, "doc_id", "left_semi").select(
-        F.col("doc_id").alias("id"), "shingles"))
-    reached = (sets.select("doc_id", "digest").join(classes, "digest")
-               .join(components, "id", "left")
-               .groupBy("doc_id").agg(F.min(F.coalesce("component", "id")).alias("reached")))
-    return sizes.join(reached, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("reached", "doc_id").alias("component_id"))
+    firsts = saved(id_masks(classes.select(F.col("id").alias("doc_id"))))
+    apart = having_ids(sets, firsts).select(F.col("doc_id").alias("id"), "shingles")
+    # Among edited copies the set of whose shingles the most are common is mostly the original, so it is the first hub.
+    components = components_within_groups(
+        signatures(apart), lambda other: (F.col("n") <= other["most"]) & (other["n"] <= F.col("most")),
+        lambda pairs: alike(pairs, apart, 75))
+    return sizes.join(reached(sets, classes, components), "doc_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def document_links(spark: SparkSession, tables_dir: str) -> DataFrame:
