@@ -36,8 +36,8 @@ def components_within_groups(entries: DataFrame, possible: Callable[[Column], Co
     """Smallest id that each linked id reaches, where only members of one group can link; None without any link.
 
     ``entries`` has ``key`` (the group), ``id`` and columns on the member; an id can stand in many groups.  ``possible``
-    tells from an entry's columns and another's (a struct) whether the two can link at all, ``linked`` picks the linked
-    ones of the pairs ``a``, ``b``.
+    tells from an entry's columns and another's (a struct) whether the two can link at all, ``linked`` gives a saved
+    table of those of the pairs ``a``, ``b`` that link.
 
     Members of a group are not all compared with each other.  In each round, every group compares its members with one
     of them, the hub, and the hub leaves the group.  The first hub is the one that is largest by its columns after the
@@ -71,7 +71,8 @@ def components_within_groups(entries: DataFrame, possible: Callable[[Column], Co
         pairs = met.where((F.col("component") != F.col("hub.component")) & possible(F.col("hub")))
         # Where the pairs are few, their known size lets Spark send them to what ``linked`` joins them with.
         pairs = saved(pairs.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct())
-        tables.append(saved(linked(pairs), pairs))
+        tables.append(linked(pairs))
+        drop(pairs)
         if left <= budget:
             drop(entries, groups)
             break

@@ -155,10 +155,10 @@ def link_near_copies(rows: DataFrame, key: str = "doc_id", text: str = "text") -
     sets = saved(shingle_sets(having_ids(rows, able), WORDS), able)
     classes = saved(sets.groupBy("digest").agg(F.min("doc_id").alias("id")))
     firsts = saved(id_masks(classes.select(F.col("id").alias("doc_id"))))
-    apart = having_ids(sets, firsts).select(F.col("doc_id").alias("id"), "shingles")
+    apart = having_ids(sets, firsts)
     # Among edited copies the set of whose shingles the most are common is mostly the original, so it is the first hub.
     components = components_within_groups(
-        signatures(apart), lambda other: (F.col("n") <= other["most"]) & (other["n"] <= F.col("most")),
+        signatures(apart.withColumnRenamed("doc_id", "id")), lambda other: (F.col("n") <= other["most"]) & (other["n"] <= F.col("most")),
         lambda pairs: alike(pairs, apart, 75))
     return sizes.join(reached(sets, classes, components), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -35,15 +35,20 @@ DEEPER = 4
 #: Members from which on a region is crowded.
 CROWD = 1000
 
+#: 64-bit words of a set's parity map: each shingle flips one bit, so two sets differ in no fewer shingles than bits.
+MAP_WORDS = 8
+
 #: Of 64 bits, one from each hash, so many agree at least between similar documents; the chance of fewer is one in
 #: two million at a similarity of 0.8.  Half of them agree by chance.
 SAME_BITS = 44
 
 _FACTORS = np.random.Generator(np.random.PCG64(61)).integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+_MAP = [f"b{k}" for k in range(MAP_WORDS)]
+
 
 def signatures(rows: DataFrame) -> DataFrame:
-    """Set size, digest, sketch and places in the forest of each row with ``doc_id`` and ``text``.
+    """Set size, digest, sketch, parity map and places in the forest of each row with ``doc_id`` and ``text``.
 
     ``sketch`` has one bit of each hash.  ``regions`` holds, for each order, a hash of the order and its first two
     hashes, ``deeper`` 16 bits of each hash that follows.
@@ -53,9 +58,14 @@ def signatures(rows: DataFrame) -> DataFrame:
             for first, last, found, starts in distinct_shingles(batch.column(1), WORDS):
                 sizes = np.diff(starts)
                 least = np.zeros((HASHES, last - first), np.uint64)
+                parity = np.zeros((MAP_WORDS, last - first), np.uint64)
                 if len(found):
+                    begin, held = starts[:-1][sizes > 0], sizes > 0
                     for k in range(HASHES):
-                        least[k, sizes > 0] = np.minimum.reduceat(found * _FACTORS[k], starts[:-1][sizes > 0])
+                        least[k, held] = np.minimum.reduceat(found * _FACTORS[k], begin)
+                    bits, word = np.uint64(1) << (found & np.uint64(63)), found >> np.uint64(6) & np.uint64(MAP_WORDS - 1)
+                    for k in range(MAP_WORDS):
+                        parity[k, held] = np.bitwise_xor.reduceat(bits * (word == k), begin)
                 least = mix(least)
                 sketch = np.packbits((least & np.uint64(1)).astype(np.uint8).T, axis=1).reshape(-1).view(np.int64)
                 regions = np.empty((last - first, ORDERS), np.uint64)
@@ -68,33 +78,37 @@ def signatures(rows: DataFrame) -> DataFrame:
                 at = pa.array(np.arange(last - first + 1) * ORDERS, pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, last - first), pa.array(sizes), digests(found, starts), pa.array(sketch),
+                     pa.StructArray.from_arrays([pa.array(p.view(np.int64)) for p in parity], list(_MAP)),
                      *(pa.ListArray.from_arrays(at, pa.array(x.reshape(-1).view(np.int64))) for x in (regions, deeper))],
-                    ["doc_id", "n_shingles", "digest", "sketch", "regions", "deeper"])
+                    ["doc_id", "n_shingles", "digest", "sketch", "parity", "regions", "deeper"])
 
     return rows.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, digest binary, sketch long, regions array<long>, deeper array<long>")
+        sign, f"doc_id long, n_shingles long, digest binary, sketch long, parity struct<{', '.join(f'{b}: long' for b in _MAP)}>, "
+              "regions array<long>, deeper array<long>")
 
 
 def forest_regions(signed: DataFrame, crowd: int = CROWD) -> DataFrame:
-    """Regions of the forest with two members or more: ``key``, ``n``, ``id`` and ``sketch``.
+    """Regions of the forest with two members or more: ``key``, ``met``, ``n``, ``id``, ``sketch`` and ``parity``.
 
     A region with more than ``crowd`` members is split by one more hash of its order, and again up to the last one.
+    ``met`` counts the members of all regions of a document; among edited copies it is largest for the original.
     """
-    entries = signed.select(F.col("n_shingles").alias("n"), F.col("doc_id").alias("id"), "sketch",
-                            F.explode(F.arrays_zip("regions", "deeper")).alias("at")).select(
-        F.col("at.regions").alias("key"), "n", "id", "sketch", F.col("at.deeper").alias("deeper"))
+    entries = signed.select(F.col("doc_id").alias("id"), F.explode(F.arrays_zip("regions", "deeper")).alias("at")).select(
+        F.col("at.regions").alias("key"), "id", F.col("at.deeper").alias("deeper"))
     settled = None
     for level in range(DEEPER + 1):
         members = entries.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-        met = saved(entries.join(members, "key"))
-        fits = met.where((F.col("members") <= crowd) | F.lit(level == DEEPER)).select("key", "n", "id", "sketch")
+        shared = saved(entries.join(members, "key"))
+        fits = shared.where((F.col("members") <= crowd) | F.lit(level == DEEPER)).select("key", "id", "members")
         settled = fits if settled is None else settled.union(fits)
-        entries = met.where(F.col("members") > crowd).drop("members")
+        entries = shared.where(F.col("members") > crowd).drop("members")
         if entries.isEmpty():
             break
         entries = entries.withColumn("key", F.xxhash64("key", F.shiftright("deeper", 16 * (DEEPER - 1 - level))
                                                        .bitwiseAND(0xFFFF), F.lit(level)))
-    return settled
+    met = settled.groupBy("id").agg(F.sum("members").alias("met")).join(
+        signed.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch", "parity"), "id")
+    return settled.join(met, "id").select("key", "met", "n", "id", "sketch", "parity")
 
 
 def link_similar(rows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -114,11 +128,13 @@ def link_similar(rows: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     firsts = saved(id_masks(classes.select(F.col("id").alias("doc_id"))))
     entries = saved(forest_regions(having_ids(full, firsts)))
     able = saved(id_masks(entries.select(F.col("id").alias("doc_id"))))
-    sets = saved(shingle_sets(having_ids(rows, able), WORDS), able, firsts).select(F.col("doc_id").alias("id"), "shingles")
+    sets = saved(shingle_sets(having_ids(rows, able), WORDS), able, firsts)
 
     def possible(other: Column) -> Column:
-        sizes = 100 * F.least("n", other["n"]) >= PERCENT * F.greatest("n", other["n"])
-        return sizes & (F.bit_count(F.col("sketch").bitwiseXOR(other["sketch"])) <= 64 - SAME_BITS)
+        differ = sum((F.bit_count(F.col(f"parity.{b}").bitwiseXOR(other["parity"][b])) for b in _MAP), F.lit(0))
+        return ((100 * F.least("n", other["n"]) >= PERCENT * F.greatest("n", other["n"]))
+                & (F.bit_count(F.col("sketch").bitwiseXOR(other["sketch"])) <= 64 - SAME_BITS)
+                & ((100 + PERCENT) * differ <= (100 - PERCENT) * (F.col("n") + other["n"])))
 
     components = components_within_groups(entries, possible, lambda pairs: alike(pairs, sets, PERCENT))
     drop(entries)

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listing_lake.llm.tables import having_ids, id_masks, saved
 from listing_lake.llm.text_arrays import shingles, text_slices, word_hashes
 
 
@@ -49,13 +50,14 @@ def shingle_sets(rows: DataFrame, size: int) -> DataFrame:
 
 
 def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (``a``, ``b``) whose sets share at least so many percent of all their shingles.
+    """Those of the pairs (``a``, ``b``) whose sets share at least so many percent of all their shingles, as a saved table.
 
-    Only sets that stand in a pair are shuffled.
+    ``sets`` has ``doc_id`` and ``shingles``.  Only sets that stand in a pair are shuffled.
     """
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
-    right = (sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
-             .join(pairs.select("b"), "b", "left_semi"))
+    masks = saved(id_masks(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))))
+    paired = having_ids(sets, masks)
+    left = paired.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
+    right = paired.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where(100 * both >= percent * (F.size("left") + F.size("right") - both)).select("a", "b"))
+    return saved(pairs.join(left, "a").join(right, "b")
+                 .where(100 * both >= percent * (F.size("left") + F.size("right") - both)).select("a", "b"), masks)
