@@ -7,7 +7,8 @@ lie below each other, so the node above any other at a given depth is known from
 Totals over all nodes below each node come from a centroid decomposition of the tree.  In every round each component is
 cut at its centroid, the deepest node that still has about half of the component below it.  What lies below the
 centroid is summed and added to the nodes on the way from it to the component's top, then the parts go on as components
-of their own.  Their weight halves each time, so a chain of a million turns takes some twenty rounds, not a million.
+of their own.  Their weight halves each time, so a chain of a million turns takes some ten rounds, not a million.  Parts
+of a few thousand turns are summed from the bottom up, each within one task.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,9 @@ from pyspark.sql import functions as F
 from listing_lake.llm.tables import drop, saved
 from listing_lake.session import table_path
 
+#: Power of two of the weight from which on a component is cut.
+SMALL = 12
+
 
 def numbered_turns(rows: DataFrame) -> DataFrame:
     """Each conversation's turns in order: ``conv_id``, ``place`` (from 1), ``turns``, ``content`` (a hash), ``chars``."""
@@ -94,43 +99,75 @@ def build_trie(turns: DataFrame) -> Trie:
                 path.where("depth = turns").select(F.col("named").alias("conv"), "depth", F.col("conv").alias("ended")))
 
 
-def branch_totals(nodes: DataFrame, above: DataFrame, values: list[str]) -> DataFrame:
+def branch_totals(nodes: DataFrame, above: DataFrame, values: list[str], small: int = SMALL) -> DataFrame:
     """Sums of each value over a node and all below it: ``conv``, ``depth`` and the sums under the values' names.
 
-    ``nodes`` has ``conv``, ``depth``, the values, and ``weight``, which counts what lies below a node (itself included)
-    so that it is the sum of positive weights.
+    ``nodes`` has ``conv``, ``depth``, ``parent``, the values, and ``weight``, which counts what lies below a node
+    (itself included) so that it is the sum of positive weights.  Components that weigh under 2 to the power of
+    ``small`` are not cut any further but summed by ``small_totals``.
     """
     top = ["top_conv", "top_depth"]
-    state = nodes.select("conv", "depth", "weight", F.lit(0).cast("long").alias(top[0]), F.lit(-1).alias(top[1]),
+    state = nodes.select("conv", "depth", "parent", "weight", F.lit(0).cast("long").alias(top[0]), F.lit(-1).alias(top[1]),
                          *values, *(F.lit(0).cast("long").alias(f"{v}_below") for v in values))
-    finished, tables = None, []
+    light, finished, tables = [], [], []
     while True:
         # Nodes with more than half of the largest power of two in their component lie on one path; the last is cut.
-        centroids = state.groupBy(*top).agg(F.max(F.struct(
+        # Components do not overlap, so few are heavy enough to be cut.
+        cuts = saved(state.groupBy(*top).agg(F.max(F.struct(
             F.floor(F.log2("weight")).alias("size"), (-F.col("weight")).alias("less"), "conv", "depth")).alias("cut"))
-        met = state.join(centroids, top)
+            .where(F.col("cut.size") >= small))
+        tables.append(cuts)
+        light.append(state.join(cuts, top, "left_anti").drop("weight"))
+        if cuts.isEmpty():
+            break
         deeper = F.col("depth") >= F.col("cut.depth")
-        lookup = met.withColumn("of", F.when(deeper, F.col("conv")).otherwise(F.col("cut.conv"))).withColumn(
+        lookup = state.join(cuts, top).withColumn("of", F.when(deeper, F.col("conv")).otherwise(F.col("cut.conv"))).withColumn(
             "at", F.least("depth", "cut.depth")).join(
             above.select(F.col("conv").alias("of"), F.col("depth").alias("at"), "named", "next"), ["of", "at"], "left")
-        placed = (lookup.withColumn("named", F.coalesce("named", "of"))
-                  .withColumn("below", deeper & (F.col("named") == F.col("cut.conv")))
-                  .withColumn("over", ~deeper & (F.col("named") == F.col("conv")))
-                  .withColumn("final", F.col("below") & (F.col("depth") == F.col("cut.depth"))))
-        sums = placed.where("below").groupBy(*top).agg(*(F.sum(v).alias(f"{v}_sum") for v in values))
+        placed = saved(lookup.withColumn("named", F.coalesce("named", "of"))
+                       .withColumn("below", deeper & (F.col("named") == F.col("cut.conv")))
+                       .withColumn("over", ~deeper & (F.col("named") == F.col("conv")))
+                       .withColumn("final", F.col("below") & (F.col("depth") == F.col("cut.depth"))))
+        sums = saved(placed.where("below").groupBy(*top).agg(*(F.sum(v).alias(f"{v}_sum") for v in values)))
         moved = F.col("below") & ~F.col("final")
         state = saved(placed.join(sums, top).select(
-            "conv", "depth", (F.col("weight") + F.when(F.col("over"), F.col("cut.less")).otherwise(0)).alias("weight"),
+            "conv", "depth", "parent",
+            (F.col("weight") + F.when(F.col("over"), F.col("cut.less")).otherwise(0)).alias("weight"),
             F.when(moved, F.coalesce("next", "conv")).otherwise(F.col(top[0])).alias(top[0]),
             F.when(moved, F.col("cut.depth") + 1).otherwise(F.col(top[1])).alias(top[1]), *values,
             *((F.col(f"{v}_below") + F.when(F.col("over") | F.col("final"), F.col(f"{v}_sum")).otherwise(0)).alias(f"{v}_below")
-              for v in values), "final"))
+              for v in values), "final"), placed, sums)
         tables.append(state)
-        done = state.where("final").select("conv", "depth", *(F.col(f"{v}_below").alias(v) for v in values))
-        finished = done if finished is None else finished.union(done)
+        finished.append(state.where("final").select("conv", "depth", *(F.col(f"{v}_below").alias(v) for v in values)))
         state = state.where("not final").drop("final")
-        if state.isEmpty():
-            return saved(finished, *tables)
+    return saved(reduce(DataFrame.union, [small_totals(reduce(DataFrame.union, light), values), *finished]), *tables)
+
+
+def small_totals(nodes: DataFrame, values: list[str]) -> DataFrame:
+    """Sums over each node's part of its component, plus what was cut off below it (``<value>_below``).
+
+    Nodes of a component stand together from the deepest up, so each hands its sum to its parent and is done.
+    """
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        component, waiting = None, {}
+        for batch in batches:
+            out = []
+            for conv, depth, parent, top_conv, top_depth, *own in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if component != (top_conv, top_depth):
+                    component, waiting = (top_conv, top_depth), {}
+                total = [x + y for x, y in zip(own, waiting.pop((conv, depth), [0] * len(values)), strict=False)]
+                over = waiting.setdefault((parent, depth - 1), [0] * len(values))
+                for k, x in enumerate(total):
+                    over[k] += x
+                out.append((conv, depth, *(x + y for x, y in zip(total, own[len(values):], strict=True))))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(
+                    zip(*out, strict=True), [pa.int64(), pa.int32(), *[pa.int64()] * len(values)], strict=True)],
+                    ["conv", "depth", *values])
+
+    ordered = (nodes.select("conv", "depth", "parent", "top_conv", "top_depth", *values, *(f"{v}_below" for v in values))
+               .repartition("top_conv", "top_depth").sortWithinPartitions("top_conv", "top_depth", F.col("depth").desc()))
+    return ordered.mapInArrow(add_up, f"conv long, depth int, {', '.join(f'{v} long' for v in values)}")
 
 
 def ends_digests(ends: DataFrame) -> DataFrame:
@@ -173,7 +210,7 @@ def summarise_trie(trie: Trie) -> DataFrame:
                                                     ).agg(F.count(F.lit(1)).alias("n_children"))
     nodes = saved(trie.nodes.join(parents, ["conv", "depth"], "left").fillna(0, "n_children"))
     totals = branch_totals(
-        nodes.select("conv", "depth", "weight", (F.col("n_children") == 0).cast("long").alias("n_leaves"),
+        nodes.select("conv", "depth", "parent", "weight", (F.col("n_children") == 0).cast("long").alias("n_leaves"),
                      ((F.col("n_convs") - 1) * F.col("chars")).alias("saved_tokens")),
         trie.above, ["n_leaves", "saved_tokens"])
     return (nodes.join(totals, ["conv", "depth"]).join(ends_digests(trie.ends), ["conv", "depth"], "left")

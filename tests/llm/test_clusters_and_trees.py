@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from listing_lake.llm.lsh_forest import forest_regions, link_similar, signatures
 from listing_lake.llm.pivot_clusters import cluster_vectors
-from listing_lake.llm.prefix_trie import build_trie, numbered_turns, regrown, summarise_trie
+from listing_lake.llm.prefix_trie import branch_totals, build_trie, numbered_turns, regrown, summarise_trie
 
 
 def plain_clusters(vectors, clusters, rounds, seed):
@@ -97,11 +97,16 @@ def test_crowded_regions_are_split_by_further_hashes(spark, similar_texts):
     assert split.agg(F.min("count")).first()[0] >= 2
 
 
-def plain_tree(talks):
-    members, children = defaultdict(list), defaultdict(int)
+def plain_nodes(talks):
+    members = defaultdict(list)
     for i, turns in talks.items():
         for d in range(len(turns) + 1):
             members[tuple(turns[:d])].append(i)
+    return members
+
+
+def plain_tree(talks):
+    members, children = plain_nodes(talks), defaultdict(int)
     leaves, saved_chars = defaultdict(int), defaultdict(int)
     for node in members:
         if node:
@@ -133,5 +138,12 @@ def test_conversation_tree(spark):
     turns = numbered_turns(table)
     trie = build_trie(regrown(turns, F.col("conv_id") % 4, F.col("conv_id") - F.col("conv_id") % 7, 3))
     assert {tuple(r) for r in summarise_trie(trie).collect()} == plain_tree(talks)
+    for small in (1, 5):  # cut down to single nodes, and to parts that are summed at once
+        found = branch_totals(trie.nodes.withColumn("one", F.lit(1).cast("long")), trie.above, ["one"], small).collect()
+        members, below = plain_nodes(talks), defaultdict(int)
+        for node in members:
+            for d in range(len(node) + 1):
+                below[min(members[node[:d]]), d] += 1
+        assert {(r.conv, r.depth): r.one for r in found} == below
     none = regrown(turns.limit(0), F.lit(1), F.col("conv_id"), 1)
     assert summarise_trie(build_trie(none)).collect() == []
