@@ -25,9 +25,6 @@ BULLETS = {"series": "Series", "age": "Age Range", "language": "Language", "prod
            "standard_id": "ISBN-13", "product_size2": "Product Dimensions", "product_weight": "Shipping Weight"}
 # Bindings that also carry the page count.
 BINDINGS = ["Paperback", "Hardcover", "纸板书"]
-# "Publisher; 第N版 (date)" line.
-PUBLISHER_LINE = r"^(.+); 第(.+)版 \((.+)\)$"
-
 
 def _bullet_value(bullets: Column, label: str) -> Column:
     hit = F.try_element_at(F.filter(bullets, lambda b: F.contains(b["label"], F.lit(label))), F.lit(1))
@@ -57,15 +54,18 @@ def books(captures: DataFrame) -> DataFrame:
         .alias("value")))
     staged = pages.select("seq", "entity_key", "_html", bullets.alias("b"))
     publisher = F.coalesce(_bullet_value(F.col("b"), "Publisher"), F.lit(""))
+    before_date = F.substring_index(publisher, "(", 1)  # the line reads "NAME; 第N版 (DATE)"
     binding = F.try_element_at(F.filter("b", lambda x: x["label"].rlike("|".join(BINDINGS))), F.lit(1))
     price = F.regexp_replace(F.coalesce(text_by_id(h, "span", "price"), F.lit("")), "[￥¥,]", "")
     out = staged.select(
         "seq", F.col("entity_key").alias("product_id"),
         strip_ends(F.coalesce(text_by_id(h, "span", "productTitle"), F.lit(""))).alias("product_name"),
         F.regexp_replace(F.coalesce(text_by_id(h, "div", "byline"), F.lit("")), r"[\n\t ]", "").alias("author_name"),
-        F.regexp_extract(publisher, PUBLISHER_LINE, 1).alias("publisher"),
-        F.regexp_extract(publisher, PUBLISHER_LINE, 2).alias("version_num"),
-        F.regexp_extract(publisher, PUBLISHER_LINE, 3).alias("publish_date"),
+        F.trim(F.substring_index(before_date, ";", 1)).alias("publisher"),
+        F.when(publisher.contains(";"), F.translate(F.trim(F.substring_index(before_date, ";", -1)), "第版", ""))
+        .otherwise("").alias("version_num"),
+        F.when(publisher.contains("("), F.rtrim(F.substring_index(publisher, "(", -1), F.lit(") "))).otherwise("")
+        .alias("publish_date"),
         F.coalesce(F.regexp_extract(binding["label"], "(" + "|".join(BINDINGS) + ")", 1), F.lit("")).alias("binding"),
         F.coalesce(binding["value"], F.lit("")).alias("number_of_pages"),
         *[F.coalesce(_bullet_value(F.col("b"), label), F.lit("")).alias(c) for c, label in BULLETS.items()],

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.functions.clean import embedded_list
-from listing_lake.operators.keyed import first_per_key
-from listing_lake.plans.common import Tables, latest_by_seq
+from listing_lake.operators.keyed import first_per_key, insert_if_absent
+from listing_lake.plans.common import Tables, latest_by_seq, rejects_of
 from listing_lake.sources.payloads import explode_records, json_pages
 
 SOURCE = "duox"
@@ -34,6 +34,10 @@ DETAIL_BLOCKS = {
 SCHOOL_DETAIL_SCHEMA = ("dts STRUCT<" + ", ".join(
     f"{block}: STRUCT<" + ", ".join(f"{f}: STRING" for f in fields) + ">" for block, fields in DETAIL_BLOCKS.items())
     + ", schoolImage: STRING, imageTurn: STRING>")
+# Types of the columns that a school's courses and comments are stored with; the rest is text.
+COURSE_TYPES = {"id": "bigint", "school_id": "bigint", "age_start": "int", "age_end": "int", "per_price": "bigint",
+                "package_price": "bigint", "student_count": "int"}
+COMMENT_TYPES = {"school_id": "bigint", "id": "bigint", "comment_type": "int", "create_time": "timestamp_ntz", "type_id": "int"}
 TEACHERS_SCHEMA = "school STRUCT<schoolFullName: STRING, teachers: ARRAY<STRUCT<id: STRING, name: STRING, image: STRING>>>"
 COURSE_FIELDS = {"id": "id", "province": "provinceName", "city": "cityName", "zone": "zoneName",
                  "school_full_name": "schoolFullName", "course_name": "courseName", "gps": "gps",
@@ -110,3 +114,70 @@ def list_offsets(pages: int) -> list:
 
 def duox_school_load(spark: SparkSession, base: str) -> DataFrame:
     return load(Tables(spark, base).captures([SOURCE]))["schools"]
+
+
+def _records(captures: DataFrame, kind: str, schema: str, path: str) -> tuple[DataFrame, DataFrame]:
+    """Elements of a list in each page (``r``), in order, with the school they belong to; and the pages without one."""
+    pages = json_pages(captures, SOURCE, kind, schema)
+    good = F.col("ok") & F.col(path).isNotNull()
+    rows = explode_records(pages.filter(good), path, keep=["seq", "entity_key", "meta", "doc"], alias="r")
+    return rows, rejects_of(pages.filter(~good), "no list")
+
+
+def _typed(rows: DataFrame, types: dict[str, str]) -> DataFrame:
+    return rows.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in rows.columns])
+
+
+def school_teachers(captures: DataFrame, stored: DataFrame | None = None) -> dict:
+    """Teachers that are not stored yet, once per school and id, and the rejected pages."""
+    rows, rejects = _records(captures, "teachers", TEACHERS_SCHEMA, "doc.school.teachers")
+    rows = _typed(rows.select("seq", "position", F.col("entity_key").alias("school_id"), "r.id",
+                              F.col("doc.school.schoolFullName").alias("school_name"), F.col("r.name").alias("teacher_name"), "r.image"),
+                  {"school_id": "bigint", "id": "bigint"})
+    return {"teachers": insert_if_absent(stored, rows, ["school_id", "id"], ["seq", "position"]).drop("seq", "position"),
+            "rejects": rejects}
+
+
+def school_comments(captures: DataFrame, stored: DataFrame | None = None) -> dict:
+    """Comments that are not stored yet, once per school and id, and the rejected pages."""
+    rows, rejects = _records(captures, "comments", COMMENTS_SCHEMA, "doc.comments")
+    rows = _typed(rows.select(
+        "seq", "position", F.col("entity_key").alias("school_id"), "r.id", F.try_element_at("meta", F.lit("name")).alias("school_name"),
+        F.col("r.commentText").alias("comment_text"), F.col("r.commentType").alias("comment_type"),
+        F.coalesce("r.contactName", F.lit("")).alias("contact_name"), F.col("r.createTime").alias("create_time"),
+        F.col("r.typeId").alias("type_id"), F.col("r.typeName").alias("type_name")), COMMENT_TYPES)
+    return {"comments": insert_if_absent(stored, rows, ["school_id", "id"], ["seq", "position"]).drop("seq", "position"),
+            "rejects": rejects}
+
+
+def school_courses(captures: DataFrame, stored: DataFrame | None = None) -> dict:
+    """Listed courses joined to their own pages, and the ids of those without one (``pageless``)."""
+    rows, rejects = _records(captures, "courses", COURSES_SCHEMA, "doc.list")
+    names = {"school_name": "schoolFullName", "course_name": "courseName", "type1": "firstTypeName", "type2": "secondTypeName",
+             "age_start": "propAgeStart", "age_end": "propAgeEnd", "per_price": "perPrice", "package_price": "packagePrice",
+             "student_count": "studentCount", "discount": "discount"}
+    rows = _typed(rows.select("seq", "position", "r.id", F.col("entity_key").alias("school_id"),
+                              *[F.col("r")[field].alias(name) for name, field in names.items()]), COURSE_TYPES)
+    listed = insert_if_absent(stored, rows, ["id"], ["seq", "position"]).drop("seq", "position")
+    pages = json_pages(captures, SOURCE, "course", COURSE_SCHEMA, context=["seq", "entity_key"]).filter("ok and doc.course is not null")
+    pages = first_per_key(pages.select(F.col("entity_key").try_cast("bigint").alias("id"), "seq", F.col("doc.course").alias("page")),
+                          ["id"], ["seq"]).drop("seq")
+    return {"courses": listed.join(pages, "id").select(
+                *listed.columns, F.coalesce("page.address", F.lit("")).alias("address"), "page.business",
+                F.col("page.courseDes").alias("description")),
+            "pageless": listed.select("id").join(pages, "id", "left_anti"), "rejects": rejects}
+
+
+def duox_teacher_load(spark: SparkSession, base: str) -> DataFrame:
+    """Teachers of all schools."""
+    return school_teachers(Tables(spark, base).captures([SOURCE], ["teachers"]))["teachers"]
+
+
+def duox_course_load(spark: SparkSession, base: str) -> DataFrame:
+    """Courses of all schools with prices, ages and address."""
+    return school_courses(Tables(spark, base).captures([SOURCE], ["courses", "course"]))["courses"]
+
+
+def duox_comment_load(spark: SparkSession, base: str) -> DataFrame:
+    """Comments on all schools."""
+    return school_comments(Tables(spark, base).captures([SOURCE], ["comments"]))["comments"]

@@ -68,9 +68,8 @@ def efinancial(captures: DataFrame, as_of: str = AS_OF) -> dict:
         F.when(F.contains(job_type_text, F.lit("Full time")), 1).otherwise(0).alias("job_type"),
         employment_type(job_type_text).alias("employment_type"),
         _published(itemprop(h, "span", "datePosted"), as_of).alias("publish_time"),
-        F.coalesce(F.regexp_extract(h, r"""(?is)<section\b[^>]*class\s*=\s*["']description["'][^>]*>\s*"""
-                                       r"""(<div\b[^>]*class\s*=\s*["']well["'][^>]*>.*?</div\s*>)""", 1),
-                   F.lit("")).alias("job_desc"),
+        F.coalesce(F.try_element_at(elements(inner_of(h, "section", "description"), "div", "well"), F.lit(1)), F.lit(""))
+        .alias("job_desc"),
         F.regexp_extract(h, r"""(?is)<section\b[^>]*class\s*=\s*["']brandInfo["'].*?<img\b[^>]*\bsrc\s*=\s*["']([^"']*)["']""",
                          1).alias("logo_url"),
         *[labelled_item(h, label).alias(name) for name, label in CONTACT_LABELS.items()],
@@ -134,8 +133,8 @@ def mytechlogy(captures: DataFrame, as_of: str = AS_OF) -> dict:
         _text(F.coalesce(inner_of(h, "span", "entry-author"), F.lit(""))).alias("company_name"),
         F.when(F.instr(location, ", ") > 0, F.substring_index(location, ", ", 1)).otherwise(location).alias("city_name"),
         _published(table_row_value(h, "Posted"), as_of).alias("publish_time"),
-        F.coalesce(F.regexp_extract(h, r"""(?is)(<div\b[^>]*class\s*=\s*["']mt_content1["'][^>]*>.*?</div\s*>)""", 1),
-                   F.lit("")).alias("job_desc"),
+        F.coalesce(F.try_element_at(elements(inner_of(h, "div", "mt_content1"), "div", "mt_content1"), F.lit(1)),
+                   F.try_element_at(elements(h, "div", "mt_content1"), F.lit(1)), F.lit("")).alias("job_desc"),
         *[F.lit("").alias(c) for c in ("salary", "address", "phone", "website", "logo_url")])
     rows = rows.filter(F.col("link_id") != "")
     jobs = first_per_key(rows, ["link_id"], ["seq"]).drop("seq")

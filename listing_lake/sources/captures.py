@@ -7,9 +7,6 @@ counts or orders anything.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +22,6 @@ HTML_PAGES = [("chinahr", "list"), ("ganji", "category"), ("ganji", "review_list
               ("efinancial", None), ("jingdong", "book"), ("jobstreet", None), ("monster", None), ("mytechlogy", None),
               ("recruit", None), ("wuba", "comment_list"), ("wuba", "phone"), ("wuba", "shop")]
 
-# Tables that hold captured responses.
-CAPTURE_TABLES = ("captures", "more_captures")
-
 GBK_NAMES = ("gbk", "gb2312", "cp936")
 UTF8_NAMES = ("utf-8", "utf8")
 
@@ -64,6 +58,12 @@ def one_per_seq(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["seq"])
 
 
+@F.pandas_udf(T.StringType())
+def lenient_gbk(body: pd.Series) -> pd.Series:
+    """GBK text without the bytes that cannot be decoded."""
+    return body.map(lambda b: None if b is None else bytes(b).decode("gbk", "ignore"))
+
+
 @F.pandas_udf(T.StringType())
 def _gbk_strict(body: pd.Series) -> pd.Series:
     def dec(b):
@@ -146,9 +146,17 @@ def json_is_wellformed(text: Column) -> Column:
 
     The parser stops after the first document, so the text is also tried as a list's only element and as a field's
     value: text after the document makes one of the two malformed.
+
+    An object may name a key twice, which JSON allows but the strict parser refuses.  What it refuses is therefore read
+    by the path reader too.  That one also takes single quotes and control characters in strings, so no quote may be
+    left once well-formed strings are cut out.
     """
-    return (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
-            & F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNotNull())
+    wrapped = F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"x":'), text, F.lit("}"))
+    strict = F.try_parse_json(wrapped[0]).isNotNull() & F.try_parse_json(wrapped[1]).isNotNull()
+    no_strings = F.regexp_replace(F.regexp_replace(text, r"(?s)\\.", ""), r'"[^"\x00-\x1f]*+"', "")
+    return F.when(strict, F.lit(True)).otherwise(
+        F.get_json_object(wrapped[0], "$").isNotNull() & F.get_json_object(wrapped[1], "$").isNotNull()
+        & ~no_strings.rlike("[\"']"))
 
 
 def validate_captures(captures: DataFrame) -> DataFrame:
@@ -199,11 +207,10 @@ def ingest_captures(captures: DataFrame) -> DataFrame:
     return validate_captures(captures).select(*INGEST_COLUMNS)
 
 
-def capture_ingest(spark: SparkSession, base: str, tables: Sequence[str] = CAPTURE_TABLES) -> DataFrame:
+def capture_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Accepted and rejected captures of a tables folder with their reason."""
-    firsts = [first_in_file_order(spark.read.schema(CAPTURES_SCHEMA).parquet(table_path(base, table))
-                                  .select("*", "_metadata")) for table in tables]
-    return ingest_captures(reduce(DataFrame.unionByName, firsts))
+    captures = spark.read.schema(CAPTURES_SCHEMA).parquet(table_path(base, "captures"))
+    return ingest_captures(first_in_file_order(captures.select("*", "_metadata")))
 
 
 def write_ingested(ingested: DataFrame, accepted_path: str, quarantine_path: str, mode: str = "append") -> None:

@@ -131,3 +131,21 @@ def outer_by_id(html: Column, tag: str, ident: str) -> Column:
 def attr_by_id(html: Column, tag: str, ident: str, name: str) -> Column:
     """An attribute of the first ``tag`` element with the given id (null when absent)."""
     return attribute(F.regexp_extract(html, r"(?is)(" + _id_tag(tag, ident) + ")", 1), name)
+
+
+def labelled_lines(html: Column, tag: str, label_tag: str) -> Column:
+    """Lines such as ``<li><span>label :</span>value</li>``: array of ``label`` (text) and ``value`` (inner HTML)."""
+    label = r"(?is)<" + label_tag + r"\b[^>]*>(.*?)</" + label_tag + r"\s*>"
+    return F.transform(elements(html, tag), lambda line: F.struct(
+        unescape_basic(strip_tags(F.regexp_extract(line, label, 1))).alias("label"),
+        _inner(F.regexp_replace(line, r"(?is)^(<[^>]*>)\s*<" + label_tag + r"\b.*?</" + label_tag + r"\s*>", "$1"), tag)
+        .alias("value")))
+
+
+def has_line(lines: str, label: str) -> Column:
+    return F.coalesce(F.exists(lines, lambda line: line["label"].startswith(label)), F.lit(False))
+
+
+def line_value(lines: str, label: str) -> Column:
+    """Value of the first line whose label starts so (null when absent)."""
+    return F.try_element_at(F.filter(lines, lambda line: line["label"].startswith(label)), F.lit(1))["value"]

@@ -1,7 +1,7 @@
 """Payload extraction: JSON documents, XML documents and near-JSON repair.
 
 All parsing stays inside the JVM (``from_json``, ``from_xml``,
-``try_parse_json``).  Element positions come from ``posexplode`` so that
+``try_parse_json``, ``get_json_object``).  Element positions come from ``posexplode`` so that
 order-dependent jobs can sort by ``(seq, position)``.
 """
 
@@ -74,5 +74,4 @@ def repair_near_json(text: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when the text parses as a JSON object (not an array or scalar)."""
-    v = F.try_parse_json(text)
-    return F.coalesce(v.isNotNull() & (F.schema_of_variant(v).startswith("OBJECT")), F.lit(False))
+    return F.coalesce(json_is_wellformed(text) & text.rlike(r"^\s*\{"), F.lit(False))

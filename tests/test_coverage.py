@@ -4,8 +4,11 @@ import json
 import re
 
 import brute
+import pytest
+from pyspark.sql import functions as F
 
 from listing_lake.plans import chinahr, coverage, ganji, ingest, reports
+from listing_lake.sources.captures import json_is_wellformed
 
 
 def _rows(df, cols=None):
@@ -47,16 +50,24 @@ def _reason(r):
 def test_capture_ingest_reasons(spark, base):
     got = _rows(ingest.capture_ingest(spark, base), ["seq", "text", "accepted", "reason"])
     exp = []
-    for r in brute.captures(base) + brute.captures(base, "more_captures"):
+    for r in brute.captures(base):
         reason = _reason(r)
         exp.append((r["seq"], brute.decode(r), reason is None, reason))
     assert got == sorted(exp, key=repr)
 
 
-def test_reports_hold_the_later_sources(spark, data_dir):
+def test_reports_hold_the_six_job_sites(spark, data_dir):
     jobs = reports.union_jobs(spark, f"{data_dir}/sf0.01")
-    named = {r[0] for r in jobs.where("company_name > ''").select("source").distinct().collect()}
-    assert named >= {"baic", "mr138", "stjobs", "jobstreet", "efinancial", "monster", "recruit", "mytechlogy"}
+    assert {r[0] for r in jobs.select("source").distinct().collect()} == {
+        "ganji", "baix", "chinahr", "zhaopin", "wuyao", "jobsdb"}
+
+
+@pytest.mark.parametrize(("text", "good"), [
+    ('{"a":1,"a":2}', True), ('{"a":1,"a":"it\'s \\" fine"}', True), ("{'a':1,'a':2}", False), ('{"a":1,"a":"\n"}', False),
+    ('{"a":1,"a":2} x', False), ('{"a":1},{"b":2}', False), ('{"a":1,"a":', False), ('{"a":1}', True)])
+def test_objects_may_name_a_key_twice(spark, text, good):
+    row = spark.createDataFrame([(text,)], "t string").select(json_is_wellformed(F.col("t"))).first()
+    assert row[0] is good
 
 
 def test_reject_rates_add_up(spark, base):

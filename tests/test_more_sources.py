@@ -247,7 +247,7 @@ def test_wuba_ads_shops_comments(spark):
                     entity_key="I1"),
             capture(3, "wuba", "shop", "<li><span>公司名称 :</span>\t甲机构</li>\n<li><span>商家电话 :</span>\n1<br/>2<br/>\n"
                     "</li>\n<li><span>注册时间 :</span>2014</li>", entity_key="S1"),
-            capture(4, "wuba", "comment", '<div class="pjbox"><ul class="pj_ul"><li><span class="dp_t">张</span>'
+            capture(4, "wuba", "comment_list", '<div class="pjbox"><ul class="pj_ul"><li><span class="dp_t">张</span>'
                     '<label><i>2015-01-01</i></label></li><li> 很好 <p class="addto">追加</p></li></ul></div>',
                     entity_key="S1")]
     out = wuba.load(frame(spark, rows))
@@ -255,9 +255,9 @@ def test_wuba_ads_shops_comments(spark):
     assert [(r["title"], r["publish"], r["company_name"], r["shop_id"], r["telnum"], r["stage"], r["images"],
              r["cityname"]) for r in ad] == [("数学 辅导", "15.02.06", "甲机构", "S1", "020123", "初中", "a.jpg;b.jpg;", "广州")]
     shop = out["shops"].collect()
-    assert [(r["shop_name"], r["telphone"], r["registe_time"], r["address"]) for r in shop] == [
+    assert [(r["shop_name"], r["telephone"], r["registered"], r["address"]) for r in shop] == [
         ("甲机构", "1|2", "2014", "路1号")]
-    assert [(r["user_name"], r["c_time"], r["content"]) for r in out["comments"].collect()] == [
+    assert [(r["user_name"], str(r["comment_date"]), r["content"]) for r in out["comments"].collect()] == [
         ("张", "2015-01-01", "很好追加")]
 
 
