@@ -9,10 +9,12 @@ Character references in text are decoded with :func:`unescape_basic`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Named character references decoded in extracted text, and their characters; the ampersand comes last.
+# Named character references decoded in extracted text, and their characters.
 NAMED_REFERENCES = {"nbsp": " ", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "yen": "¥", "middot": "·",
                     "mdash": "—", "ndash": "–", "ldquo": "“", "rdquo": "”", "lsquo": "‘", "rsquo": "’",
                     "hellip": "…", "bull": "•", "times": "×", "copy": "©", "reg": "®", "trade": "™", "deg": "°",
@@ -33,29 +35,44 @@ def open_tag(tag: str, cls: str | None = None, attr: str | None = None) -> str:
     return r"<" + tag + r"\b" + inner + r">"
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it.
+
+    Without this an expression over text that is cut out of text repeats all its parts each time it is named, and grows
+    with every step.
+    """
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _outer(html: Column, tag: str, opening: str) -> Column:
-    """Outer HTML of the outermost elements whose opening tag matches the pattern, in order."""
-    pieces = F.split(html, r"(?i)(?=<" + tag + r"\b|</" + tag + r"\s*>)", -1)
-    closing = r"(?is)^(</" + tag + r"\s*>).*"
+    """Outer HTML of the outermost elements whose opening tag matches the pattern, in order.
+
+    The fold keeps only the numbers of the pieces where an element starts and ends; their text is joined once at the end.
+    """
+    opens, closing = r"(?i)^<" + tag + r"\b", r"(?is)^(</" + tag + r"\s*>).*"
 
     def step(done: Column, piece: Column) -> Column:
-        open_, starts = done["depth"] > 0, piece.rlike("(?is)^" + opening)
+        open_ = done["depth"] > 0
         closes = open_ & piece.rlike(closing)
-        ended = closes & (done["depth"] == 1)
-        depth = (F.when(closes, done["depth"] - 1)
-                 .when(open_, done["depth"] + piece.rlike(r"(?i)^<" + tag + r"\b").cast("int"))
-                 .when(starts, F.lit(1)).otherwise(F.lit(0)))
-        last = F.concat(done["text"], F.regexp_replace(piece, closing, "$1"))
+        depth = (F.when(closes, done["depth"] - 1).when(open_, done["depth"] + piece.rlike(opens).cast("int"))
+                 .when(piece.rlike("(?is)^" + opening), F.lit(1)).otherwise(F.lit(0)))
+        place = done["place"] + 1
         return F.struct(
-            depth.alias("depth"),
-            F.when(ended, F.lit("")).when(open_, F.concat(done["text"], piece)).when(starts, piece)
-            .otherwise(F.lit("")).alias("text"),
-            F.when(ended, F.concat(done["found"], F.array(last))).otherwise(done["found"]).alias("found"))
+            place.alias("place"), depth.alias("depth"), F.when(open_, done["start"]).otherwise(place).alias("start"),
+            F.when(closes & (done["depth"] == 1), F.concat(done["found"], F.array(F.struct(
+                done["start"].alias("start"), place.alias("end"))))).otherwise(done["found"]).alias("found"))
 
-    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"),
-                     F.array().cast("array<string>").alias("found"))
-    folded = F.aggregate(pieces, start, step, lambda done: done["found"])
-    return F.when(html.rlike("(?is)" + opening), folded).when(html.isNotNull(), F.array().cast("array<string>"))
+    start = F.struct(F.lit(0).alias("place"), F.lit(0).alias("depth"), F.lit(0).alias("start"),
+                     F.array().cast("array<struct<start: int, end: int>>").alias("found"))
+
+    def cut(pieces: Column) -> Column:
+        return F.transform(F.aggregate(pieces, start, step, lambda done: done["found"]), lambda e: F.concat(
+            F.array_join(F.slice(pieces, e["start"], e["end"] - e["start"]), ""),
+            F.regexp_replace(F.element_at(pieces, e["end"]), closing, "$1")))
+
+    return bound(html, lambda h: F.when(h.rlike("(?is)" + opening), bound(
+        F.split(h, r"(?i)(?=<" + tag + r"\b|</" + tag + r"\s*>)", -1), cut))
+        .when(h.isNotNull(), F.array().cast("array<string>")))
 
 
 def _inner(outer: Column, tag: str) -> Column:
@@ -98,15 +115,17 @@ def _character(reference: Column) -> Column:
 
 
 def unescape_basic(text: Column) -> Column:
-    """Decode numeric and common named character references."""
-    numeric = r"(?i)&#(?:[0-9]{1,7}|x[0-9a-f]{1,6});"
-    found = F.transform(F.regexp_extract_all(text, F.lit(numeric), 0), _character)
-    joined = F.array_join(F.zip_with(F.split(text, numeric, -1), found, lambda gap, char: F.concat(
-        gap, F.coalesce(char, F.lit("")))), "")
-    out = F.when(text.contains("&#"), joined).otherwise(text)
-    for name, char in NAMED_REFERENCES.items():
-        out = F.replace(out, F.lit(f"&{name};"), F.lit(char))
-    return out
+    """Decode numeric and common named character references, each once."""
+    reference = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|" + "|".join(NAMED_REFERENCES) + ");"
+    named = F.create_map(*[F.lit(x) for name, char in NAMED_REFERENCES.items() for x in (f"&{name};", char)])
+
+    def decoded(t: Column) -> Column:
+        found = F.transform(F.regexp_extract_all(t, F.lit(reference), 0), lambda r: F.coalesce(
+            F.try_element_at(named, r), _character(r)))
+        return F.array_join(F.zip_with(F.split(t, reference, -1), found, lambda gap, char: F.concat(
+            gap, F.coalesce(char, F.lit("")))), "")
+
+    return bound(text, lambda t: F.when(t.contains("&"), decoded(t)).otherwise(t))
 
 
 def text_of(fragment: Column, tag: str, cls: str | None = None, attr: str | None = None) -> Column:
