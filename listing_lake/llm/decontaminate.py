@@ -22,6 +22,9 @@ INDEX_ITEMS = 20_000
 #: Items per block of a posting list, each with its own largest weight.
 BLOCK = 2
 
+#: Sums of half passages by blocks of items that are held at a time.
+REACH_CELLS = 1 << 20
+
 #: Share of an item's own BM25 score that a passage must reach to be compared with it word by word.
 LEAST_SCORE = 0.7
 
@@ -134,6 +137,31 @@ class ItemIndex:
                     open_.append((self.lists[word][0][at], at, word))
         return found
 
+    def _reachable(self, place: np.ndarray, starts: np.ndarray, first_half: np.ndarray, half: np.ndarray,
+                   double: np.ndarray) -> np.ndarray:
+        """Passages whose words can reach the limit in some block of items.
+
+        ``half`` is the first half passage of each, ``double`` tells whether it has a second one.  The largest weights
+        of each block of items are summed over each half passage, for so many halves at a time that the sums stay small
+        however long the text is.
+        """
+        at = np.flatnonzero((place < len(self.vocabulary)) & ~self.common[place])
+        row = np.searchsorted(starts, at, "right") - 1
+        half_of = first_half[row] + (at - starts[row]) // self.longest
+        blocks = -(-len(self.items) // BLOCK)
+        group = max(1, REACH_CELLS // blocks)
+        found = []
+        for low in range(0, int(half[-1]) + 1 if len(half) else 0, group):
+            own = slice(*np.searchsorted(half_of, (low, low + group + 1)))
+            first, size = self.top_starts[place[at[own]]], np.diff(self.top_starts)[place[at[own]]]
+            picks = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+            reach = np.bincount(np.repeat(half_of[own] - low, size) * blocks + self.top_blocks[picks], self.top_weights[picks],
+                                minlength=(group + 1) * blocks).reshape(-1, blocks)
+            passages = np.arange(*np.searchsorted(half, (low, low + group)))
+            bound = reach[half[passages] - low] + np.where(double[passages, None], reach[half[passages] - low + 1], 0.0)
+            found.append(passages[(bound + self.common_most).max(axis=1, initial=0.0) >= LEAST_SCORE - 1e-6])
+        return np.concatenate(found) if found else np.zeros(0, int)
+
     def leaks(self, words: np.ndarray, starts: np.ndarray) -> list[tuple[int, int, float, float, float, int]]:
         """Items in the rows of a slice: row, item, score, both overlaps, and the passage's first word.
 
@@ -148,25 +176,15 @@ class ItemIndex:
         halves = -(-sizes // step)
         first_half = np.cumsum(halves) - halves
 
-        # The largest weights of each block of items, summed over each half passage.
-        at = np.flatnonzero((place < len(self.vocabulary)) & ~self.common[place])
-        row = np.searchsorted(starts, at, "right") - 1
-        half = first_half[row] + (at - starts[row]) // step
-        low, size = self.top_starts[place[at]], np.diff(self.top_starts)[place[at]]
-        picks = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
-        blocks = -(-len(self.items) // BLOCK)
-        reach = np.bincount(np.repeat(half, size) * blocks + self.top_blocks[picks], self.top_weights[picks],
-                            minlength=(int(halves.sum()) + 1) * blocks).reshape(-1, blocks)
-
         count = np.where(sizes > 0, np.maximum(1, halves - 1), 0)
         row = np.repeat(np.arange(len(count)), count)
         number = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
         begin = starts[row] + step * number
         end = np.minimum(begin + 2 * step, starts[row + 1])
         half = first_half[row] + number
-        bound = reach[half] + np.where((halves[row] > 1)[:, None], reach[half + 1], 0.0)
+        open_ = self._reachable(place, starts, first_half, half, halves[row] > 1)
         best: dict[tuple[int, int], tuple[float, float, float, int]] = {}
-        for i in np.flatnonzero((bound + self.common_most).max(axis=1, initial=0.0) >= LEAST_SCORE - 1e-6).tolist():
+        for i in open_.tolist():
             own = np.unique(place[begin[i]:end[i]])
             own = own[own < len(self.vocabulary)]
             for number, score in self.search(own.tolist()):

@@ -17,7 +17,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 19
-LONG_SPAN = 1 << 18
+
+#: Spans of more bytes than this are hashed one by one: the sums that hash many short spans at once cannot tell some long
+#: ones apart, such as a Thue-Morse sequence and its complement.
+LONG_SPAN = 32
 
 _SEED = np.random.Generator(np.random.PCG64(20240517))
 _BYTE_CODE = _SEED.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -89,9 +92,10 @@ def hash_spans(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     out = np.zeros(len(starts), np.uint64)
     long = ends - starts > LONG_SPAN
     if long.any():
-        for i in np.flatnonzero(long):
-            digest = hashlib.blake2b(text[starts[i]:ends[i]].tobytes(), digest_size=8).digest()
-            out[i] = int.from_bytes(digest, "little")
+        whole = memoryview(np.ascontiguousarray(text))
+        digests = [hashlib.blake2b(whole[a:b], digest_size=8).digest()
+                   for a, b in zip(starts[long].tolist(), ends[long].tolist(), strict=True)]
+        out[long] = np.frombuffer(b"".join(digests), np.uint64)
         out[~long] = hash_spans(text, starts[~long], ends[~long])
         return out
     first = 0

@@ -6,10 +6,12 @@ import random
 import re
 import uuid
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from listing_lake.llm import decontaminate
 from listing_lake.llm.byte_pairs import tokenize
 from listing_lake.llm.decontaminate import find_leaks, without_leaks
 from listing_lake.llm.fingerprints import changed_paragraphs, fingerprint_edits, merkle_trees
@@ -19,6 +21,7 @@ from listing_lake.llm.line_dedup import drop_shared_lines
 from listing_lake.llm.quality import Resampler
 from listing_lake.llm.secret_scan import scan_secrets
 from listing_lake.llm.sharding import interleave_shards
+from listing_lake.llm.text_arrays import NOT_ALPHANUMERIC, text_slices, word_hashes
 from listing_lake.llm.tool_calls import link_tool_calls
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -113,6 +116,32 @@ def test_leaks(spark, rows, texts):
     assert find_leaks(leaky, benchmark.limit(0)).count() == 0
 
 
+def test_long_texts_are_searched_in_parts(monkeypatch):
+    draw = random.Random(2)
+    words = ["".join(draw.choice("abcdefgh") for _ in range(5)) for _ in range(3000)]
+    items = [(i, " ".join(draw.choice(words) for _ in range(20)) + ". " + " ".join(draw.choice(words) for _ in range(6)) + ".")
+             for i in range(300)]
+    texts = [" ".join(text if draw.random() < 0.1 else draw.choice(words) for _, text in items) for _ in range(3)] + ["", "one"]
+    index, found = decontaminate.ItemIndex(items), []
+    for cells in (1, 5_000, 1 << 30):
+        monkeypatch.setattr(decontaminate, "REACH_CELLS", cells)
+        for _, _, data, offsets in text_slices(pa.array(texts)):
+            found.append(sorted(index.leaks(*word_hashes(data, offsets, NOT_ALPHANUMERIC))))
+    assert found[0] == found[1] == found[2]
+    held = {(row, item) for row, text in enumerate(texts) for item, own in items if own in text}
+    assert held and held == {leak[:2] for leak in found[0]}
+
+
+def test_long_lines_of_two_letters_stay_apart(spark):
+    text = "a"  # the Thue-Morse sequence: power sums modulo 2 ** 64 are equal for it and its complement
+    while len(text) < 4096:
+        text += text.translate(str.maketrans("ab", "ba"))
+    other = text.translate(str.maketrans("ab", "ba"))
+    rows = spark.createDataFrame([(1, text), (2, other), (3, other)], "doc_id long, text string")
+    assert {r.doc_id: r.n_dropped for r in drop_shared_lines(rows).collect()} == {1: 0, 2: 0, 3: 1}
+    assert merkle_trees([text])[0][0] != merkle_trees([other])[0][0]
+
+
 def test_licences(rows):
     found = {r.doc_id: r for r in scan_licenses(rows).collect()}
     named = [r for r in found.values() if r.labels]
