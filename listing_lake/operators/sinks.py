@@ -57,7 +57,8 @@ def write_snapshot(df: DataFrame, path: str) -> str:
     return target
 
 
-def _read_if_exists(spark, path: str):
+def read_if_exists(spark, path: str):
+    """The table in a folder, or ``None`` when there is no such folder."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -84,7 +85,7 @@ def write_entities(frames: dict, specs: dict) -> dict:
             df.write.mode("append").parquet(spec.path)
             report[name] = spec.path
         elif spec.mode == "insert_if_absent":
-            stored = _read_if_exists(spark, spec.path)
+            stored = read_if_exists(spark, spec.path)
             insert_if_absent(stored, df, spec.keys, spec.order).write.mode("append").parquet(spec.path)
             report[name] = spec.path
         elif spec.mode == "replace":

@@ -6,12 +6,13 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from listing_lake.plans import coverage, ganji
+from listing_lake.operators.sinks import read_snapshot
+from listing_lake.plans import books, coverage, ganji, jobsdb
 from listing_lake.plans.common import Tables
 from listing_lake.sources.captures import capture_ingest
 from listing_lake.streaming import assemble, stateful
 from listing_lake.streaming import ingest as stream_ingest
-from listing_lake.streaming.common import read_sink
+from listing_lake.streaming.common import batch_writer, not_stored_before, read_sink
 
 
 @pytest.fixture(scope="module")
@@ -54,10 +55,25 @@ def _rows(df):
 def test_stream_ingest_equals_batch(spark, data_dir, tmp_path, split_captures):
     sink = _run_in_two_legs(tmp_path, split_captures,
                             lambda p, s, c: stream_ingest.start(spark, p, s, c, max_files_per_trigger=1))
-    got = read_sink(spark, sink, stream_ingest.INGEST_SCHEMA)
+    got = stream_ingest.read_ingested(spark, sink)
     assert got.count() == got.select("seq").distinct().count()
-    exp = capture_ingest(spark, os.path.join(data_dir, "sf0.01"), ["captures"])  # those that were streamed
-    assert _rows(got) == _rows(exp.select(*got.columns))
+    base = os.path.join(data_dir, "sf0.01")
+    assert _rows(got) == _rows(capture_ingest(spark, base).select(*got.columns))
+    for name, load in (("jobsdb_jobs", jobsdb.jobsdb_job_load), ("jingdong_reviews", books.jingdong_review_load),
+                       ("dangdang_reviews", books.dangdang_review_load)):
+        loaded, want = spark.read.parquet(os.path.join(sink, name)).drop("batch_id"), load(spark, base)
+        assert _rows(loaded.select(*want.columns)) == _rows(want)
+
+
+def test_a_replayed_batch_changes_no_table(spark, tmp_path):
+    def parts(batch, batch_id):
+        return {"new": not_stored_before(batch, str(tmp_path / "new"), batch_id, ["k"]), "all": batch}
+
+    write, batches = batch_writer(str(tmp_path), parts), [spark.createDataFrame([(k,) for k in ks], "k int") for ks in ((1, 2), (2, 3))]
+    for batch_id in (0, 1, 1):
+        write(batches[batch_id], batch_id)
+    assert _rows(spark.read.parquet(str(tmp_path / "new"))) == [(1, 0), (2, 0), (3, 1)]
+    assert _rows(spark.read.parquet(str(tmp_path / "all"))) == [(1, 0), (2, 0), (2, 1), (3, 1)]
 
 
 def test_stream_suppress_reposts_equals_batch(spark, data_dir, tmp_path, split_captures):
@@ -81,7 +97,7 @@ def test_stream_incremental_matches_first_run_marks(spark, data_dir, tmp_path, s
     base = os.path.join(data_dir, "sf0.01")
     sink = _run_in_two_legs(tmp_path, split_captures, lambda p, s, c: stateful.start_incremental(
         spark, p, Tables(spark, base).city_seeds, s, c, max_files_per_trigger=1))
-    got = read_sink(spark, sink, stateful.INCREMENTAL_SCHEMA).collect()
+    got = read_sink(spark, os.path.join(sink, "posts"), stateful.INCREMENTAL_SCHEMA).collect()
     keys = [(r["seq"], r["position"]) for r in got]
     assert len(keys) == len(set(keys))
     assert all(r["run_mark"] is not None for r in got)
@@ -104,9 +120,9 @@ def test_stream_incremental_follows_run_marks(spark, data_dir, tmp_path, split_c
     base = os.path.join(data_dir, "sf0.01")
     sink = _run_in_two_legs(tmp_path, split_captures, lambda p, s, c: stateful.start_incremental(
         spark, p, Tables(spark, base).city_seeds, s, c, max_files_per_trigger=1))
-    got = _rows(read_sink(spark, sink, stateful.INCREMENTAL_SCHEMA))
+    got = _rows(read_sink(spark, os.path.join(sink, "posts"), stateful.INCREMENTAL_SCHEMA))
     base_marks = {r["seed_id"]: r["publish_time"] or 0 for r in brute.load(base, "city_seeds")}
-    runs = {}
+    runs, marks, newest = {}, set(), {}
     for p in brute.ganji_posts(base):
         runs.setdefault(p["seed_id"], {}).setdefault(p["run_id"], []).append(p)
     exp = []
@@ -120,6 +136,12 @@ def test_stream_incremental_follows_run_marks(spark, data_dir, tmp_path, split_c
                 if not p["promoted"] and p["post_time"] is not None and p["post_time"] <= mark:
                     break
                 exp.append((p["seq"], p["position"], seed, run_id, p["p"].get("puid"), p["post_time"], mark))
+            marks.add((seed, run_id, mark, first))
             if first is not None:
                 candidates.append(first)
+        newest[seed] = max([base_marks.get(seed, 0)] + candidates)
     assert got == sorted(exp, key=repr)
+    stored = stateful.run_marks(spark, sink).collect()
+    assert {(r["seed_id"], r["run_id"], r["run_mark"], r["candidate"]) for r in stored} == marks
+    seeds = {r["seed_id"]: r["publish_time"] or 0 for r in read_snapshot(spark, os.path.join(sink, "seeds")).collect()}
+    assert seeds == base_marks | {seed: mark for seed, mark in newest.items() if seed in base_marks}
