@@ -4,19 +4,20 @@ The rule is a recurrence: a sighting is kept when its key has no state or its
 time is far enough after the *last kept* time; a kept sighting moves the
 state, a dropped one does not.  Neither ``lag`` nor session windows express
 that (hours 0, 6, 10, 12, 21, 23 keep 0, 12 and 23), so each key's sightings
-are folded in order with the native ``aggregate`` higher-order function.
+are read in order and one time per key is carried along.
 
-Only the sightings of one key meet in one place, after a hash shuffle on the
-key; the fold carries the few columns the caller asks for.  Before that, a
-partially aggregated shuffle on (key, time) keeps only the first sighting of
-each distinct time: a later sighting with the same time can never be kept
-(the state never goes down), so a key seen in many pages and runs with the
-same post time collapses to one entry per distinct time before any task has
-to hold its list.
+Sightings are dealt by key and sorted, which spills to disk where it must, and
+then stream through the fold, so a key with any number of sightings takes no
+memory.  Before that, a partially aggregated shuffle on (key, time) keeps only
+the first sighting of each distinct time: a later sighting with the same time
+can never be kept (the state never goes down).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,42 +33,37 @@ def fold_keep(rows: DataFrame, key_cols, order_cols, time_col: str, prior: DataF
     key, order, time and payload columns of the kept sightings; ``state`` has
     one row per key seen in ``prior`` or ``rows`` with its last kept time.
     """
-    key_cols = list(key_cols)
-    order_cols = list(order_cols)
+    key_cols, order_cols = list(key_cols), list(order_cols)
     payload = [c for c in (payload or []) if c not in key_cols + order_cols + [time_col]]
-    first_of_time = (rows.filter(F.col(time_col).isNotNull())
-                     .groupBy(*key_cols, time_col)
-                     .agg(F.min_by(F.struct(*[F.col(c) for c in order_cols + payload]),
-                                   F.struct(*[F.col(c) for c in order_cols])).alias("_first"))
-                     .select(*key_cols, time_col, *[F.col("_first")[c].alias(c) for c in order_cols + payload]))
-    item = F.struct(*[F.col(c) for c in order_cols], F.col(time_col).alias("_t"),
-                    *[F.col(c) for c in payload])
-    grouped = first_of_time.groupBy(*key_cols).agg(F.sort_array(F.collect_list(item)).alias("_items"))
-    if prior is not None:
-        start = prior.groupBy(*key_cols).agg(F.max(prior_time_col).alias("_start"))
-        grouped = grouped.join(start, on=key_cols, how="left")
-    else:
-        grouped = grouped.withColumn("_start", F.lit(None).cast("bigint"))
-
-    init = F.struct(F.col("_start").cast("bigint").alias("last"),
-                    F.array().cast(grouped.schema["_items"].dataType).alias("kept"))
+    sightings = (rows.filter(F.col(time_col).isNotNull())
+                 .groupBy(*key_cols, time_col)
+                 .agg(F.min_by(F.struct(*order_cols, *payload), F.struct(*order_cols)).alias("_first"))
+                 .select(*key_cols, *[F.col("_first")[c].alias(c) for c in order_cols], F.col(time_col).cast("bigint").alias(time_col),
+                         *[F.col("_first")[c].alias(c) for c in payload], F.lit(False).alias("_state")))
+    if prior is not None:  # a key's earlier state stands before its sightings
+        held = prior.groupBy(*key_cols).agg(F.max(prior_time_col).cast("bigint").alias(time_col))
+        sightings = sightings.unionByName(held.filter(F.col(time_col).isNotNull()).withColumn("_state", F.lit(True)),
+                                          allowMissingColumns=True)
+    least = gap + 1 if strict else gap
+    width, time_at = len(key_cols), sightings.columns.index(time_col)
 
-    def step(acc, x):
-        if strict:
-            keep = acc["last"].isNull() | (x["_t"] - acc["last"] > gap)
-        else:
-            keep = acc["last"].isNull() | (x["_t"] - acc["last"] >= gap)
-        keep = x["_t"].isNotNull() & keep
-        return F.when(keep, F.struct(x["_t"].alias("last"), F.array_append(acc["kept"], x).alias("kept"))) \
-                .otherwise(acc)
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, last = None, None
+        for batch in batches:
+            keep = []
+            for *own, time, state in zip(*(c.to_pylist() for c in (*batch.columns[:width], batch.column(time_at),
+                                                                  batch.columns[-1])), strict=True):
+                if own != key:
+                    key, last = own, None
+                kept = state or last is None or time - last >= least
+                if kept:
+                    last = time
+                keep.append(kept and not state)
+            yield batch.filter(pa.array(keep, pa.bool_()))
 
-    folded = grouped.select(*key_cols, F.col("_start"), F.aggregate("_items", init, step).alias("_f"))
-    kept = (folded.select(*key_cols, F.explode("_f.kept").alias("_k"))
-            .select(*key_cols, *[F.col("_k")[c].alias(c) for c in order_cols],
-                    F.col("_k._t").alias(time_col), *[F.col("_k")[c].alias(c) for c in payload]))
-    state_new = folded.select(*key_cols, F.col("_f.last").alias(prior_time_col))
+    ordered = sightings.repartition(*key_cols).sortWithinPartitions(*key_cols, F.col("_state").desc(), *order_cols)
+    kept = ordered.mapInArrow(fold, sightings.schema).drop("_state")
+    state = kept.select(*key_cols, F.col(time_col).alias(prior_time_col))
     if prior is not None:
-        untouched = (prior.groupBy(*key_cols).agg(F.max(prior_time_col).alias(prior_time_col))
-                     .join(folded.select(*key_cols), on=key_cols, how="left_anti"))
-        state_new = state_new.unionByName(untouched)
-    return kept, state_new
+        state = state.unionByName(prior.select(*key_cols, F.col(prior_time_col).cast("bigint").alias(prior_time_col)))
+    return kept, state.groupBy(*key_cols).agg(F.max(prior_time_col).alias(prior_time_col))

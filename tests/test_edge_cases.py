@@ -247,3 +247,14 @@ def test_require_reports_first_failure(spark):
 
 def test_epoch_wall_clock(spark):
     assert _one(spark, epoch_to_wall(F.col("x")), value="1436932800") == dt.datetime(2015, 7, 15, 12, 0, 0)
+
+
+def test_reposts_of_one_key_stream_through_the_fold(spark):
+    # One key with very many distinct times beside a few with earlier state.
+    times = spark.range(300_000).select(F.lit("hot").alias("k"), F.col("id").alias("seq"), (F.col("id") * 7).alias("t"))
+    few = spark.createDataFrame([("a", 1, 5), ("a", 2, 11), ("a", 3, 5), (None, 1, 3), ("b", 1, None)], "k string, seq long, t long")
+    prior = spark.createDataFrame([("a", 1), ("a", 0), ("c", 9)], "k string, last long")
+    kept, state = fold_keep(times.union(few), ["k"], ["seq"], "t", prior, "last", 10)
+    assert kept.where("k = 'hot'").count() == 150_000
+    assert sorted((r["k"] or "", r["seq"], r["t"]) for r in kept.where("k <> 'hot' or k is null").collect()) == [("", 1, 3)]
+    assert {(r["k"], r["last"]) for r in state.collect()} == {("hot", 299_998 * 7), (None, 3), ("a", 1), ("c", 9)}
