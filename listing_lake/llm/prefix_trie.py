@@ -87,13 +87,14 @@ def build_trie(turns: DataFrame) -> Trie:
     begun = turns.select("conv_id", "depth", "chars", "turns", *(
         F.bit_xor(F.xxhash64("depth", "content", F.lit(seed))).over(one).alias(name) for name, seed in (("a", 1), ("b", 2))))
     begun = saved(begun)
-    shared = begun.groupBy("depth", "a", "b").agg(
+    # Written first, so that Spark can split the rows of a beginning that very many conversations share.
+    shared = saved(begun.groupBy("depth", "a", "b").agg(
         F.min("conv_id").alias("named"), F.count(F.lit(1)).alias("n_convs"), F.max("chars").alias("chars"),
-        F.sum(F.col("turns") - F.col("depth") + 1).alias("weight"))
+        F.sum(F.col("turns") - F.col("depth") + 1).alias("weight")))
     path = saved(begun.drop("chars").join(shared, ["depth", "a", "b"]).select(
         F.col("conv_id").alias("conv"), "depth", "named", "turns", "n_convs", "chars", "weight",
         F.lag("named").over(one).alias("parent"), F.lead("named").over(one).alias("next"),
-        F.max("named").over(Window.partitionBy("conv_id")).alias("last")), begun)
+        F.max("named").over(Window.partitionBy("conv_id")).alias("last")), begun, shared)
     nodes = path.where("named = conv").select("conv", "depth", "parent", "n_convs", "chars", "weight")
     return Trie(nodes, path.where("named < conv and last = conv").select("conv", "depth", "named", "next"),
                 path.where("depth = turns").select(F.col("named").alias("conv"), "depth", F.col("conv").alias("ended")))
@@ -107,7 +108,8 @@ def branch_totals(nodes: DataFrame, above: DataFrame, values: list[str], small:
     ``small`` are not cut any further but summed by ``small_totals``.
     """
     top = ["top_conv", "top_depth"]
-    state = nodes.select("conv", "depth", "parent", "weight", F.lit(0).cast("long").alias(top[0]), F.lit(-1).alias(top[1]),
+    whole = F.least("depth", F.lit(0))  # zero for all nodes; Spark would turn a join on a constant into a nested loop
+    state = nodes.select("conv", "depth", "parent", "weight", whole.cast("long").alias(top[0]), whole.alias(top[1]),
                          *values, *(F.lit(0).cast("long").alias(f"{v}_below") for v in values))
     light, finished, tables = [], [], []
     while True:
