@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.functions.codes import flag_is_one, flag_not_zero
+from listing_lake.functions.shape import first_failed
 from listing_lake.functions.text import clean_company_name
 from listing_lake.functions.timefmt import as_long, epoch_to_wall, wall_seconds
 from listing_lake.operators.keyed import first_per_key
@@ -204,6 +205,9 @@ DETAIL_SCHEMA = (
     "CompanyName: STRING, CompanyAddress: STRING, CompanyScale: STRING, Industry: STRING>"
 )
 
+# What a post needs to be harvested, in order.
+POST_RULES = [("company", "company_name <> ''"), ("category", "trim(category_id) IN ('2', '3')")]
+
 LIST_CONTEXT = ["seq", "source", "kind", "run_id", "seed_id", "page", "entity_key", "url", "fetched_at", "meta"]
 
 
@@ -254,12 +258,12 @@ def seed_marks(city_seeds: DataFrame) -> DataFrame:
     return city_seeds.select("seed_id", F.coalesce("publish_time", F.lit(0)).cast("bigint").alias("mark"))
 
 
-def cut_posts(posts: DataFrame, city_seeds: DataFrame, order_cols) -> DataFrame:
+def cut_posts(posts: DataFrame, city_seeds: DataFrame, order_cols, flag: str | None = None) -> DataFrame:
     """Posts before each run's first unpromoted post at or before the seed's mark."""
     marked = (posts.join(seed_marks(city_seeds), on="seed_id", how="left")
                    .withColumn("mark", F.coalesce("mark", F.lit(0)).cast("bigint")))
     stop = (~F.col("promoted")) & (F.col("post_time") <= F.col("mark"))
-    return cut_before_stop(marked, ["seed_id", "run_id"], order_cols, stop)
+    return cut_before_stop(marked, ["seed_id", "run_id"], order_cols, stop, flag)
 
 
 # ---------------------------------------------------------------- single steps
@@ -428,8 +432,7 @@ def harvest(captures: DataFrame, city_seeds: DataFrame, repost_state: DataFrame,
         posts = posts.persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(posts)
     cut = cut_posts(posts, city_seeds, ["seq", "position"])
-    required = cut.filter(F.col("company_name").isNotNull() & (F.col("company_name") != "")
-                          & F.trim(F.col("category_id")).isin("2", "3"))
+    required = cut.filter(first_failed(POST_RULES).isNull())
     payload = ["seed_id", "title", "company_name", "category_id", "city", "company_id"]
     kept, state = fold_keep(required.select("puid", "seq", "position", "post_time", *payload),
                             ["puid"], ["seq", "position"], "post_time",
