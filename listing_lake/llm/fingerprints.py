@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +15,7 @@ from listing_lake.llm.text_arrays import SPACE, hash_spans, mix, spans, text_sli
 from listing_lake.session import table_path
 
 RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-          "near_edited double, near_next double")
+          "near_edited double, near_next double, removed_paragraphs array<int>, added_paragraphs array<int>")
 
 #: Texts hashed together.
 GROUP = 256
@@ -98,35 +99,67 @@ def likeness(a: tuple[str, np.ndarray, np.ndarray], b: tuple[str, np.ndarray, np
     return float(2 * np.minimum(left, right).sum() / total)
 
 
-def changed_paragraphs(a: str, b: str) -> list[int]:
-    """Numbers of the paragraphs of ``b`` (lines, from 0) that ``a`` does not hold.
+def _nodes(level: str) -> list[tuple[str, int]]:
+    """Hash (with the number of children) and number of children of each node of a level."""
+    return [(level[i:i + 16], int(level[i + 8:i + 16], 16)) for i in range(0, len(level), 16)]
 
-    Only sections whose hashes differ are opened.
-    """
-    def nodes(level: str) -> list[tuple[str, int]]:
-        return [(level[i:i + 16], int(level[i + 8:i + 16], 16)) for i in range(0, len(level), 16)]
 
+def _equal_ends(a: list, b: list) -> tuple[int, int]:
+    """How many values two lists share at their start, and how many of the others at their end."""
+    most = min(len(a), len(b))
+    first = next((i for i in range(most) if a[i] != b[i]), most)
+    return first, next((i for i in range(most - first) if a[-1 - i] != b[-1 - i]), most - first)
+
+
+def paragraph_edits(a: str, b: str) -> tuple[list[int], list[int]]:
+    """Paragraphs (lines, from 0) to remove from ``a``, and those of ``b`` to put in, to turn ``a`` into ``b``.
+
+    Both are fingerprints.  Sections that are equal at both ends are not opened.  The paragraphs between them that occur
+    in both texts in the same order stay; one that moved is removed at its old place and put in at its new one.
+    """
     if a == b:
-        return []
-    (_, sections, paragraphs, _), (_, others, other_paragraphs, _) = a.split("."), b.split(".")
-    known_sections, known = {s for s, _ in nodes(sections)}, {p for p, _ in nodes(paragraphs)}
-    out, at, own = [], 0, nodes(other_paragraphs)
-    for section, size in nodes(others):
-        if section not in known_sections:
-            out += [i for i in range(at, at + size) if own[i][0] not in known]
-        at += size
-    return out
+        return [], []
+    (_, sections, paragraphs, _), (_, other_sections, other_paragraphs, _) = a.split("."), b.split(".")
+    sides = [_nodes(sections), _nodes(other_sections)]
+    first, last = _equal_ends(*sides)
+    skipped = [(sum(n for _, n in side[:first]), sum(n for _, n in side[len(side) - last:])) for side in sides]
+    own, other = ([(level[i:i + 16]) for i in range(16 * low, len(level) - 16 * high, 16)]
+                  for level, (low, high) in zip((paragraphs, other_paragraphs), skipped, strict=True))
+    start, end = _equal_ends(own, other)
+    places: dict[str, list[int]] = {}
+    for i in range(len(own) - end - 1, start - 1, -1):
+        places.setdefault(own[i], []).append(i)
+    pairs = [(places[p].pop(), j) for j, p in enumerate(other[start:len(other) - end], start) if places.get(p)]
+
+    # The longest run of pairs that ascend on both sides: tails[n] ends the best run of n + 1 pairs.
+    tails: list[int] = []
+    ends: list[int] = []
+    before: list[int] = []
+    for at, (i, _) in enumerate(pairs):
+        n = bisect_left(tails, i)
+        before.append(ends[n - 1] if n else -1)
+        tails[n:n + 1], ends[n:n + 1] = [i], [at]
+    at, kept, other_kept = ends[-1] if ends else -1, set(), set()
+    while at >= 0:
+        kept.add(pairs[at][0])
+        other_kept.add(pairs[at][1])
+        at = before[at]
+    return ([skipped[0][0] + i for i in range(start, len(own) - end) if i not in kept],
+            [skipped[1][0] + j for j in range(start, len(other) - end) if j not in other_kept])
 
 
 def fingerprint_edits(rows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Fingerprints of every text and of an edited copy, with their likeness and that to the next text.
 
+    ``removed_paragraphs`` and ``added_paragraphs`` locate the edit (``paragraph_edits``).
+
     The edit replaces the last third of a text's code points by the first as many of the next row's, in descending
     order of ``key``; the last row is followed by the first.  Rows are dealt into ranges of ``key``, and each range
     also gets the one row that follows its last, so each text is moved once and neighbours meet in one task.
 
     A null text counts as empty.  Rows with a null key are left out; of rows with the same key each is kept, next to
-    each other.  A single row follows itself.
+    each other.  A single row follows itself.  An empty table gives
+    an empty result.
     """
     spark = rows.sparkSession
     rows = rows.select(F.col(f"`{key}`").cast("long").alias("key"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text")
@@ -158,7 +191,7 @@ def fingerprint_edits(rows: DataFrame, key: str = "doc_id", text: str = "text")
                 edited.append(own[:len(own) - third] + following[:third])
             own, other = merkle_trees(texts), merkle_trees(edited)
             out = [(a[2], len(a[3]), hashlib.sha256(e.encode()).hexdigest(), own[i][0], other[i][0],
-                    likeness(own[i], other[i]), likeness(own[i], own[i + 1]))
+                    likeness(own[i], other[i]), likeness(own[i], own[i + 1]), *paragraph_edits(own[i][0], other[i][0]))
                    for i, (a, b, e) in enumerate(zip(held, held[1:], edited, strict=False))
                    if a[0] == b[0] and not a[1]]
             return pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in out], schema)
@@ -174,7 +207,7 @@ def fingerprint_edits(rows: DataFrame, key: str = "doc_id", text: str = "text")
             yield made(held)
 
     names = [part.split()[0] for part in RESULT.split(", ")]
-    types = {"long": pa.int64(), "string": pa.string(), "double": pa.float64()}
+    types = {"long": pa.int64(), "string": pa.string(), "double": pa.float64(), "array<int>": pa.list_(pa.int32())}
     schema = pa.schema([(n, types[part.split()[1]]) for n, part in zip(names, RESULT.split(", "), strict=True)])
     return dealt.mapInArrow(trees, RESULT)
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listing_lake.llm.text_arrays import NOT_ALPHANUMERIC, hash_text, text_slices, word_hashes
 from listing_lake.session import table_path
@@ -41,6 +42,8 @@ NOTICES = (
 #: that must stand in its place.
 RARE_WORDS = 8
 LEAST_SHARE = 0.6
+#: Most characters that a table of notices may hold, since every task gets all of them.
+MOST_NOTICE_CHARS = 32 << 20
 
 RESULT = ("doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
           "score double")
@@ -52,39 +55,61 @@ def _split(text: str) -> list[int]:
 
 
 class NoticeIndex:
-    """Places of each notice's words, from the word that is rarest among the scanned files to the commonest."""
+    """Postings of licence words: each word with the notices that hold it and its places there.
 
-    def __init__(self, rarity: dict[int, float]):
-        self.words = [_split(text) for _, text, _ in NOTICES]
-        self.keys = [_split(phrase) for _, _, phrase in NOTICES]
-        self.rarest = [sorted(set(words), key=lambda w: (-rarity.get(w, 0.0), w)) for words in self.words]
-        # A notice's key phrase must be present, so its rarest word leads to all files that can hold the notice.
-        self.leads = np.unique(np.array([max(key, key=lambda w: rarity.get(w, 0.0)) for key in self.keys], np.uint64))
+    ``notices`` are (label, text, key phrase).  Words are looked up from the one that is rarest among the scanned files
+    to the commonest.  A notice without a key phrase must stand whole; one without words is left out.
+    """
+
+    def __init__(self, notices: Iterable[tuple[str, str, str]], rarity: dict[int, float]):
+        split = [(label, _split(text), _split(key or "")) for label, text, key in notices]
+        self.notices = [(label, np.array(words, np.uint64), key or words) for label, words, key in split if words]
+        self.postings: dict[int, list[tuple[int, np.ndarray, bool]]] = {}
+        self.led: dict[int, list[int]] = {}
+        for notice, (_, words, key) in enumerate(self.notices):
+            for word in np.unique(words).tolist():
+                self.postings.setdefault(word, []).append((notice, np.flatnonzero(words == np.uint64(word)), word in key))
+            # The key phrase must be present, so its rarest word leads to all files that can hold the notice.
+            self.led.setdefault(max(key, key=lambda w: rarity.get(w, 0.0)), []).append(notice)
+        self.leads = np.array(sorted(self.led), np.uint64)
+        self.vocabulary = np.array(sorted(self.postings), np.uint64)
+        self.rank = {w: i for i, w in enumerate(sorted(self.postings, key=lambda w: (-rarity.get(w, 0.0), w)))}
 
     def find(self, words: np.ndarray) -> dict[str, float]:
         """Labels of the notices in a file, each with the largest share of its words that stand in their places."""
+        keys = {notice: at for lead in np.unique(words[np.isin(words, self.leads)]).tolist() for notice in self.led[lead]
+                if (at := _places(words, self.notices[notice][2])).size}
+        if not keys:
+            return {}
+        starts: dict[int, list[np.ndarray]] = {notice: [] for notice in keys}
+        licence_words = np.flatnonzero(np.isin(words, self.vocabulary))
+        held, group = np.unique(words[licence_words], return_inverse=True)
+        places = np.split(licence_words[np.argsort(group, kind="stable")], np.cumsum(np.bincount(group))[:-1])
+        for word, at in sorted(zip(held.tolist(), places, strict=True), key=lambda pair: self.rank[pair[0]]):
+            for notice, own, in_key in self.postings[word]:
+                # The key phrase's words are looked up too, so each of its places is tried.
+                if notice in keys and (len(starts[notice]) < RARE_WORDS or in_key):
+                    starts[notice].append(np.unique(at[:, None] - own))
         found: dict[str, float] = {}
-        for (label, _, _), wanted, key, rarest in zip(NOTICES, self.words, self.keys, self.rarest, strict=True):
-            keys = _places(words, key)
-            if not keys.size:
-                continue
-            held = [(w, at) for w in rarest if (at := np.flatnonzero(words == np.uint64(w))).size]
-            # The key phrase's words are looked up too, so each of its places is tried.
-            looked_up = held[:RARE_WORDS] + [(w, at) for w, at in held[RARE_WORDS:] if w in key]
-            starts = np.unique(np.concatenate([at - place for w, at in looked_up
-                                               for place, word in enumerate(wanted) if word == w]))
-            after = keys[np.minimum(np.searchsorted(keys, starts), len(keys) - 1)]
-            starts = starts[(after >= starts) & (after <= starts + len(wanted))]
-            in_place = np.zeros(len(starts), np.int64)
-            for place, word in enumerate(wanted):
-                at = starts + place
-                in_place += (at >= 0) & (at < len(words)) & (words[np.clip(at, 0, len(words) - 1)] == np.uint64(word))
-            share = float(in_place.max(initial=0)) / len(wanted)
+        for notice, key_at in keys.items():
+            label, wanted, _ = self.notices[notice]
+            share = _share_in_place(words, wanted, np.unique(np.concatenate([np.zeros(0, np.int64), *starts[notice]])), key_at)
             if share >= LEAST_SHARE and share > found.get(label, 0.0):
                 found[label] = share
         return found
 
 
+def _share_in_place(words: np.ndarray, wanted: np.ndarray, starts: np.ndarray, keys: np.ndarray) -> float:
+    """Largest share of a notice's words in their places, over all starts near a place of its key phrase."""
+    after = keys[np.minimum(np.searchsorted(keys, starts), len(keys) - 1)]
+    starts = starts[(after >= starts) & (after <= starts + len(wanted))]
+    in_place = np.zeros(len(starts), np.int64)
+    for place, word in enumerate(wanted):
+        at = starts + place
+        in_place += (at >= 0) & (at < len(words)) & (words[np.clip(at, 0, len(words) - 1)] == word)
+    return float(in_place.max(initial=0)) / len(wanted)
+
+
 def _places(words: np.ndarray, phrase: list[int]) -> np.ndarray:
     """Where the phrase's words stand one after the other."""
     at = np.flatnonzero(words[:max(0, len(words) - len(phrase) + 1)] == np.uint64(phrase[0]))
@@ -93,9 +118,23 @@ def _places(words: np.ndarray, phrase: list[int]) -> np.ndarray:
     return at
 
 
-def word_rarity(rows: DataFrame, text: str = "text") -> dict[int, float]:
+def read_notices(table: DataFrame) -> list[tuple[str, str, str]]:
+    """The distinct notices of a table with the columns label, text and phrase; rows without label or text are left out.
+
+    Fails if the table holds more than MOST_NOTICE_CHARS.
+    """
+    notices = table.where("label is not null and text is not null").select("label", "text", "phrase").distinct()
+    size = notices.agg(F.sum(F.length("text"))).first()[0] or 0
+    if size > MOST_NOTICE_CHARS:
+        raise ValueError(f"the notices hold {size} characters; at most {MOST_NOTICE_CHARS} can go to every task")
+    return sorted((tuple(r) for r in notices.collect()), key=lambda n: (n[0], n[1], n[2] or ""))
+
+
+def word_rarity(rows: DataFrame, notices: Iterable[tuple[str, str, str]] = NOTICES, text: str = "text") -> dict[int, float]:
     """Inverse document frequency of every notice word over all rows; one number per notice word is gathered."""
-    vocabulary = np.unique(np.array([w for _, notice, _ in NOTICES for w in _split(notice)], np.uint64))
+    vocabulary = np.unique(np.array([w for _, notice, key in notices for w in _split(f"{notice} {key or ''}")], np.uint64))
+    if not len(vocabulary):
+        return {}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = np.zeros(len(vocabulary) + 1, np.int64)
@@ -116,16 +155,20 @@ def word_rarity(rows: DataFrame, text: str = "text") -> dict[int, float]:
     return {int(w): math.log((total + 1) / (files.get(i, 0) + 0.5)) for i, w in enumerate(vocabulary)}
 
 
-def scan_licenses(rows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def scan_licenses(rows: DataFrame, key: str = "doc_id", text: str = "text", notices: DataFrame | None = None) -> DataFrame:
     """Licence phrases and notices in every row's whole text.
 
     ``n_base`` counts all places of a licence phrase, ``first_word`` and ``last_word`` are the outermost of them;
     ``base_labels`` are the licences named so.  ``labels`` adds the notices that are found whole or nearly so and
     ``score`` is the largest share of a notice's words in place (half for a phrase outside any notice, else 0).
 
-    A null or empty text has no words and no labels.  Repeated rows are reported each.
+    ``notices`` is a table of notices to look for (``read_notices``); without it, NOTICES are.
+
+    A null or empty text has no words and no labels.  Repeated rows are reported each.  An empty table gives an empty
+    result.
     """
-    index = NoticeIndex(word_rarity(rows, text))
+    known = NOTICES if notices is None else read_notices(notices)
+    index = NoticeIndex(known, word_rarity(rows, known, text))
     phrases = [([hash_text(w) for w in phrase.split()], label) for phrase, label in PHRASES.items()]
     leads = np.unique(np.concatenate((index.leads, np.array([words[0] for words, _ in phrases], np.uint64))))
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from listing_lake.llm.tables import saved
 
-SCHEMA_TYPE = "properties map<string, struct<type: string>>, required array<string>"
+PROPERTIES = "map<string, struct<type: variant, enum: array<variant>>>"
+SCHEMA_TYPE = f"properties {PROPERTIES}, required array<string>, additionalProperties string"
 
 #: Parameter types of a schema and the value types that Spark reports for them.
 VALUE_TYPES = {
@@ -53,26 +54,40 @@ def _steps(calls: DataFrame) -> DataFrame:
 
 
 def _argument_errors(text: Column, schema: Column) -> Column:
-    """What is wrong with the arguments under the tool's schema; an empty list if nothing is."""
+    """What is wrong with the arguments under the tool's schema; an empty list if nothing is.
+
+    Checked are required properties, the type or types of each, its listed values, and, where ``additionalProperties``
+    is false, names that the schema does not list.
+    """
     given = F.map_entries(F.expr("try_cast(given as map<string, variant>)"))
-    types = F.map_from_entries(F.transform(given, lambda e: F.struct(e["key"], F.schema_of_variant(e["value"]))))
-    properties = F.coalesce(schema["properties"], F.create_map().cast("map<string, struct<type: string>>"))
-    names = F.map_keys(types)
+    kinds = F.map_from_entries(F.transform(given, lambda e: F.struct(e["key"], F.schema_of_variant(e["value"]))))
+    values = F.map_from_entries(F.transform(given, lambda e: F.struct(e["key"], F.to_json(e["value"]))))
+    properties = F.coalesce(schema["properties"], F.create_map().cast(PROPERTIES))
+    names = F.map_keys(kinds)
 
-    def misfit(name: Column) -> Column:
+    def fits(kind: Column, wanted: Column) -> Column:
+        return reduce(lambda rest, pair: rest.when(wanted == pair[0], kind.rlike(pair[1])), VALUE_TYPES.items(),
+                      F.when(wanted.isNull(), True)).otherwise(True)
+
+    def wrong_type(name: Column) -> Column:
         wanted = properties[name]["type"]
-        return F.coalesce(reduce(lambda rest, pair: rest.when(wanted == pair[0], ~types[name].rlike(pair[1])),
-                                 VALUE_TYPES.items(), F.when(wanted.isNull(), False)), F.lit(False))
+        wanted = F.coalesce(wanted.try_cast("array<string>"), F.array(wanted.try_cast("string")))
+        return ~F.exists(wanted, lambda one: fits(kinds[name], one))
+
+    def wrong_value(name: Column) -> Column:
+        return F.coalesce(~F.exists(properties[name]["enum"], lambda one: F.to_json(one) == values[name]), F.lit(False))
 
     def problem(kind: str, found: Column) -> Column:
         return F.transform(F.array_sort(found), lambda name: F.concat(F.lit(kind + " "), name))
 
     checked = F.concat(
         problem("missing", F.array_except(F.coalesce(schema["required"], F.array().cast("array<string>")), names)),
-        problem("unknown", F.array_except(names, F.map_keys(properties))),
-        problem("type", F.filter(names, misfit)))
+        problem("unknown", F.when(schema["additionalProperties"] == "false", F.array_except(names, F.map_keys(properties)))
+                .otherwise(F.array().cast("array<string>"))),
+        problem("type", F.filter(names, wrong_type)),
+        problem("value", F.filter(names, wrong_value)))
     return (F.when(schema.isNull(), F.array(F.lit("unknown tool")))
-            .when(types.isNull(), F.array(F.lit("arguments are not a JSON object"))).otherwise(checked))
+            .when(kinds.isNull(), F.array(F.lit("arguments are not a JSON object"))).otherwise(checked))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from listing_lake.llm import decontaminate
 from listing_lake.llm.byte_pairs import tokenize
 from listing_lake.llm.decontaminate import find_leaks, without_leaks
-from listing_lake.llm.fingerprints import changed_paragraphs, fingerprint_edits, merkle_trees
+from listing_lake.llm.fingerprints import fingerprint_edits, merkle_trees, paragraph_edits
 from listing_lake.llm.jaccard_join import link_near_copies
 from listing_lake.llm.license_scan import scan_licenses
 from listing_lake.llm.line_dedup import drop_shared_lines
@@ -95,8 +95,32 @@ def test_fingerprints(rows, texts):
         edited = own[:len(own) - len(own) // 3] + after[:len(own) // 3]
         assert got[i].n_chars == len(own) and got[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
         assert got[i].fingerprint == merkle_trees([own])[0][0] and 0 <= got[i].near_next <= 1
-    a, b = (merkle_trees([t])[0][0] for t in ("a b\nc d\ne f", "a b\nc x\ne f"))
-    assert changed_paragraphs(a, b) == [1] and changed_paragraphs(a, a) == []
+        assert _without(own, got[i].removed_paragraphs) == _without(edited, got[i].added_paragraphs)
+
+
+def _without(text, numbers):
+    return [line for i, line in enumerate(text.split("\n")) if i not in set(numbers)]
+
+
+def test_edits_are_located():
+    def edits(a, b):
+        return paragraph_edits(*(merkle_trees([t])[0][0] for t in (a, b)))
+
+    assert edits("a b\nc d\ne f", "a b\nc x\ne f") == ([1], [1])
+    assert edits("a\nb\nc", "a\nc") == ([1], []) and edits("a\nc", "a\nb\nc") == ([], [1])
+    assert edits("a\nb\nc\nd", "b\nc\nd\na") == ([0], [3])
+    assert edits("same", "same") == ([], []) and edits("", "a") == ([0], [0])
+    draw = random.Random(4)
+    for _ in range(300):
+        lines = [draw.choice("abcdefghijkl") * draw.randint(1, 3) for _ in range(draw.randint(1, 40))]
+        other = list(lines)
+        for _ in range(draw.randint(0, 4)):
+            at = draw.randrange(len(other) + 1)
+            other[at:at + draw.randint(0, 2)] = [draw.choice("abcxyz") for _ in range(draw.randint(0, 2))]
+        removed, added = edits("\n".join(lines), "\n".join(other))
+        if other:
+            assert _without("\n".join(lines), removed) == _without("\n".join(other), added)
+            assert len(removed) <= 8 or len(set(lines)) < len(lines)
 
 
 def test_fingerprints_tell_white_space_apart():
@@ -156,6 +180,21 @@ def test_all_notices_of_a_file_are_found(spark):
     assert labels == {0: "bsd,cc-by-nc-4.0"} | dict.fromkeys(range(1, 50), "cc-by-nc-4.0")
 
 
+def test_notices_from_a_table(spark):
+    # Made-up notices: two share their words in another order, one has no key phrase, others say nothing.
+    notices = spark.createDataFrame([
+        ("x", "you may share this work with all your friends", "share this work"),
+        ("y", "all your friends may share this work with you", "all your friends may"),
+        ("z", "keep it", None), ("z", "keep it", None), ("none", "...", "."), (None, "a", "a"), ("w", None, "a")],
+        "label string, text string, phrase string")
+    texts = ["So: YOU may share this work, with all our friends", "all your friends may share this work with you",
+             "share this work", "keep it", "keep that it", None, "word " * 50_000 + "keep it"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.labels, round(r.score, 2)) for r in scan_licenses(rows, notices=notices).collect()}
+    assert got == {0: ("x", 0.89), 1: ("y", 1.0), 2: ("", 0.0), 3: ("z", 1.0), 4: ("", 0.0), 5: ("", 0.0), 6: ("z", 1.0)}
+    assert {r.labels for r in scan_licenses(rows, notices=notices.limit(0)).collect()} == {""}
+
+
 def test_secrets(spark):
     rows = [(1, "x token = 'abcdef12' y"), (2, "secret: token: abcdefgh"), (3, "é AKIA" + "A1" * 8), (4, "0f" * 12), (5, None)]
     got = {r.doc_id: [tuple(s) for s in r.base] for r in scan_secrets(spark.createDataFrame(rows, "doc_id long, text string"))
@@ -229,6 +268,22 @@ def test_tool_calls(spark):
     assert got[3, "z"].status == "orphan"
 
 
+def test_arguments_are_checked_as_schemas_say(spark):
+    schema = ('{"properties":{"n":{"type":["integer","null"]},"unit":{"enum":["km",1]},"free":{}},"required":["n"]%s}')
+    schemas = spark.createDataFrame([("open", schema % ""), ("closed", schema % ',"additionalProperties":false'),
+                                     ("deep", schema % ',"additionalProperties":{"type":"string"}'), ("bare", "{}")],
+                                    "name string, schema string")
+    cases = [("open", '{"n":1,"more":2}', []), ("closed", '{"n":1,"more":2}', ["unknown more"]),
+             ("deep", '{"n":null,"more":2}', []), ("open", '{"n":"1"}', ["type n"]), ("open", '{"n":1,"unit":"km"}', []),
+             ("open", '{"n":1,"unit":1,"free":[1]}', []), ("open", '{"n":1,"unit":"1"}', ["value unit"]),
+             ("bare", '{"a":1}', []), ("open", '{"unit":"' + "m" * 200_000 + '"}', ["missing n", "value unit"])]
+    calls = spark.createDataFrame([(1, str(i), i, name, given, None) for i, (name, given, _) in enumerate(cases)],
+                                  "conv_id long, call_id string, turn long, name string, arguments string, after string")
+    results = spark.createDataFrame([], "conv_id long, call_id string, turn long, content string")
+    got = {int(r.call_id): r.errors for r in link_tool_calls(calls, results, schemas).collect()}
+    assert got == {i: errors for i, (_, _, errors) in enumerate(cases)}
+
+
 def test_empty_tables(spark, rows):
     none = rows.limit(0)
     assert link_near_copies(none).count() == drop_shared_lines(none).count() == fingerprint_edits(none).count() == 0
