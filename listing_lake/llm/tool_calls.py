@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 
 from listing_lake.llm.tables import saved
 
-PROPERTIES = "map<string, struct<type: variant, enum: array<variant>>>"
-SCHEMA_TYPE = f"properties {PROPERTIES}, required array<string>, additionalProperties string"
+#: The parts of a JSON schema that are checked.
+RULES = ("struct<type: variant, enum: array<variant>, required: array<string>, properties: map<string, variant>, "
+         "additionalProperties: variant, items: variant, minimum: double, maximum: double, minLength: bigint, "
+         "maxLength: bigint, minItems: bigint, maxItems: bigint>")
+
+NODES = f"array<struct<path: string, value: variant, rules: {RULES}, told: boolean, banned: boolean>>"
+
+#: No chain of calls is this long; lengths around a cycle stop here.
+LONGEST_CHAIN = 1 << 40
 
 #: Parameter types of a schema and the value types that Spark reports for them.
 VALUE_TYPES = {
@@ -30,78 +37,125 @@ def canonical_json(text: Column) -> Column:
 
 
 def _steps(calls: DataFrame) -> DataFrame:
-    """Number of calls that must come before each one, by doubling pointers along ``after``.
+    """Length of the longest chain of calls that must come before each one; null on and behind a cycle.
 
-    Each pass doubles the stretch that a pointer spans, so a chain of n calls takes log2(n) joins and no conversation
-    is gathered in a task.  Calls on a cycle never reach a first call; their step is null.
+    ``links`` holds for each call what is known of that length (``up`` is null) and the calls that it still waits for,
+    with the distance to each.  Each pass replaces a call that itself waits for one other by that other, so plain
+    chains of n calls take log2(n) passes; calls that wait for several take one pass after the last of them.  No
+    conversation is gathered in a task.
     """
-    known = calls.select("conv_id", F.col("call_id").alias("after"), F.lit(True).alias("known"))
-    links = saved(calls.join(known, ["conv_id", "after"], "left").select(
-        "conv_id", "call_id", F.when(F.col("known"), F.col("after")).alias("up"),
-        F.when(F.col("known"), 1).otherwise(0).cast("long").alias("step")))
+    ids = ["conv_id", "call_id"]
+    after = F.col("after") if calls.schema["after"].dataType.typeName() == "array" else F.array("after")
+    known = calls.select("conv_id", F.col("call_id").alias("up"))
+    waits = calls.select(*ids, F.explode(after).alias("up")).distinct().join(known, ["conv_id", "up"])
+    links = saved(calls.select(*ids, F.lit(None).cast("string").alias("up"), F.lit(0).cast("long").alias("length"))
+                  .unionByName(waits.select(*ids, F.col("up").cast("string"), F.lit(1).cast("long").alias("length"))))
     waiting = links.where("up is not null").count()
     while waiting:
-        above = links.select("conv_id", F.col("call_id").alias("up"), F.col("up").alias("next"),
-                             F.col("step").alias("more"))
-        links = saved(links.join(above, ["conv_id", "up"], "left").select(
-            "conv_id", "call_id", F.col("next").alias("up"),
-            (F.col("step") + F.coalesce("more", F.lit(0))).alias("step")))
+        above = links.groupBy("conv_id", F.col("call_id").cast("string").alias("up")).agg(
+            F.max(F.when(F.col("up").isNull(), F.col("length"))).alias("least"), F.count("up").alias("open"),
+            F.max("up").alias("next"), F.max(F.when(F.col("up").isNotNull(), F.col("length"))).alias("more"))
+        moved = links.where("up is not null").join(above, ["conv_id", "up"]).select(*ids, F.explode(F.array(
+            F.struct(F.lit(None).cast("string").alias("up"), (F.col("length") + F.col("least")).alias("length")),
+            F.when(F.col("open") == 1, F.struct(F.col("next").alias("up"), (F.col("length") + F.col("more")).alias("length")))
+            .when(F.col("open") > 1, F.struct("up", "length")))).alias("link")).where("link is not null")
+        links = saved(links.where("up is null").unionByName(moved.select(*ids, "link.*")).groupBy(*ids, "up").agg(
+            F.least(F.max("length"), F.lit(LONGEST_CHAIN)).alias("length")), links)
         left = links.where("up is not null").count()
         if left == waiting:
             break
         waiting = left
-    return links.select("conv_id", "call_id", F.when(F.col("up").isNull(), F.col("step")).alias("step"))
+    return links.groupBy(*ids).agg(F.when(F.count("up") == 0, F.max("length")).alias("step"))
 
 
-def _argument_errors(text: Column, schema: Column) -> Column:
-    """What is wrong with the arguments under the tool's schema; an empty list if nothing is.
+def _node(path: Column, value: Column, schema: Column) -> Column:
+    """A value with the schema that tells about it."""
+    return F.struct(path.alias("path"), value.alias("value"), schema.try_cast(RULES).alias("rules"),
+                    schema.isNotNull().alias("told"), (F.to_json(schema) == "false").alias("banned"))
 
-    Checked are required properties, the type or types of each, its listed values, and, where ``additionalProperties``
-    is false, names that the schema does not list.
-    """
-    given = F.map_entries(F.expr("try_cast(given as map<string, variant>)"))
-    kinds = F.map_from_entries(F.transform(given, lambda e: F.struct(e["key"], F.schema_of_variant(e["value"]))))
-    values = F.map_from_entries(F.transform(given, lambda e: F.struct(e["key"], F.to_json(e["value"]))))
-    properties = F.coalesce(schema["properties"], F.create_map().cast(PROPERTIES))
-    names = F.map_keys(kinds)
 
-    def fits(kind: Column, wanted: Column) -> Column:
-        return reduce(lambda rest, pair: rest.when(wanted == pair[0], kind.rlike(pair[1])), VALUE_TYPES.items(),
-                      F.when(wanted.isNull(), True)).otherwise(True)
+def _inner(node: Column) -> Column:
+    """The members of an object or list that its schema tells about."""
+    rules, path = node["rules"], node["path"]
+    members = F.transform(F.map_entries(node["value"].try_cast("map<string, variant>")), lambda m: _node(
+        F.concat(path, F.when(path == "", "").otherwise("."), m["key"]), m["value"],
+        F.coalesce(F.try_element_at(rules["properties"], m["key"]), rules["additionalProperties"])))
+    items = F.transform(node["value"].try_cast("array<variant>"), lambda value, i: _node(
+        F.concat(path, F.lit("["), i.cast("string"), F.lit("]")), value, rules["items"]))
+    return F.filter(F.coalesce(members, items, F.array().cast(NODES)), lambda inner: inner["told"])
 
-    def wrong_type(name: Column) -> Column:
-        wanted = properties[name]["type"]
-        wanted = F.coalesce(wanted.try_cast("array<string>"), F.array(wanted.try_cast("string")))
-        return ~F.exists(wanted, lambda one: fits(kinds[name], one))
 
-    def wrong_value(name: Column) -> Column:
-        return F.coalesce(~F.exists(properties[name]["enum"], lambda one: F.to_json(one) == values[name]), F.lit(False))
+def _problems(node: Column) -> Column:
+    """What is wrong with a value itself, its members left aside."""
+    value, rules, path = node["value"], node["rules"], node["path"]
+    kind = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    types = F.coalesce(rules["type"].try_cast("array<string>"), F.array(rules["type"].try_cast("string")))
 
-    def problem(kind: str, found: Column) -> Column:
-        return F.transform(F.array_sort(found), lambda name: F.concat(F.lit(kind + " "), name))
+    def fits(wanted: Column) -> Column:
+        return reduce(lambda rest, pair: rest.when(wanted == pair[0], kind.rlike(pair[1])), VALUE_TYPES.items(),
+                      F.when(wanted.isNull(), True)).otherwise(True)
 
-    checked = F.concat(
-        problem("missing", F.array_except(F.coalesce(schema["required"], F.array().cast("array<string>")), names)),
-        problem("unknown", F.when(schema["additionalProperties"] == "false", F.array_except(names, F.map_keys(properties)))
-                .otherwise(F.array().cast("array<string>"))),
-        problem("type", F.filter(names, wrong_type)),
-        problem("value", F.filter(names, wrong_value)))
-    return (F.when(schema.isNull(), F.array(F.lit("unknown tool")))
-            .when(kinds.isNull(), F.array(F.lit("arguments are not a JSON object"))).otherwise(checked))
+    def outside(type_name: str, size: Column, least: str, most: str) -> Column:
+        return kind.rlike(VALUE_TYPES[type_name]) & (F.coalesce(size < rules[least], F.lit(False))
+                                                     | F.coalesce(size > rules[most], F.lit(False)))
+
+    found = F.array(
+        F.when(node["banned"], "unknown"),
+        F.when(~F.exists(types, fits), "type"),
+        F.when(~F.exists(rules["enum"], lambda one: F.coalesce(F.to_json(one), F.lit("null"))
+                         == F.coalesce(F.to_json(value), F.lit("null"))), "value"),
+        F.when(outside("number", value.try_cast("double"), "minimum", "maximum")
+               | outside("string", F.length(value.try_cast("string")), "minLength", "maxLength")
+               | outside("array", F.size(value.try_cast("array<variant>")), "minItems", "maxItems"), "range"))
+    missing = F.array_except(rules["required"], F.map_keys(value.try_cast("map<string, variant>")))
+    return F.concat(
+        F.transform(F.filter(found, lambda f: f.isNotNull()), lambda f: F.concat(f, F.lit(" "), path)),
+        F.coalesce(F.transform(missing, lambda name: F.concat(
+            F.lit("missing "), path, F.when(path == "", "").otherwise("."), name)), F.array().cast("array<string>")))
+
+
+def _levels(tools: DataFrame) -> int:
+    """How deep the schemas are nested."""
+    def inner(schema: Column) -> Column:
+        rules = schema.try_cast(RULES)
+        return F.filter(F.concat(F.coalesce(F.map_values(rules["properties"]), F.array().cast("array<variant>")),
+                                 F.array(rules["items"], rules["additionalProperties"])), lambda s: s.isNotNull())
+
+    levels, schemas = 0, tools.select(F.array("schema").alias("s")).where("s[0] is not null")
+    while not schemas.isEmpty():
+        levels, schemas = levels + 1, schemas.select(F.flatten(F.transform("s", inner)).alias("s")).where("size(s) > 0")
+    return levels
+
+
+def _with_argument_errors(calls: DataFrame, levels: int) -> DataFrame:
+    """Add ``wrong``: what is wrong with the arguments ``given`` under the tool's ``schema``; empty if nothing is.
+
+    Values are followed into objects and lists, one level at a time, as far as the schema tells about them.
+    """
+    calls = calls.withColumns({"level": F.array(_node(F.lit(""), F.col("given"), F.col("schema"))),
+                               "wrong": F.array().cast("array<string>")})
+    for _ in range(levels):
+        calls = calls.withColumns({"wrong": F.concat("wrong", F.flatten(F.transform("level", _problems))),
+                                   "level": F.flatten(F.transform("level", _inner))})
+    is_object = F.col("given").try_cast("map<string, variant>").isNotNull()
+    return calls.drop("level").withColumn("wrong", F.when(F.col("schema").isNull(), F.array(F.lit("unknown tool"))).when(
+        ~is_object, F.array(F.lit("arguments are not a JSON object"))).otherwise(F.array_sort("wrong")))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
     """Join calls to results by identifier, put them in order, check arguments and write canonical JSON.
 
-    ``calls``: conv_id, call_id, turn, name, arguments (JSON text), after (the call that must come first, or null).
+    ``calls``: conv_id, call_id, turn, name, arguments (JSON text), after (the call that must come first, a list of
+    such calls, or null).
     ``results``: conv_id, call_id, turn, content.  ``schemas``: name, schema (JSON schema text of the parameters).
 
-    Returns one row per call: ``step`` counts the calls that must come before it, so ordering by (step, turn) runs
-    every call after those that it needs; ``errors`` lists what is wrong with its arguments; ``message`` is canonical
-    JSON of the call with its result.  ``status`` is ``linked``, ``unanswered`` or, for a result without a call,
-    ``orphan``.  Of calls with the same conversation and identifier the one with the earliest turn counts, and so for
+    Returns one row per call: ``step`` is the length of the longest chain of calls that must come before it, so ordering
+    by (step, turn) runs every call after all those that it needs.  ``errors`` lists what is wrong with its arguments at
+    every depth, such as ``type filter.tags[0]``: missing and unknown properties, types, listed values and ranges.
+    ``message`` is canonical JSON of the call with its result.  ``status`` is ``linked``, ``unanswered`` or, for a result
+    without a call, ``orphan``.  Of calls with the same conversation and identifier the one with the earliest turn counts, and so for
     results.  Rows without a conversation or identifier are orphans or unanswered.  An ``after`` that names no call is
-    ignored; a call on a cycle has no step and the error ``cycle``.  Empty tables give an empty result.
+    ignored; a call on or behind a cycle has no step and the error ``cycle``.  Empty tables give an empty result.
     """
     ids = ["conv_id", "call_id"]
 
@@ -114,13 +168,14 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     results = earliest(results, "content").select(*ids, F.col("turn").alias("result_turn"), "content",
                                                   F.lit(True).alias("answered"))
     tools = schemas.groupBy("name").agg(F.min("schema").alias("schema")).select(
-        "name", F.from_json("schema", SCHEMA_TYPE).alias("schema"))
+        "name", F.try_parse_json("schema").alias("schema"))
     steps = _steps(calls.where("conv_id is not null and call_id is not null"))
 
-    linked = (calls.hint("shuffle_hash").join(results, ids, "full").join(steps, ids, "left").join(tools, "name", "left")
-              .withColumn("given", F.try_parse_json("arguments")))
+    linked = _with_argument_errors(
+        calls.hint("shuffle_hash").join(results, ids, "full").join(steps, ids, "left").join(tools, "name", "left")
+        .withColumn("given", F.try_parse_json("arguments")), _levels(tools))
     errors = F.when(F.col("called"), F.concat(
-        _argument_errors(F.col("arguments"), F.col("schema")),
+        "wrong",
         F.when(F.col("step").isNull() & F.col("conv_id").isNotNull() & F.col("call_id").isNotNull(),
                F.array(F.lit("cycle"))).otherwise(F.array().cast("array<string>"))))
     message = canonical_json(F.to_json(F.struct(

@@ -274,7 +274,7 @@ def test_arguments_are_checked_as_schemas_say(spark):
                                      ("deep", schema % ',"additionalProperties":{"type":"string"}'), ("bare", "{}")],
                                     "name string, schema string")
     cases = [("open", '{"n":1,"more":2}', []), ("closed", '{"n":1,"more":2}', ["unknown more"]),
-             ("deep", '{"n":null,"more":2}', []), ("open", '{"n":"1"}', ["type n"]), ("open", '{"n":1,"unit":"km"}', []),
+             ("deep", '{"n":null,"more":2}', ["type more"]), ("open", '{"n":"1"}', ["type n"]), ("open", '{"n":1,"unit":"km"}', []),
              ("open", '{"n":1,"unit":1,"free":[1]}', []), ("open", '{"n":1,"unit":"1"}', ["value unit"]),
              ("bare", '{"a":1}', []), ("open", '{"unit":"' + "m" * 200_000 + '"}', ["missing n", "value unit"])]
     calls = spark.createDataFrame([(1, str(i), i, name, given, None) for i, (name, given, _) in enumerate(cases)],
@@ -284,6 +284,37 @@ def test_arguments_are_checked_as_schemas_say(spark):
     assert got == {i: errors for i, (_, _, errors) in enumerate(cases)}
 
 
+def test_nested_arguments_are_checked(spark):
+    schema = ('{"properties":{"filter":{"type":"object","required":["tags"],"additionalProperties":false,"properties":{'
+              '"tags":{"type":"array","maxItems":3,"items":{"type":"string","minLength":2}}}},'
+              '"page":{"type":"integer","minimum":1,"maximum":9}}}')
+    cases = [('{"filter":{"tags":["ab","cd"]},"page":9}', []), ('{"filter":{}}', ["missing filter.tags"]),
+             ('{"filter":{"tags":["ab",1,"c"],"x":null}}', ["range filter.tags[2]", "type filter.tags[1]", "unknown filter.x"]),
+             ('{"filter":{"tags":["ab","ab","ab","ab"]},"page":0}', ["range filter.tags", "range page"]),
+             ('{"filter":[],"page":"5"}', ["type filter", "type page"]), ("[]", ["arguments are not a JSON object"])]
+    calls = spark.createDataFrame([(1, str(i), i, "find", given, None) for i, (given, _) in enumerate(cases)],
+                                  "conv_id long, call_id string, turn long, name string, arguments string, after string")
+    got = link_tool_calls(calls, spark.createDataFrame([], "conv_id long, call_id string, turn long, content string"),
+                          spark.createDataFrame([("find", schema)], "name string, schema string")).collect()
+    assert {int(r.call_id): r.errors for r in got} == {i: errors for i, (_, errors) in enumerate(cases)}
+
+
+def test_calls_wait_for_all_that_they_need(spark):
+    draw = random.Random(3)
+    needs = {i: sorted({draw.randrange(max(0, i - 4), i) for _ in range(draw.choice([1, 1, 1, 2]))}) if i else []
+             for i in range(60)}
+    needs |= {60: [61], 61: [60], 62: [61, 3], 63: [63], 64: [99]}  # cycles, a call behind one, and an unknown call
+    calls = spark.createDataFrame([(c, str(i), i, "none", "{}", [*map(str, up), None]) for i, up in needs.items()
+                                   for c in (1, 2)], "conv_id long, call_id string, turn long, name string, "
+                                                     "arguments string, after array<string>")
+    results = spark.createDataFrame([], "conv_id long, call_id string, turn long, content string")
+    got = link_tool_calls(calls, results, spark.createDataFrame([], "name string, schema string")).collect()
+    steps = {64: 0} | dict.fromkeys((60, 61, 62, 63))
+    for i in range(60):
+        steps[i] = max((steps[up] + 1 for up in needs[i]), default=0)
+    assert {(r.conv_id, int(r.call_id)): r.step for r in got} == {(c, i): s for i, s in steps.items() for c in (1, 2)}
+
+
 def test_empty_tables(spark, rows):
     none = rows.limit(0)
     assert link_near_copies(none).count() == drop_shared_lines(none).count() == fingerprint_edits(none).count() == 0
