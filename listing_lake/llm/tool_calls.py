@@ -14,8 +14,6 @@ RULES = ("struct<type: variant, enum: array<variant>, required: array<string>, p
          "additionalProperties: variant, items: variant, minimum: double, maximum: double, minLength: bigint, "
          "maxLength: bigint, minItems: bigint, maxItems: bigint>")
 
-NODES = f"array<struct<path: string, value: variant, rules: {RULES}, told: boolean, banned: boolean>>"
-
 #: No chain of calls is this long; lengths around a cycle stop here.
 LONGEST_CHAIN = 1 << 40
 
@@ -57,7 +55,8 @@ def _steps(calls: DataFrame) -> DataFrame:
             F.max("up").alias("next"), F.max(F.when(F.col("up").isNotNull(), F.col("length"))).alias("more"))
         moved = links.where("up is not null").join(above, ["conv_id", "up"]).select(*ids, F.explode(F.array(
             F.struct(F.lit(None).cast("string").alias("up"), (F.col("length") + F.col("least")).alias("length")),
-            F.when(F.col("open") == 1, F.struct(F.col("next").alias("up"), (F.col("length") + F.col("more")).alias("length")))
+            F.when(F.col("open") == 1, F.struct(
+                F.col("next").alias("up"), (F.col("length") + F.col("more")).alias("length")))
             .when(F.col("open") > 1, F.struct("up", "length")))).alias("link")).where("link is not null")
         links = saved(links.where("up is null").unionByName(moved.select(*ids, "link.*")).groupBy(*ids, "up").agg(
             F.least(F.max("length"), F.lit(LONGEST_CHAIN)).alias("length")), links)
@@ -68,27 +67,62 @@ def _steps(calls: DataFrame) -> DataFrame:
     return links.groupBy(*ids).agg(F.when(F.count("up") == 0, F.max("length")).alias("step"))
 
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    """A value with the schema that tells about it."""
-    return F.struct(path.alias("path"), value.alias("value"), schema.try_cast(RULES).alias("rules"),
-                    schema.isNotNull().alias("told"), (F.to_json(schema) == "false").alias("banned"))
+def _member(at: Column, name: Column) -> Column:
+    """Key of the schema of a property, below the schema with key ``at``; the name's length keeps keys unique."""
+    return F.concat(at, F.length(name).cast("string"), F.lit(":"), name)
+
+
+def _with_rules(tools: DataFrame) -> tuple[DataFrame, int]:
+    """Add ``rules``, a map of all schemas inside each tool's schema, and return how deep they are nested.
+
+    The root has the key '', list items add ``[`` and properties that a schema doesn't name add ``*``.
+    """
+    def inner(one: Column) -> Column:
+        at, rules = one["at"], one["schema"].try_cast(RULES)
+        named = F.transform(F.map_entries(rules["properties"]), lambda p: F.struct(
+            _member(at, p["key"]).alias("at"), p["value"].alias("schema")))
+        others = F.array(F.struct(F.concat(at, F.lit("[")).alias("at"), rules["items"].alias("schema")),
+                         F.struct(F.concat(at, F.lit("*")).alias("at"), rules["additionalProperties"].alias("schema")))
+        return F.filter(F.concat(F.coalesce(named, F.slice(others, 1, 0)), others), lambda s: s["schema"].isNotNull())
+
+    entries = F.transform("level", lambda one: F.struct(one["at"], F.struct(
+        one["schema"].try_cast(RULES).alias("rules"), (F.to_json(one["schema"]) == "false").alias("banned"))))
+    root = F.array(F.struct(F.lit("").alias("at"), "schema"))
+    tools = tools.where("schema is not null").select("name", root.alias("level")).withColumn("found", F.slice(entries, 1, 0))
+    levels = 0
+    while not tools.where("size(level) > 0").isEmpty():
+        tools = tools.select("name", F.flatten(F.transform("level", inner)).alias("level"),
+                             F.concat("found", entries).alias("found"))
+        levels += 1
+    return tools.select("name", F.map_from_entries("found").alias("rules")), levels
+
+
+def _nodes(values: Column) -> Column:
+    """Values (``path``, ``at``, ``value``) with what their schemas say; those without a schema are left out."""
+    known = F.transform(values, lambda v: F.struct(
+        v["path"], v["at"], v["value"], F.try_element_at("rules", v["at"]).alias("told"),
+        F.coalesce(F.schema_of_variant(v["value"]), F.lit("VOID")).alias("kind")))
+    return F.filter(known, lambda node: node["told"].isNotNull())
 
 
 def _inner(node: Column) -> Column:
-    """The members of an object or list that its schema tells about."""
-    rules, path = node["rules"], node["path"]
-    members = F.transform(F.map_entries(node["value"].try_cast("map<string, variant>")), lambda m: _node(
-        F.concat(path, F.when(path == "", "").otherwise("."), m["key"]), m["value"],
-        F.coalesce(F.try_element_at(rules["properties"], m["key"]), rules["additionalProperties"])))
-    items = F.transform(node["value"].try_cast("array<variant>"), lambda value, i: _node(
-        F.concat(path, F.lit("["), i.cast("string"), F.lit("]")), value, rules["items"]))
-    return F.filter(F.coalesce(members, items, F.array().cast(NODES)), lambda inner: inner["told"])
+    """The members of an object or list, each with the key of its schema."""
+    path, at = node["path"], node["at"]
+    members = F.transform(F.map_entries(node["value"].try_cast("map<string, variant>")), lambda m: F.struct(
+        F.concat(path, F.when(path == "", "").otherwise("."), m["key"]).alias("path"),
+        F.when(F.map_contains_key("rules", _member(at, m["key"])), _member(at, m["key"]))
+        .otherwise(F.concat(at, F.lit("*"))).alias("at"), m["value"].alias("value")))
+    items = F.transform(node["value"].try_cast("array<variant>"), lambda value, i: F.struct(
+        F.concat(path, F.lit("["), i.cast("string"), F.lit("]")).alias("path"), F.concat(at, F.lit("[")).alias("at"),
+        value.alias("value")))
+    none = F.array().cast("array<struct<path: string, at: string, value: variant>>")
+    return (F.when(node["kind"].startswith("OBJECT"), members).when(node["kind"].startswith("ARRAY"), items)
+            .otherwise(none))
 
 
 def _problems(node: Column) -> Column:
     """What is wrong with a value itself, its members left aside."""
-    value, rules, path = node["value"], node["rules"], node["path"]
-    kind = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    value, rules, path, kind = node["value"], node["told"]["rules"], node["path"], node["kind"]
     types = F.coalesce(rules["type"].try_cast("array<string>"), F.array(rules["type"].try_cast("string")))
 
     def fits(wanted: Column) -> Column:
@@ -96,50 +130,40 @@ def _problems(node: Column) -> Column:
                       F.when(wanted.isNull(), True)).otherwise(True)
 
     def outside(type_name: str, size: Column, least: str, most: str) -> Column:
-        return kind.rlike(VALUE_TYPES[type_name]) & (F.coalesce(size < rules[least], F.lit(False))
-                                                     | F.coalesce(size > rules[most], F.lit(False)))
+        limited = rules[least].isNotNull() | rules[most].isNotNull()
+        return limited & kind.rlike(VALUE_TYPES[type_name]) & ~size.between(
+            F.coalesce(rules[least], size), F.coalesce(rules[most], size))
 
     found = F.array(
-        F.when(node["banned"], "unknown"),
-        F.when(~F.exists(types, fits), "type"),
+        F.when(node["told"]["banned"], "unknown"),
+        F.when(rules["type"].isNotNull() & ~F.exists(types, fits), "type"),
         F.when(~F.exists(rules["enum"], lambda one: F.coalesce(F.to_json(one), F.lit("null"))
                          == F.coalesce(F.to_json(value), F.lit("null"))), "value"),
         F.when(outside("number", value.try_cast("double"), "minimum", "maximum")
                | outside("string", F.length(value.try_cast("string")), "minLength", "maxLength")
                | outside("array", F.size(value.try_cast("array<variant>")), "minItems", "maxItems"), "range"))
-    missing = F.array_except(rules["required"], F.map_keys(value.try_cast("map<string, variant>")))
+    missing = F.when(F.size(rules["required"]) > 0, F.array_except(
+        rules["required"], F.map_keys(value.try_cast("map<string, variant>"))))
     return F.concat(
         F.transform(F.filter(found, lambda f: f.isNotNull()), lambda f: F.concat(f, F.lit(" "), path)),
         F.coalesce(F.transform(missing, lambda name: F.concat(
             F.lit("missing "), path, F.when(path == "", "").otherwise("."), name)), F.array().cast("array<string>")))
 
 
-def _levels(tools: DataFrame) -> int:
-    """How deep the schemas are nested."""
-    def inner(schema: Column) -> Column:
-        rules = schema.try_cast(RULES)
-        return F.filter(F.concat(F.coalesce(F.map_values(rules["properties"]), F.array().cast("array<variant>")),
-                                 F.array(rules["items"], rules["additionalProperties"])), lambda s: s.isNotNull())
-
-    levels, schemas = 0, tools.select(F.array("schema").alias("s")).where("s[0] is not null")
-    while not schemas.isEmpty():
-        levels, schemas = levels + 1, schemas.select(F.flatten(F.transform("s", inner)).alias("s")).where("size(s) > 0")
-    return levels
-
-
 def _with_argument_errors(calls: DataFrame, levels: int) -> DataFrame:
-    """Add ``wrong``: what is wrong with the arguments ``given`` under the tool's ``schema``; empty if nothing is.
+    """Add ``wrong``: what is wrong with the arguments ``given`` under the tool's ``rules``; empty if nothing is.
 
-    Values are followed into objects and lists, one level at a time, as far as the schema tells about them.
+    Values are followed into objects and lists, one level at a time, as far as the schemas tell about them.
     """
-    calls = calls.withColumns({"level": F.array(_node(F.lit(""), F.col("given"), F.col("schema"))),
-                               "wrong": F.array().cast("array<string>")})
-    for _ in range(levels):
-        calls = calls.withColumns({"wrong": F.concat("wrong", F.flatten(F.transform("level", _problems))),
-                                   "level": F.flatten(F.transform("level", _inner))})
-    is_object = F.col("given").try_cast("map<string, variant>").isNotNull()
-    return calls.drop("level").withColumn("wrong", F.when(F.col("schema").isNull(), F.array(F.lit("unknown tool"))).when(
-        ~is_object, F.array(F.lit("arguments are not a JSON object"))).otherwise(F.array_sort("wrong")))
+    root = F.array(F.struct(F.lit("").alias("path"), F.lit("").alias("at"), F.col("given").alias("value")))
+    calls = calls.withColumns({"level": _nodes(root), "wrong": F.array().cast("array<string>")})
+    for level in range(levels):
+        deeper = {"level": _nodes(F.flatten(F.transform("level", _inner)))} if level + 1 < levels else {}
+        calls = calls.withColumns({"wrong": F.concat("wrong", F.flatten(F.transform("level", _problems))), **deeper})
+    is_object = F.coalesce(F.schema_of_variant("given").startswith("OBJECT"), F.lit(False))
+    return calls.drop("level").withColumn(
+        "wrong", F.when(F.col("rules").isNull(), F.array(F.lit("unknown tool")))
+        .when(~is_object, F.array(F.lit("arguments are not a JSON object"))).otherwise(F.array_sort("wrong")))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -152,10 +176,11 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     Returns one row per call: ``step`` is the length of the longest chain of calls that must come before it, so ordering
     by (step, turn) runs every call after all those that it needs.  ``errors`` lists what is wrong with its arguments at
     every depth, such as ``type filter.tags[0]``: missing and unknown properties, types, listed values and ranges.
-    ``message`` is canonical JSON of the call with its result.  ``status`` is ``linked``, ``unanswered`` or, for a result
-    without a call, ``orphan``.  Of calls with the same conversation and identifier the one with the earliest turn counts, and so for
-    results.  Rows without a conversation or identifier are orphans or unanswered.  An ``after`` that names no call is
-    ignored; a call on or behind a cycle has no step and the error ``cycle``.  Empty tables give an empty result.
+    ``message`` is canonical JSON of the call with its result.  ``status`` is ``linked``, ``unanswered`` or, for a
+    result without a call, ``orphan``.  Of calls with the same conversation and identifier the one with the earliest
+    turn counts, and so for results.  Rows without a conversation or identifier are orphans or unanswered.  An
+    ``after`` that names no call is ignored; a call on or behind a cycle has no step and the error ``cycle``.  Empty
+    tables give an empty result.
     """
     ids = ["conv_id", "call_id"]
 
@@ -169,11 +194,12 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
                                                   F.lit(True).alias("answered"))
     tools = schemas.groupBy("name").agg(F.min("schema").alias("schema")).select(
         "name", F.try_parse_json("schema").alias("schema"))
+    tools, levels = _with_rules(tools)
     steps = _steps(calls.where("conv_id is not null and call_id is not null"))
 
     linked = _with_argument_errors(
         calls.hint("shuffle_hash").join(results, ids, "full").join(steps, ids, "left").join(tools, "name", "left")
-        .withColumn("given", F.try_parse_json("arguments")), _levels(tools))
+        .withColumn("given", F.try_parse_json("arguments")), levels)
     errors = F.when(F.col("called"), F.concat(
         "wrong",
         F.when(F.col("step").isNull() & F.col("conv_id").isNotNull() & F.col("call_id").isNotNull(),
