@@ -88,7 +88,8 @@ def _with_rules(tools: DataFrame) -> tuple[DataFrame, int]:
     entries = F.transform("level", lambda one: F.struct(one["at"], F.struct(
         one["schema"].try_cast(RULES).alias("rules"), (F.to_json(one["schema"]) == "false").alias("banned"))))
     root = F.array(F.struct(F.lit("").alias("at"), "schema"))
-    tools = tools.where("schema is not null").select("name", root.alias("level")).withColumn("found", F.slice(entries, 1, 0))
+    tools = tools.where("schema is not null").select("name", root.alias("level"))
+    tools = tools.withColumn("found", F.slice(entries, 1, 0))
     levels = 0
     while not tools.where("size(level) > 0").isEmpty():
         tools = tools.select("name", F.flatten(F.transform("level", inner)).alias("level"),

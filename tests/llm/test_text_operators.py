@@ -308,7 +308,9 @@ def test_calls_wait_for_all_that_they_need(spark):
                                    for c in (1, 2)], "conv_id long, call_id string, turn long, name string, "
                                                      "arguments string, after array<string>")
     results = spark.createDataFrame([], "conv_id long, call_id string, turn long, content string")
-    got = link_tool_calls(calls, results, spark.createDataFrame([], "name string, schema string")).collect()
+    schemas = spark.createDataFrame([], "name string, schema string")
+    assert link_tool_calls(calls.limit(0), results, schemas).count() == 0
+    got = link_tool_calls(calls, results, schemas).collect()
     steps = {64: 0} | dict.fromkeys((60, 61, 62, 63))
     for i in range(60):
         steps[i] = max((steps[up] + 1 for up in needs[i]), default=0)
