@@ -14,8 +14,9 @@ from listing_lake.operators.publish import Publication
 from listing_lake.plans import (amazon, baic, baix, books, chinahr, duox, feeds, ganji, jobsdb, kanzhun, mr138, parttime, reviews,
                                 singapore_html, singapore_labelled, stjobs, wuba, wuyao, xiaolianbang, yyg, zhaopin)
 from listing_lake.plans.common import Tables
-from listing_lake.session import checkpoint_dir
-from listing_lake.sources.captures import ingest_captures
+from listing_lake.session import checkpoint_dir, table_path
+from listing_lake.sources.captures import ingest_captures, read_captures
+from listing_lake.tables import read_table
 
 # Each load with the source and the page kinds that it reads.
 LOADS = [
@@ -57,6 +58,22 @@ LOADS = [
     (wuba.wuba_comment_load, "wuba", ["comment_list"]),
 ]
 
+CAPTURES = ["captures", "more_captures"]
+#: What the loads read besides captures.
+LOOKUPS = ["city_seeds", "position_seeds", "area_labels", "job_categories", "city_codes", "repost_state", "company_master",
+           "seen_urls", "isbn_queue"]
+
+
+def snapshot(spark: SparkSession, base: str, folder: str) -> None:
+    """Copy the tables that the loads read into a new tables folder, with a part for each source and page kind.
+
+    Every load filters the captures by source and kind, so it reads its own pages there and not those of all others.
+    """
+    for name in CAPTURES:
+        read_captures(spark, base, table=name).write.partitionBy("source", "kind").parquet(table_path(folder, name))
+    for name in LOOKUPS:
+        read_table(spark, base, name).write.parquet(table_path(folder, name))
+
 
 def quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Captures that cannot be read, once for each load that wanted them, with the first failed check."""
@@ -107,8 +124,16 @@ def run_night(spark: SparkSession, base: str, root: str) -> DataFrame:
     No load sees what another one writes.  Everything appears together or, after a failure anywhere, not at all, and a
     second run over the same captures adds no row.  Returns the row count of each load.
     """
-    loads = {load.__name__: partial(load, spark, base) for load, _, _ in LOADS}
-    counts = Publication(spark, root).publish(loads | {"quarantine": partial(quarantine, spark, base)}, new_states(spark, base))
+    tables = os.path.join(checkpoint_dir(spark), f"night-tables-{uuid.uuid4().hex}")
+    try:
+        snapshot(spark, base, tables)
+        loads = {load.__name__: partial(load, spark, tables) for load, _, _ in LOADS}
+        # The rejects come first: they take longest, and the loads fill the cores beside them.
+        counts = Publication(spark, root).publish({"quarantine": partial(quarantine, spark, base)} | loads,
+                                                  new_states(spark, tables))
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)  # made by this run
     return spark.createDataFrame([(name, counts[name]) for name in loads], "load string, rows bigint")
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from listing_lake.operators.publish import Publication
 from listing_lake.plans import nightly
+from listing_lake.sources.captures import read_captures, validate_captures
 
 
 def test_publication(spark, tmp_path):
@@ -56,3 +57,21 @@ def test_second_night_adds_nothing(spark, data_dir, tmp_path):
     again = {r["load"]: r["rows"] for r in nightly.run_night(spark, base, root).collect()}
     assert again == first == {name: lake.read(name).count() for name in first}
     assert {name: lake.read(name).count() for name in states} == states
+
+
+def test_rejects_are_picked_without_repeating_the_checks(spark, data_dir):
+    rejected = validate_captures(read_captures(spark, os.path.join(data_dir, "sf0.001"))).filter("NOT accepted")
+    plan = rejected._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if line.strip(" :+-").startswith("Filter")]
+    assert filters and not any("json" in line for line in filters)
+
+
+def test_loads_read_only_their_own_pages(spark, data_dir, tmp_path):
+    base, copy = os.path.join(data_dir, "sf0.001"), str(tmp_path / "tables")
+    nightly.snapshot(spark, base, copy)
+    for table in nightly.CAPTURES:
+        old, new = (read_captures(spark, folder, table=table) for folder in (base, copy))
+        assert old.count() == new.count()
+        assert old.drop("body", "meta").exceptAll(new.select(old.drop("body", "meta").columns)).isEmpty()
+    files = read_captures(spark, copy, ["baix"], ["list"]).select("_metadata.file_path").distinct().collect()
+    assert files and all("/source=baix/kind=list/" in f.file_path for f in files)
