@@ -182,11 +182,10 @@ def drop_shared_lines(rows: DataFrame, key: str = "doc_id", text: str = "text")
     lines, shards = saved(distinct_lines(rows, key, text)), _shard_count(rows)
     index = saved(build_line_index(lines, shards))
     lost = probe_line_index(lines, index, shards).groupBy("doc_id").agg(F.collect_list("line").alias("lost"))
-    whole = rows.select(F.struct("*").alias("row"), F.col(f"`{key}`").cast("long").alias("doc_id"),
-                        F.col(f"`{text}`").alias("text"))
-    joined = whole.join(lost.hint("shuffle_hash"), "doc_id", "left").select(
-        F.col("row").dropFields(f"`{text}`").alias("row") if len(rows.columns) > 1 else F.lit(None).alias("row"),
-        "text", "lost")
+    others = [F.col(f"`{c}`") for c in rows.columns if c != text]  # a text goes through the join once
+    whole = rows.select((F.struct(*others) if others else F.lit(None)).alias("row"),
+                        F.col(f"`{key}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
+    joined = whole.join(lost.hint("shuffle_hash"), "doc_id", "left").select("row", "text", "lost")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -79,6 +79,12 @@ def test_shared_lines(rows, texts):
         assert (r.text or "") == "\n".join(kept) and r.n_lines - r.n_dropped == len(kept)
 
 
+def test_texts_are_dealt_once_to_lose_their_lines(rows):
+    plan = drop_shared_lines(rows)._jdf.queryExecution().optimizedPlan().toString()
+    structs = re.findall(r"struct\(doc_id, [^)]*\)", plan)
+    assert structs and not any(" text#" in s for s in structs)
+
+
 def test_tokens_round_trip(rows, texts):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     own = Tokenizer.from_file(file)
