@@ -88,17 +88,18 @@ def signatures(rows: DataFrame) -> DataFrame:
 
 
 def forest_regions(signed: DataFrame, crowd: int = CROWD) -> DataFrame:
-    """Regions of the forest with two members or more: ``key``, ``met``, ``n``, ``id``, ``sketch`` and ``parity``.
+    """Regions of the forest with two members or more, as a saved table: ``key``, ``met``, ``n``, ``id``, ``sketch``, ``parity``.
 
     A region with more than ``crowd`` members is split by one more hash of its order, and again up to the last one.
     ``met`` counts the members of all regions of a document; among edited copies it is largest for the original.
     """
     entries = signed.select(F.col("doc_id").alias("id"), F.explode(F.arrays_zip("regions", "deeper")).alias("at")).select(
         F.col("at.regions").alias("key"), "id", F.col("at.deeper").alias("deeper"))
-    settled = None
+    settled, levels = None, []
     for level in range(DEEPER + 1):
         members = entries.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
         shared = saved(entries.join(members, "key"))
+        levels.append(shared)
         fits = shared.where((F.col("members") <= crowd) | F.lit(level == DEEPER)).select("key", "id", "members")
         settled = fits if settled is None else settled.union(fits)
         entries = shared.where(F.col("members") > crowd).drop("members")
@@ -108,7 +109,7 @@ def forest_regions(signed: DataFrame, crowd: int = CROWD) -> DataFrame:
                                                        .bitwiseAND(0xFFFF), F.lit(level)))
     met = settled.groupBy("id").agg(F.sum("members").alias("met")).join(
         signed.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch", "parity"), "id")
-    return settled.join(met, "id").select("key", "met", "n", "id", "sketch", "parity")
+    return saved(settled.join(met, "id").select("key", "met", "n", "id", "sketch", "parity"), *levels)
 
 
 def link_similar(rows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -126,7 +127,7 @@ def link_similar(rows: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     full = signed.where("n_shingles > 0")
     classes = saved(full.groupBy("digest").agg(F.min("doc_id").alias("id")))
     firsts = saved(id_masks(classes.select(F.col("id").alias("doc_id"))))
-    entries = saved(forest_regions(having_ids(full, firsts)))
+    entries = forest_regions(having_ids(full, firsts))
     able = saved(id_masks(entries.select(F.col("id").alias("doc_id"))))
     sets = saved(shingle_sets(having_ids(rows, able), WORDS), able, firsts)
 

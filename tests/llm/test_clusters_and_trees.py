@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import os
 import random
 import re
 from collections import defaultdict
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from listing_lake.llm.lsh_forest import forest_regions, link_similar, signatures
 from listing_lake.llm.pivot_clusters import cluster_vectors
 from listing_lake.llm.prefix_trie import branch_totals, build_trie, numbered_turns, regrown, summarise_trie
+from listing_lake.session import checkpoint_dir
 
 
 def plain_clusters(vectors, clusters, rounds, seed):
@@ -147,3 +149,10 @@ def test_conversation_tree(spark):
         assert {(r.conv, r.depth): r.one for r in found} == below
     none = regrown(turns.limit(0), F.lit(1), F.col("conv_id"), 1)
     assert summarise_trie(build_trie(none)).collect() == []
+
+
+def test_forest_leaves_one_table(spark):
+    signed = signatures(spark.createDataFrame([(i, f"one two three {i % 3}") for i in range(30)], "doc_id long, text string"))
+    before = set(os.listdir(checkpoint_dir(spark)))
+    regions = forest_regions(signed, 5)
+    assert regions.count() and len(set(os.listdir(checkpoint_dir(spark))) - before) == 1
