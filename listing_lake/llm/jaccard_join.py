@@ -159,7 +159,7 @@ def link_near_copies(rows: DataFrame, key: str = "doc_id", text: str = "text") -
     # Among edited copies the set of whose shingles the most are common is mostly the original, so it is the first hub.
     components = components_within_groups(
         signatures(apart.withColumnRenamed("doc_id", "id")), lambda other: (F.col("n") <= other["most"]) & (other["n"] <= F.col("most")),
-        lambda pairs: alike(pairs, apart, 75))
+        lambda pairs: alike(pairs, lambda masks: having_ids(apart, masks), 75))
     return sizes.join(reached(sets, classes, components), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 

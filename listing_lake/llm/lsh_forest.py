@@ -116,7 +116,8 @@ def link_similar(rows: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     """Size of each row's set of two-word shingles and the smallest key that it reaches by links: similarity >= 0.8.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` (whether it is the first of its component) for
-    every row.  Equal sets are compared as one.
+    every row.  Equal sets are compared as one.  The rows are read again in each round of comparisons, so they should come
+    from a written table.
 
     A null or empty text has an empty set and no link.  A row with one word has one shingle.  Rows with a null key are
     left out, rows with the same key count as one document with several texts; an empty table gives an empty result.
@@ -128,8 +129,7 @@ def link_similar(rows: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     classes = saved(full.groupBy("digest").agg(F.min("doc_id").alias("id")))
     firsts = saved(id_masks(classes.select(F.col("id").alias("doc_id"))))
     entries = forest_regions(having_ids(full, firsts))
-    able = saved(id_masks(entries.select(F.col("id").alias("doc_id"))))
-    sets = saved(shingle_sets(having_ids(rows, able), WORDS), able, firsts)
+    drop(firsts)
 
     def possible(other: Column) -> Column:
         differ = sum((F.bit_count(F.col(f"parity.{b}").bitwiseXOR(other["parity"][b])) for b in _MAP), F.lit(0))
@@ -137,7 +137,9 @@ def link_similar(rows: DataFrame, key: str = "doc_id", text: str = "text") -> Da
                 & (F.bit_count(F.col("sketch").bitwiseXOR(other["sketch"])) <= 64 - SAME_BITS)
                 & ((100 + PERCENT) * differ <= (100 - PERCENT) * (F.col("n") + other["n"])))
 
-    components = components_within_groups(entries, possible, lambda pairs: alike(pairs, sets, PERCENT))
+    # Most members of a region have no similar partner, so sets are made only of those that stand in a possible pair.
+    components = components_within_groups(
+        entries, possible, lambda pairs: alike(pairs, lambda masks: shingle_sets(having_ids(rows, masks), WORDS), PERCENT))
     drop(entries)
     return (signed.select("doc_id", "n_shingles").join(reached(full, classes, components), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listing_lake.llm.tables import having_ids, id_masks, saved
+from listing_lake.llm.tables import id_masks, saved
 from listing_lake.llm.text_arrays import shingles, text_slices, word_hashes
 
 
@@ -49,13 +49,14 @@ def shingle_sets(rows: DataFrame, size: int) -> DataFrame:
     return rows.select("doc_id", "text").mapInArrow(sets, "doc_id long, digest binary, shingles array<long>")
 
 
-def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def alike(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Those of the pairs (``a``, ``b``) whose sets share at least so many percent of all their shingles, as a saved table.
 
-    ``sets`` has ``doc_id`` and ``shingles``.  Only sets that stand in a pair are shuffled.
+    ``sets_of`` gives ``doc_id`` and ``shingles`` of the rows whose ids are in the masks that it gets.  These are the rows
+    that stand in a pair, so no other sets need to be made or shuffled.
     """
     masks = saved(id_masks(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))))
-    paired = having_ids(sets, masks)
+    paired = sets_of(masks)
     left = paired.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = paired.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
     both = F.size(F.array_intersect("left", "right"))

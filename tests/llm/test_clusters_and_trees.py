@@ -156,3 +156,11 @@ def test_forest_leaves_one_table(spark):
     before = set(os.listdir(checkpoint_dir(spark)))
     regions = forest_regions(signed, 5)
     assert regions.count() and len(set(os.listdir(checkpoint_dir(spark))) - before) == 1
+
+
+def test_shingle_sets_are_not_kept(spark, similar_texts, tmp_path, monkeypatch):
+    monkeypatch.setattr("listing_lake.llm.tables.checkpoint_dir", lambda spark: str(tmp_path))
+    table = spark.createDataFrame(list(similar_texts.items()), "doc_id long, text string")
+    assert link_similar(table).where("not kept").count()
+    left = [spark.read.parquet(str(folder)).columns for folder in tmp_path.glob("table-*")]
+    assert left and not any("shingles" in columns for columns in left)  # sets take more room than the texts
